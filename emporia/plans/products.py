@@ -22,24 +22,23 @@ TOP_COLUMNS = ["topquantityid", "topquantityname", "topquantity", "toppriceid",
                "topprice", "sequence"]
 
 
-def top_products(fact: DataFrame, year: int = 2020, n: int = 10) -> DataFrame:
-    """The n best (sku_id, sku_name) groups of a year by lines and by revenue, stacked.
+def product_totals(fact: DataFrame) -> DataFrame:
+    """Lines with an order id and revenue per (sku_id, sku_name), names as stored."""
+    return (fact.groupBy("sku_id", "sku_name")
+                .agg(F.count("order_id").alias("quantity"),
+                     F.sum("final_total_amount").alias("revenue")))
 
-    Names are grouped exactly as stored, so a NULL, re-cased or padded name is its own
-    group. The quantity rows carry NULL revenue columns and the other way round.
-    """
-    groups = (in_year(fact, "order_date", year)
-              .groupBy("sku_id", "sku_name")
-              .agg(F.count("order_id").alias("quantity"),
-                   F.sum("final_total_amount").alias("revenue")))
+
+def stack_top_products(totals: DataFrame, n: int = 10) -> DataFrame:
+    """The n best groups by quantity and by revenue, stacked, the other half NULL."""
     ties = [F.col("sku_id").asc(), F.col("sku_name").asc_nulls_first()]
-    by_quantity = top_n(groups, [F.col("quantity").desc()] + ties, n)
-    by_revenue = top_n(groups, [F.col("revenue").desc_nulls_last()] + ties, n)
+    by_quantity = top_n(totals, [F.col("quantity").desc()] + ties, n)
+    by_revenue = top_n(totals, [F.col("revenue").desc_nulls_last()] + ties, n)
     null_long, null_str = F.lit(None).cast("bigint"), F.lit(None).cast("string")
     null_money = F.lit(None).cast("decimal(26,2)")
     quantity_rows = by_quantity.select(
         F.col("sku_id").alias("topquantityid"), F.col("sku_name").alias("topquantityname"),
-        F.col("quantity").alias("topquantity"), null_long.alias("toppriceid"),
+        F.col("quantity").cast("bigint").alias("topquantity"), null_long.alias("toppriceid"),
         null_str.alias("toppricename"), null_money.alias("topprice"), "sequence")
     revenue_rows = by_revenue.select(
         null_long.alias("topquantityid"), null_str.alias("topquantityname"),
@@ -49,6 +48,15 @@ def top_products(fact: DataFrame, year: int = 2020, n: int = 10) -> DataFrame:
     return quantity_rows.unionByName(revenue_rows)
 
 
+def top_products(fact: DataFrame, year: int = 2020, n: int = 10) -> DataFrame:
+    """The n best (sku_id, sku_name) groups of a year by lines and by revenue, stacked.
+
+    Names are grouped exactly as stored, so a NULL, re-cased or padded name is its own
+    group. Both rankings read one aggregate.
+    """
+    return stack_top_products(product_totals(in_year(fact, "order_date", year)), n)
+
+
 def top_products_by_region(fact: DataFrame, region: DataFrame, year: int = 2020,
                            n: int = 10) -> DataFrame:
     """Per region of the current snapshot, the n SKUs with the highest revenue."""
