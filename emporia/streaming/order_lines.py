@@ -19,11 +19,21 @@ from emporia.session import fresh_dir
 from emporia.sources.schemas import DDL
 from emporia.sources.sinks import upsert
 from emporia.sources.tables import TableSpec, read_export, read_table
-from emporia.sources.warehouse import Warehouse
 
 MONTH_TOTALS_DDL = ("year INT, month INT, province_id INT, province_name STRING, region_id INT, "
                     "region_name STRING, amount DECIMAL(26,2), total_count BIGINT")
 SKU_TOTALS_DDL = "sku_id BIGINT, sku_name STRING, quantity BIGINT, revenue DECIMAL(26,2), bucket INT"
+# Files the order lines land in for the stream jobs; each micro-batch reads a few.
+LANDING_FILES = 12
+
+
+def land_files(df: DataFrame, path: str, files: int, key: str = "etl_date") -> str:
+    """Write rows as ``files`` Parquet files, each load day whole in one file.
+
+    This is the landing folder a stream consumes; files carry no useful order.
+    """
+    df.repartition(files, key).write.mode("overwrite").parquet(path)
+    return path
 
 
 def _line_stream(spark: SparkSession, fact_path: str, files_per_batch: int) -> DataFrame:
@@ -43,7 +53,7 @@ def _run(stream: DataFrame, spec: TableSpec, checkpoint: str) -> None:
 
 def stream_province_month_totals(spark: SparkSession, fact_path: str, province: DataFrame,
                                  region: DataFrame, table_path: str, checkpoint: str,
-                                 files_per_batch: int = 128) -> None:
+                                 files_per_batch: int = 4) -> None:
     lines = (_line_stream(spark, fact_path, files_per_batch)
              .join(current_provinces(province), "province_id")
              .join(current_regions(region), "region_id"))
@@ -56,7 +66,7 @@ def stream_province_month_totals(spark: SparkSession, fact_path: str, province:
 
 
 def stream_sku_totals(spark: SparkSession, fact_path: str, table_path: str, checkpoint: str,
-                      year: int = 2020, buckets: int = 8, files_per_batch: int = 128) -> None:
+                      year: int = 2020, buckets: int = 8, files_per_batch: int = 4) -> None:
     lines = in_year(_line_stream(spark, fact_path, files_per_batch), "order_date", year)
     totals = (product_totals(lines)
               .withColumn("quantity", F.col("quantity").cast("bigint"))
@@ -68,9 +78,10 @@ def stream_sku_totals(spark: SparkSession, fact_path: str, table_path: str, chec
 
 def stream_province_month_consumption_job(spark: SparkSession, export_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream-consumption")
-    wh = Warehouse(spark, root).load_exports(export_dir, ["fact_order_detail"])
+    landing = land_files(read_export(spark, export_dir, "fact_order_detail"), f"{root}/landing",
+                         LANDING_FILES)
     table = f"{root}/province_month_totals"
-    stream_province_month_totals(spark, wh.path("fact_order_detail"),
+    stream_province_month_totals(spark, landing,
                                  read_export(spark, export_dir, "dim_province"),
                                  read_export(spark, export_dir, "dim_region"), table,
                                  f"{root}/_checkpoint")
@@ -81,9 +92,10 @@ def stream_province_month_consumption_job(spark: SparkSession, export_dir: str)
 
 def stream_top_products_job(spark: SparkSession, export_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream-top")
-    wh = Warehouse(spark, root).load_exports(export_dir, ["fact_order_detail"])
+    landing = land_files(read_export(spark, export_dir, "fact_order_detail"), f"{root}/landing",
+                         LANDING_FILES)
     table = f"{root}/sku_totals"
-    stream_sku_totals(spark, wh.path("fact_order_detail"), table, f"{root}/_checkpoint")
+    stream_sku_totals(spark, landing, table, f"{root}/_checkpoint")
     totals = read_table(spark, TableSpec(table, schema=SKU_TOTALS_DDL, partition_by=("bucket",)))
     return stack_top_products(totals.drop("bucket"))
 
