@@ -205,9 +205,12 @@ SELECT coalesce(s.id, o.id) AS id, s.source_time, o.ods_time,
 FROM s FULL OUTER JOIN o ON s.id = o.id"""
 
 ODS_KEY_VERSIONS_SQL = """
-SELECT id, count(*) AS versions, min(etl_date) AS first_etl_date, max(etl_date) AS last_etl_date,
-       arg_max(operate_time, etl_date) AS last_operate_time
-FROM ods_user_info GROUP BY id"""
+WITH g AS (SELECT id, count(*) AS versions, min(etl_date) AS first_etl_date,
+                  max(etl_date) AS last_etl_date
+           FROM ods_user_info GROUP BY id)
+SELECT g.id, g.versions, g.first_etl_date, g.last_etl_date, o.operate_time AS last_operate_time
+FROM g JOIN (SELECT DISTINCT id, etl_date, operate_time FROM ods_user_info) o
+  ON o.id = g.id AND o.etl_date = g.last_etl_date"""
 
 _DIFF_COLS = ["login_name", "nick_name", "name", "phone_num", "email", "user_level", "birthday",
               "gender", "create_time", "operate_time"]

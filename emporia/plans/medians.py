@@ -48,14 +48,19 @@ def median_report(medians: DataFrame, n: int = 5) -> DataFrame:
     return medians.orderBy(F.col("region_id").asc_nulls_last(), F.col("province_id")).limit(n)
 
 
-def distinct_buyers_approx(orders: DataFrame, province: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers (HyperLogLog++) and exact orders per province and month."""
+def distinct_buyers_approx(orders: DataFrame, province: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct buyers and exact orders per province and month.
+
+    Buyers come from a DataSketches HLL sketch per group: small groups are counted
+    from their hash list (practically exact), large ones with about 0.4% standard
+    error at ``lg_k=16``, in a fixed 64 KB per group however many buyers there are.
+    """
     provinces = latest_partition(province).select(F.col("id").alias("province_id"), "province_name")
     return (orders.where(F.col("user_id").isNotNull())
                   .join(provinces, "province_id")
                   .groupBy(F.year("create_time").alias("year"), F.month("create_time").alias("month"),
                            "province_id", "province_name")
-                  .agg(F.approx_count_distinct("user_id", rsd).alias("buyers"),
+                  .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("buyers"),
                        F.count(F.lit(1)).alias("orders")))
 
 
