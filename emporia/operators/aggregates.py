@@ -25,18 +25,24 @@ def totals(df: DataFrame, keys: Sequence[str], amount: str = "final_total_amount
                                  F.count(counted).alias("total_count"))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median",
-                 rows_name: str | None = None) -> DataFrame:
-    """Exact median of ``value`` per group: the mean of the two middle values.
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group and distinct value: ``_c`` non-NULL values and ``_r`` rows.
+
+    Combines map-side, and the shuffle spreads a hot group over many reducers by value.
+    Counts at a fine grain can be summed to coarser groups before ``median_of_counts``.
+    """
+    return df.groupBy(*keys, value).agg(F.count(value).alias("_c"), F.count(F.lit(1)).alias("_r"))
+
+
+def median_of_counts(counts: DataFrame, keys: Sequence[str], value: str, name: str = "median",
+                     rows_name: str | None = None) -> DataFrame:
+    """Exact median per group from ``value_counts`` rows: the mean of the two middle values.
 
-    Works on counts per distinct value, so no group's raw rows are gathered: the first
-    aggregation combines map-side and spreads a hot group over many reducers by value;
-    the running count then walks each group's distinct values in order. One row per
-    group, including groups whose values are all NULL (median NULL). With ``rows_name``
-    the group's row count (NULL values included) is returned as well.
+    A running count walks each group's distinct values in order, so only distinct
+    values (with their counts) of one group meet in a task, never its raw rows. Groups
+    whose values are all NULL get a NULL median.
     """
     v = F.col(value)
-    counts = df.groupBy(*keys, value).agg(F.count(value).alias("_c"), F.count(F.lit(1)).alias("_r"))
     by_group = Window.partitionBy(*keys)
     running = by_group.orderBy(v.asc_nulls_first()).rowsBetween(Window.unboundedPreceding,
                                                                  Window.currentRow)
@@ -57,6 +63,15 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
     return out.withColumn(name, median).drop("_lo", "_hi")
 
 
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median",
+                 rows_name: str | None = None) -> DataFrame:
+    """Exact median of ``value`` per group (one row per group, NULL when no values).
+
+    With ``rows_name`` the group's row count (NULL values included) is returned too.
+    """
+    return median_of_counts(value_counts(df, keys, value), keys, value, name, rows_name)
+
+
 def baskets(pairs: DataFrame, key: str, item: str, name: str = "items") -> DataFrame:
     """Each key's distinct items as one ascending list (bounded by the item count)."""
     return pairs.groupBy(key).agg(F.sort_array(F.collect_set(item)).alias(name))

@@ -8,11 +8,11 @@ amount so that no group's lines are gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.functions.dates import in_year
-from emporia.operators.aggregates import exact_median
+from emporia.operators.aggregates import median_of_counts, value_counts
 from emporia.operators.partitions import latest_partition
 from emporia.session import fresh_dir
 from emporia.sources.sinks import write_table
@@ -31,16 +31,38 @@ def _approx_median(df: DataFrame, keys: list[str], value: str, name: str) -> Dat
 
 def province_region_median(fact: DataFrame, province: DataFrame, region: DataFrame,
                            year: int = 2020, exact: bool = True) -> DataFrame:
-    lines = in_year(fact, "order_date", year).select("province_id", "region_id", "final_total_amount")
+    """Median line amount per province group beside the median of its line's region.
+
+    One scan and one shuffle of the lines: each line counts towards its province group
+    (province_id, the line's region_id) and towards its region, as two group levels of
+    one aggregation. A window over the few groups of each region then attaches the
+    region median to its province rows. Province groups need a current province; the
+    region median needs a current region, else it stays NULL.
+    """
+    amount = "final_total_amount"
+    levels = F.explode(F.array(
+        F.struct(F.lit("province").alias("level"), F.col("province_id").alias("pid")),
+        F.struct(F.lit("region").alias("level"), F.lit(None).cast("int").alias("pid"))))
+    lines = (in_year(fact, "order_date", year)
+             .select(levels.alias("g"), F.col("region_id").alias("rid"), amount)
+             .select("g.level", "g.pid", "rid", amount))
+    keys = ["level", "pid", "rid"]
+    if exact:
+        medians = median_of_counts(value_counts(lines, keys, amount), keys, amount, "median")
+    else:
+        medians = _approx_median(lines, keys, amount, "median")
+    of_region = F.max(F.when(F.col("level") == "region", F.col("median"))).over(Window.partitionBy("rid"))
+    groups = (medians.withColumn("_region_median", of_region)
+                     .where(F.col("level") == "province")
+                     .select(F.col("pid").alias("province_id"), F.col("rid").alias("region_id"),
+                             F.col("median").alias("provincemedian"), "_region_median"))
     provinces = latest_partition(province).select(F.col("id").alias("province_id"), "province_name")
     regions = latest_partition(region).select(F.col("id").alias("region_id"), "region_name")
-    median = exact_median if exact else _approx_median
-    by_province = median(lines.join(provinces, "province_id"),
-                         ["province_id", "province_name", "region_id"], "final_total_amount",
-                         "provincemedian")
-    by_region = median(lines.drop("province_id").join(regions, "region_id"),
-                       ["region_id", "region_name"], "final_total_amount", "regionmedian")
-    return by_province.join(by_region, "region_id", "left").select(*MEDIAN_COLUMNS)
+    return (groups.join(provinces, "province_id")
+                  .join(regions, "region_id", "left")
+                  .withColumn("regionmedian",
+                              F.when(F.col("region_name").isNotNull(), F.col("_region_median")))
+                  .select(*MEDIAN_COLUMNS))
 
 
 def median_report(medians: DataFrame, n: int = 5) -> DataFrame:

@@ -30,22 +30,31 @@ def product_totals(fact: DataFrame) -> DataFrame:
 
 
 def stack_top_products(totals: DataFrame, n: int = 10) -> DataFrame:
-    """The n best groups by quantity and by revenue, stacked, the other half NULL."""
-    ties = [F.col("sku_id").asc(), F.col("sku_name").asc_nulls_first()]
-    by_quantity = top_n(totals, [F.col("quantity").desc()] + ties, n)
-    by_revenue = top_n(totals, [F.col("revenue").desc_nulls_last()] + ties, n)
-    null_long, null_str = F.lit(None).cast("bigint"), F.lit(None).cast("string")
-    null_money = F.lit(None).cast("decimal(26,2)")
-    quantity_rows = by_quantity.select(
-        F.col("sku_id").alias("topquantityid"), F.col("sku_name").alias("topquantityname"),
-        F.col("quantity").cast("bigint").alias("topquantity"), null_long.alias("toppriceid"),
-        null_str.alias("toppricename"), null_money.alias("topprice"), "sequence")
-    revenue_rows = by_revenue.select(
-        null_long.alias("topquantityid"), null_str.alias("topquantityname"),
-        null_long.alias("topquantity"), F.col("sku_id").alias("toppriceid"),
-        F.col("sku_name").alias("toppricename"),
-        F.col("revenue").cast("decimal(26,2)").alias("topprice"), "sequence")
-    return quantity_rows.unionByName(revenue_rows)
+    """The n best groups by quantity and by revenue, stacked, the other half NULL.
+
+    Each group becomes two candidate rows, one per measure, ranked within its measure.
+    The rank filter is applied per task before the shuffle, so only n rows per measure
+    and task move, and the aggregate is computed once for both lists.
+    """
+    measures = F.explode(F.array(
+        F.struct(F.lit("quantity").alias("kind"),
+                 F.col("quantity").cast("decimal(26,2)").alias("measure")),
+        F.struct(F.lit("revenue").alias("kind"),
+                 F.col("revenue").cast("decimal(26,2)").alias("measure"))))
+    candidates = totals.select("sku_id", "sku_name", measures.alias("m")).select(
+        "sku_id", "sku_name", "m.kind", "m.measure")
+    ranked = top_n_within(candidates, ["kind"],
+                          [F.col("measure").desc_nulls_last(), F.col("sku_id").asc(),
+                           F.col("sku_name").asc_nulls_first()], n, "sequence")
+    is_quantity = F.col("kind") == "quantity"
+    return ranked.select(
+        F.when(is_quantity, F.col("sku_id")).alias("topquantityid"),
+        F.when(is_quantity, F.col("sku_name")).alias("topquantityname"),
+        F.when(is_quantity, F.col("measure").cast("bigint")).alias("topquantity"),
+        F.when(~is_quantity, F.col("sku_id")).alias("toppriceid"),
+        F.when(~is_quantity, F.col("sku_name")).alias("toppricename"),
+        F.when(~is_quantity, F.col("measure")).alias("topprice"),
+        F.col("sequence").cast("int").alias("sequence"))
 
 
 def top_products(fact: DataFrame, year: int = 2020, n: int = 10) -> DataFrame:
@@ -100,14 +109,15 @@ def user_order_summary(orders: DataFrame, fact: DataFrame) -> DataFrame:
     """Per buyer: orders, lines, spend and first and last order time.
 
     Lines are summed per order before meeting the order headers, so the join input
-    is one row per order, not per line.
+    is one row per order, not per line. Order ids are unique among the headers, so
+    counting them counts distinct orders without a second shuffle.
     """
     per_order = fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"),
                                              F.sum("final_total_amount").alias("_amount"))
     heads = orders.select("order_id", "user_id", "create_time").where(F.col("user_id").isNotNull())
     return (heads.join(per_order, "order_id", "left")
                  .groupBy("user_id")
-                 .agg(F.countDistinct("order_id").alias("orders"),
+                 .agg(F.count("order_id").alias("orders"),
                       F.coalesce(F.sum("_lines"), F.lit(0)).alias("lines"),
                       F.sum("_amount").alias("amount"),
                       F.min("create_time").alias("first_order"),

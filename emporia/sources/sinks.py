@@ -71,9 +71,9 @@ def upsert(spark: SparkSession, batch: DataFrame, spec: TableSpec, merge: bool =
         write_table(merged.checkpoint(eager=True), spec.path, "overwrite", (), spec.fmt)
 
 
-def write_text(df: DataFrame, path: str, column: str = "value") -> None:
-    """Save one text line per row."""
-    df.select(F.col(column).cast("string").alias("value")).write.mode("overwrite").text(path)
+def write_text(df: DataFrame, path: str, column: str = "value", mode: str = "errorifexists") -> None:
+    """Save one text line per row into a new folder (or as ``mode`` says)."""
+    df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,

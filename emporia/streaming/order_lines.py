@@ -32,7 +32,7 @@ def land_files(df: DataFrame, path: str, files: int, key: str = "etl_date") -> s
 
     This is the landing folder a stream consumes; files carry no useful order.
     """
-    df.repartition(files, key).write.mode("overwrite").parquet(path)
+    df.repartition(files, key).write.parquet(path)
     return path
 
 
