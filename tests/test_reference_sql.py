@@ -90,8 +90,7 @@ def test_sf001(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", sorted(set(CASES) - ODD_SKIP))
 def test_odd_rows(spark, data_dir, name):
-    folder = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    folder = os.path.join(data_dir, "odd")
     job, sql = CASES[name]
     assert_same(job(spark, folder), folder, sql, ordered=name in ORDERED)
 
@@ -123,3 +122,18 @@ def test_distinct_buyers_within_five_percent(spark, data_dir):
     for y, m, p, n in exact:
         if (y, m, p) in got:
             assert abs(got[(y, m, p)] - n) <= 0.05 * n
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        runs = []
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            rows = consumption.province_month_consumption_job(spark, folder).collect()
+            rows += features.user_dense_index_job(spark, folder).collect()
+            runs.append(sorted(map(str, rows)))
+        assert runs[0] == runs[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -93,3 +93,40 @@ def test_merge_sku_keeps_audit_times(spark):
     out = {r.id: r for r in merge_dim_sku(ods, dim, "20201228", "2020-12-29 01:00:00").collect()}
     assert out[7].dwd_modify_time == t0 and out[7].dwd_insert_time == t0
     assert out[8].dwd_modify_time == T(2020, 12, 29, 1)
+
+
+def test_rerun_after_interrupted_load_leaves_one_clean_partition(spark):
+    wh = Warehouse(spark, fresh_dir(spark, "t-crash"))
+    stored = spark.createDataFrame([_user(1, T(2020, 1, 1, 10), T(2020, 1, 1), "20200101")],
+                                   DDL["ods_user_info"])
+    stored.write.partitionBy("etl_date").parquet(wh.path("ods_user_info"))
+    # Made-up leftovers of a stopped run: a stale version and a row the clean run skips,
+    # written into the target partition, plus an uncommitted staging folder.
+    leftovers = spark.createDataFrame([_user(4, T(2020, 1, 1, 10, 30), T(2020, 1, 1), "20200102"),
+                                       _user(9, T(2019, 1, 1), T(2019, 1, 1), "20200102")],
+                                      DDL["ods_user_info"])
+    leftovers.write.mode("append").partitionBy("etl_date").parquet(wh.path("ods_user_info"))
+    leftovers.write.parquet(wh.path("ods_user_info") + "/.spark-staging-stopped")
+    source = spark.createDataFrame([_user(4, T(2020, 1, 1, 11), T(2020, 1, 1)),
+                                    _user(9, T(2019, 1, 1), T(2019, 1, 1))], DDL["user_info"])
+    out = run_ingest_users(wh, source, "20200102").collect()
+    assert sorted((r.id, r.operate_time) for r in out) == [(4, T(2020, 1, 1, 11))]
+    assert wh.read("ods_user_info").count() == 2
+
+
+def test_merge_ignores_partial_snapshot_of_its_own_day(spark):
+    from emporia.plans.dimensions import run_merge_dim_user
+    wh = Warehouse(spark, fresh_dir(spark, "t-crash-dim"))
+    t0 = T(2020, 1, 1)
+    dim = spark.createDataFrame([_dim_user(1, T(2020, 6, 1), t0, "20201227"),
+                                 _dim_user(2, T(2020, 6, 1), t0, "20201227"),
+                                 _dim_user(2, T(2020, 7, 1), t0, "20201228")], DDL["dim_user_info"])
+    dim.write.partitionBy("etl_date").parquet(wh.path("dim_user_info"))
+    ods = spark.createDataFrame([_user(3, T(2020, 12, 28), T(2019, 1, 1), "20201228")],
+                                DDL["ods_user_info"])
+    ods.write.partitionBy("etl_date").parquet(wh.path("ods_user_info"))
+    for _ in range(2):
+        out = run_merge_dim_user(wh, "20201228", "2020-12-29 01:00:00").collect()
+        assert sorted((r.id, r.operate_time) for r in out) == [(1, T(2020, 6, 1)), (2, T(2020, 6, 1)),
+                                                               (3, T(2020, 12, 28))]
+    assert [r.id for r in wh.read("dim_user_info").collect() if r.etl_date == "20201227"] in ([1, 2], [2, 1])
