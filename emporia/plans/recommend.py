@@ -31,6 +31,8 @@ TOP = 5
 MAX_BROADCAST_ITEMS = 1_000_000
 # Cells of the score matrix a task holds at once.
 SCORE_CELLS = 4_000_000
+# MLlib sums a local Gramian up to this many columns and iterates on the cluster beyond.
+LOCAL_GRAMIAN_ITEMS = 15_000
 
 
 @dataclass
@@ -41,6 +43,7 @@ class Factorization:
     factors: DataFrame  # sku_index, sku_id, factors array<double>
     indexed: DataFrame  # user_id, sku_id, user_index, sku_index
     v: np.ndarray       # n_items x k, rows in sku_index (= ascending sku_id) order
+    n_users: int
 
 
 def purchase_rows(indexed: DataFrame, n_items: int) -> DataFrame:
@@ -54,6 +57,18 @@ def purchase_rows(indexed: DataFrame, n_items: int) -> DataFrame:
                                               "features")
 
 
+def gramian_partitions(spark: SparkSession, work: int, n_items: int) -> int:
+    """Partitions for summing the Gramian: each holds an n x n partial sum.
+
+    Building a partial costs the sum over its rows of (non-zeros per row) squared;
+    merging costs n^2 per partition. Balancing the two gives work / n^2 partitions,
+    capped by the cluster's parallelism.
+    """
+    cap = max(spark.sparkContext.defaultParallelism,
+              int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return int(min(cap, max(1, -(-work // max(1, n_items * n_items)))))
+
+
 def _signed(v: np.ndarray) -> np.ndarray:
     """Sign each column so that its entry of largest magnitude is positive."""
     v = v.copy()
@@ -68,10 +83,17 @@ def factorize(indexed: DataFrame, k: int = RANK) -> Factorization:
     """Rank-k truncated SVD (s and V) of the purchase matrix of the indexed pairs."""
     spark = indexed.sparkSession
     indexed = indexed.checkpoint(eager=True)
-    sizes = indexed.agg((F.max("user_index") + 1).alias("users"),
-                        (F.max("sku_index") + 1).alias("items")).first()
+    per_user = indexed.groupBy("user_index").agg(F.count(F.lit(1)).alias("nnz"),
+                                                 F.max("sku_index").alias("top_sku"))
+    sizes = per_user.agg((F.max("user_index") + 1).alias("users"),
+                         (F.max("top_sku") + 1).alias("items"),
+                         F.sum(F.col("nnz") * F.col("nnz")).alias("work")).first()
     n_users, n_items = int(sizes["users"] or 0), int(sizes["items"] or 0)
-    rows = purchase_rows(indexed, n_items).persist()
+    work = int(sizes["work"] or 0)
+    rows = purchase_rows(indexed, n_items)
+    if n_items <= LOCAL_GRAMIAN_ITEMS:
+        rows = rows.coalesce(gramian_partitions(spark, work, n_items))
+    rows = rows.persist()
     svd = RowMatrix(rows, n_users, n_items).computeSVD(min(k, n_items), computeU=False)
     rows.unpersist()
     s = list(np.asarray(svd.s.toArray(), dtype=float))
@@ -84,7 +106,7 @@ def factorize(indexed: DataFrame, k: int = RANK) -> Factorization:
     vectors = spark.createDataFrame(table, "sku_index long, factors array<double>")
     skus = indexed.select("sku_id", "sku_index").distinct()
     factors = vectors.join(skus, "sku_index").select("sku_index", "sku_id", "factors")
-    return Factorization(s, factors, indexed, v)
+    return Factorization(s, factors, indexed, v, n_users)
 
 
 def singular_values(fz: Factorization) -> DataFrame:
@@ -116,7 +138,7 @@ def svd_recommend(fz: Factorization, n: int = TOP) -> DataFrame:
     profiles = user_profiles(fz)
     units = profiles.select(unit(F.col("profile")).alias("u"))
     mean_dir = units.agg(F.array(*[F.sum(F.element_at("u", i + 1)) for i in range(k)])).scalar()
-    users = profiles.agg(F.count(F.lit(1))).scalar()
+    users = F.lit(fz.n_users)
     v = F.col("factors")
     toward_mean = sum((F.element_at(mean_dir, i + 1) * F.element_at(v, i + 1) for i in range(k)),
                       F.lit(0.0))
@@ -132,12 +154,31 @@ def svd_recommend(fz: Factorization, n: int = TOP) -> DataFrame:
 _TOP_SCHEMA = "row_id long, rank int, sku_index long, score double"
 
 
+def _top_of_rows(keyed: np.ndarray, m: int) -> list[np.ndarray]:
+    """Per row, the column indexes of the m greatest finite values, ties by lower index."""
+    kth = -np.partition(-keyed, m - 1, axis=1)[:, m - 1]
+    mask = keyed >= kth[:, None]
+    simple = mask.sum(axis=1) == m
+    out: list[np.ndarray] = [None] * keyed.shape[0]
+    if simple.any():
+        cand = np.nonzero(mask[simple])[1].reshape(-1, m)
+        vals = np.take_along_axis(keyed[simple], cand, axis=1)
+        cand = np.take_along_axis(cand, np.argsort(-vals, axis=1, kind="stable"), axis=1)
+        for row, picked in zip(np.flatnonzero(simple), cand):
+            out[row] = picked
+    for row in np.flatnonzero(~simple):
+        cand = np.flatnonzero(mask[row])
+        out[row] = cand[np.argsort(-keyed[row, cand], kind="stable")][:m]
+    return [c[np.isfinite(keyed[r, c])] for r, c in enumerate(out)]
+
+
 def _top_scorer(w_block, offset: int, n: int):
     """Score rows (direction s, divisor c, excluded SKU indexes) against one item block."""
 
     def run(batches):
         w = w_block.value
         valid = np.linalg.norm(w, axis=1) > 0
+        m = min(n, w.shape[0])
         chunk = max(1, SCORE_CELLS // max(1, w.shape[0]))
         for pdf in batches:
             for start in range(0, len(pdf), chunk):
@@ -145,28 +186,22 @@ def _top_scorer(w_block, offset: int, n: int):
                 s = np.vstack(part["s"].to_numpy()) / part["c"].to_numpy()[:, None]
                 scores = s @ w.T
                 scores[:, ~valid] = np.nan
-                out_rows, out_rank, out_item, out_score = [], [], [], []
                 for i, excluded in enumerate(part["excluded"].to_numpy()):
-                    row = scores[i]
                     local = np.asarray(excluded, dtype=np.int64) - offset
-                    local = local[(local >= 0) & (local < row.shape[0])]
-                    row[local] = np.nan
-                    keyed = np.where(np.isnan(row), -np.inf, np.round(row, 9))
-                    m = min(n, keyed.shape[0])
-                    if m == 0:
-                        continue
-                    t = -np.partition(-keyed, m - 1)[m - 1]
-                    cand = np.flatnonzero(keyed >= t)
-                    cand = cand[np.argsort(-keyed[cand], kind="stable")][:m]
-                    cand = cand[np.isfinite(keyed[cand])]
-                    out_rows.extend([part["row_id"].iat[i]] * len(cand))
-                    out_rank.extend(range(1, len(cand) + 1))
-                    out_item.extend((cand + offset).tolist())
-                    out_score.extend(row[cand].tolist())
-                yield pd.DataFrame({"row_id": pd.Series(out_rows, dtype="int64"),
-                                    "rank": pd.Series(out_rank, dtype="int32"),
-                                    "sku_index": pd.Series(out_item, dtype="int64"),
-                                    "score": pd.Series(out_score, dtype="float64")})
+                    scores[i, local[(local >= 0) & (local < w.shape[0])]] = np.nan
+                keyed = np.where(np.isnan(scores), -np.inf, np.round(scores, 9))
+                picks = _top_of_rows(keyed, m) if m > 0 else [np.empty(0, np.int64)] * len(part)
+                ids = part["row_id"].to_numpy()
+                lengths = np.array([len(p) for p in picks], dtype=np.int64)
+                cols = np.concatenate(picks).astype(np.int64) if len(picks) else np.empty(0, np.int64)
+                rows = np.repeat(np.arange(len(part)), lengths)
+                yield pd.DataFrame({
+                    "row_id": ids[rows].astype("int64"),
+                    "rank": np.concatenate([np.arange(1, k + 1) for k in lengths]).astype("int32")
+                    if len(lengths) else np.empty(0, "int32"),
+                    "sku_index": cols + offset,
+                    "score": scores[rows, cols].astype("float64"),
+                })
 
     return run
 
