@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,8 @@ def stable_uuid(keys: Sequence[str]) -> Column:
 def random_uuid() -> Column:
     """A fresh version-4 UUID per row."""
     return F.expr("uuid()")
+
+
+def with_uuid(df: DataFrame, keys: Sequence[str] | None = None, name: str = "uuid") -> DataFrame:
+    """Add a row key: stable from ``keys`` when given, else a fresh random UUID."""
+    return df.withColumn(name, stable_uuid(keys) if keys else random_uuid())

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.functions.keys import random_uuid, stable_uuid
-from emporia.operators.partitions import latest_partition
+from emporia.functions.keys import stable_uuid, with_uuid
+from emporia.operators.joins import current_dimension, with_dimension
 from emporia.operators.windows import rank_within, top_n
 from emporia.session import fresh_dir
 from emporia.sources.sinks import upsert, write_table
@@ -26,11 +26,11 @@ SUMMARY_KEYS = ["year", "month", "province_id", "region_id"]
 
 
 def current_provinces(province: DataFrame) -> DataFrame:
-    return latest_partition(province).select(F.col("id").alias("province_id"), "province_name")
+    return current_dimension(province, "province_id", ["province_name"])
 
 
 def current_regions(region: DataFrame) -> DataFrame:
-    return latest_partition(region).select(F.col("id").alias("region_id"), "region_name")
+    return current_dimension(region, "region_id", ["region_name"])
 
 
 def _period_totals(fact: DataFrame, period: list[Column], keys: list[str]) -> DataFrame:
@@ -47,8 +47,8 @@ def province_month_totals(fact: DataFrame, province: DataFrame, region: DataFram
     """Monthly totals per province and region, keeping the exact decimal ``_amount``."""
     month = [F.year("order_date").alias("year"), F.month("order_date").alias("month")]
     groups = _period_totals(fact, month, ["province_id", "region_id"])
-    groups = (groups.join(current_provinces(province), "province_id")
-                    .join(current_regions(region), "region_id"))
+    groups = (with_dimension(groups, province, "province_id", ["province_name"])
+              .transform(with_dimension, region, "region_id", ["region_name"]))
     ranked = rank_within(groups, ["year", "month"], _amount_order("province_id", "region_id"))
     return ranked.withColumn("total_amount", F.col("_amount").cast("double"))
 
@@ -60,8 +60,8 @@ def province_month_consumption(fact: DataFrame, province: DataFrame, region: Dat
     ``uuid`` is derived from (year, month, province_id, region_id), so a rerun
     reproduces it; ``random_keys=True`` gives a fresh random UUID per row instead.
     """
-    key = random_uuid() if random_keys else stable_uuid(SUMMARY_KEYS)
-    return province_month_totals(fact, province, region).withColumn("uuid", key).select(*SUMMARY_COLUMNS)
+    totals = province_month_totals(fact, province, region)
+    return with_uuid(totals, None if random_keys else SUMMARY_KEYS).select(*SUMMARY_COLUMNS)
 
 
 def province_day_consumption(fact: DataFrame, province: DataFrame, region: DataFrame) -> DataFrame:

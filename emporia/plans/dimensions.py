@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporia.functions.dates import ts_literal
+from emporia.operators.audit import audit
 from emporia.operators.aggregates import change_time
 from emporia.operators.partitions import latest_partition, partition, stamp_partition
 from emporia.operators.windows import latest_per_key
@@ -39,14 +39,6 @@ def _pool(delta: DataFrame, base: DataFrame, source_cols: list[str]) -> DataFram
     return incoming.unionByName(stored)
 
 
-def _audit(df: DataFrame, etl_date: str, user: str, insert_time, modify_time) -> DataFrame:
-    return (stamp_partition(df, etl_date)
-            .withColumn("dwd_insert_user", F.lit(user))
-            .withColumn("dwd_modify_user", F.lit(user))
-            .withColumn("dwd_insert_time", insert_time)
-            .withColumn("dwd_modify_time", modify_time))
-
-
 def merge_dim_user(ods: DataFrame, dim: DataFrame, etl_date: str,
                    now: str | dt.datetime | None = None, user: str = MERGE_USER,
                    keep_insert_time: bool = False) -> DataFrame:
@@ -56,17 +48,14 @@ def merge_dim_user(ods: DataFrame, dim: DataFrame, etl_date: str,
     modify time. An updated user gets ``now`` as insert time too, unless
     ``keep_insert_time`` carries forward the time it had in the base snapshot.
     """
-    now_col = ts_literal(now)
     pool = _pool(partition(ods, etl_date), latest_partition(dim, before=etl_date), DIM_USER_SOURCE)
     if keep_insert_time:
         first_seen = F.max(F.when(F.col(_SRC) == 0, F.col("dwd_insert_time")))
-        pool = pool.withColumn("_base_insert", first_seen.over(Window.partitionBy("id")))
-        insert_time = F.coalesce(F.col("_base_insert"), now_col)
-    else:
-        insert_time = F.when(F.col(_SRC) == 0, F.col("dwd_insert_time")).otherwise(now_col)
+        pool = pool.withColumn("dwd_insert_time", first_seen.over(Window.partitionBy("id")))
     winners = latest_per_key(pool, ["id"], [F.col("operate_time").desc_nulls_last(),
                                             F.col(_SRC).desc()])
-    return _audit(winners, etl_date, user, insert_time, now_col).select(*DIM_USER_COLUMNS)
+    # An ODS winner carries no insert time, so it is stamped with ``now``.
+    return audit(stamp_partition(winners, etl_date), user, now, "always").select(*DIM_USER_COLUMNS)
 
 
 def merge_dim_sku(ods: DataFrame, dim: DataFrame, etl_date: str,
@@ -75,24 +64,23 @@ def merge_dim_sku(ods: DataFrame, dim: DataFrame, etl_date: str,
 
     Audit times are kept where the winner has them and set to ``now`` only where NULL.
     """
-    now_col = ts_literal(now)
     pool = _pool(partition(ods, etl_date), latest_partition(dim, before=etl_date), SKU_COLUMNS)
     winners = latest_per_key(pool, ["id"], [F.col("create_time").desc_nulls_last(),
                                             F.col(_SRC).desc()])
-    return _audit(winners, etl_date, user, F.coalesce(F.col("dwd_insert_time"), now_col),
-                  F.coalesce(F.col("dwd_modify_time"), now_col)).select(*DIM_SKU_COLUMNS)
+    return audit(stamp_partition(winners, etl_date), user, now, "if_null").select(*DIM_SKU_COLUMNS)
 
 
 def rebuild_dim_user(ods: DataFrame, etl_date: str, now: str | dt.datetime | None = None,
                      user: str = MERGE_USER) -> DataFrame:
     """A user snapshot from the whole ODS history up to ``etl_date``, snapshots ignored."""
-    now_col = ts_literal(now)
     pool = ods.filter(F.col("etl_date") <= etl_date)
     order = [change_time(("operate_time", "create_time")).desc_nulls_last(),
              F.col("etl_date").desc()]
     winners = latest_per_key(pool, ["id"], order)
-    winners = winners.withColumn("operate_time", change_time(("operate_time", "create_time")))
-    return _audit(winners, etl_date, user, now_col, now_col).select(*DIM_USER_COLUMNS)
+    winners = (winners.withColumn("operate_time", change_time(("operate_time", "create_time")))
+                      .withColumn("dwd_insert_time", F.lit(None).cast("timestamp_ntz"))
+                      .withColumn("dwd_modify_time", F.lit(None).cast("timestamp_ntz")))
+    return audit(stamp_partition(winners, etl_date), user, now, "always").select(*DIM_USER_COLUMNS)
 
 
 def current_snapshot(dim: DataFrame) -> DataFrame:

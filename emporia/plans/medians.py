@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.dates import in_year
 from emporia.operators.aggregates import median_of_counts, value_counts
-from emporia.operators.partitions import latest_partition
+from emporia.operators.joins import with_dimension
 from emporia.session import fresh_dir
 from emporia.sources.sinks import write_table
 from emporia.sources.tables import read_export
@@ -56,10 +56,8 @@ def province_region_median(fact: DataFrame, province: DataFrame, region: DataFra
                      .where(F.col("level") == "province")
                      .select(F.col("pid").alias("province_id"), F.col("rid").alias("region_id"),
                              F.col("median").alias("provincemedian"), "_region_median"))
-    provinces = latest_partition(province).select(F.col("id").alias("province_id"), "province_name")
-    regions = latest_partition(region).select(F.col("id").alias("region_id"), "region_name")
-    return (groups.join(provinces, "province_id")
-                  .join(regions, "region_id", "left")
+    return (with_dimension(groups, province, "province_id", ["province_name"])
+                  .transform(with_dimension, region, "region_id", ["region_name"], how="left")
                   .withColumn("regionmedian",
                               F.when(F.col("region_name").isNotNull(), F.col("_region_median")))
                   .select(*MEDIAN_COLUMNS))
@@ -77,9 +75,8 @@ def distinct_buyers_approx(orders: DataFrame, province: DataFrame, lg_k: int = 1
     from their hash list (practically exact), large ones with about 0.4% standard
     error at ``lg_k=16``, in a fixed 64 KB per group however many buyers there are.
     """
-    provinces = latest_partition(province).select(F.col("id").alias("province_id"), "province_name")
-    return (orders.where(F.col("user_id").isNotNull())
-                  .join(provinces, "province_id")
+    return (with_dimension(orders.where(F.col("user_id").isNotNull()), province, "province_id",
+                           ["province_name"])
                   .groupBy(F.year("create_time").alias("year"), F.month("create_time").alias("month"),
                            "province_id", "province_name")
                   .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("buyers"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.dates import in_year
 from emporia.operators.aggregates import exact_median
-from emporia.operators.partitions import latest_partition
+from emporia.operators.joins import with_dimension
 from emporia.operators.windows import rank_within, top_n, top_n_within
 from emporia.session import fresh_dir
 from emporia.sources.sinks import write_table
@@ -69,11 +69,10 @@ def top_products(fact: DataFrame, year: int = 2020, n: int = 10) -> DataFrame:
 def top_products_by_region(fact: DataFrame, region: DataFrame, year: int = 2020,
                            n: int = 10) -> DataFrame:
     """Per region of the current snapshot, the n SKUs with the highest revenue."""
-    regions = latest_partition(region).select(F.col("id").alias("region_id"), "region_name")
     groups = (in_year(fact, "order_date", year)
               .groupBy("region_id", "sku_id")
               .agg(F.sum("final_total_amount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
-              .join(regions, "region_id"))
+              .transform(with_dimension, region, "region_id", ["region_name"]))
     ranked = top_n_within(groups, ["region_id"],
                           [F.col("revenue").desc_nulls_last(), F.col("sku_id")], n, "rank")
     return ranked.select("region_id", "region_name", "rank", "sku_id", "revenue", "lines")
