@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from emporia.operators.aggregates import change_time
 from emporia.operators.partitions import latest_partition, partition
 from emporia.session import fresh_dir
-from emporia.sources.schemas import columns_of
 from emporia.sources.sinks import write_table
 from emporia.sources.tables import read_export
 

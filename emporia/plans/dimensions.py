@@ -18,7 +18,7 @@ from emporia.operators.aggregates import change_time
 from emporia.operators.partitions import latest_partition, partition, stamp_partition
 from emporia.operators.windows import latest_per_key
 from emporia.session import fresh_dir
-from emporia.sources.schemas import AUDIT_COLUMNS, SKU_COLUMNS, USER_COLUMNS, columns_of
+from emporia.sources.schemas import SKU_COLUMNS, USER_COLUMNS, columns_of
 from emporia.sources.sinks import upsert
 from emporia.sources.warehouse import Warehouse
 

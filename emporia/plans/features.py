@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emporia.operators.aggregates import baskets
 from emporia.operators.indexing import dense_index, ordinal
 from emporia.operators.partitions import latest_partition
-from emporia.session import fresh_dir
+from emporia.session import fresh_dir, work_root
 from emporia.sources.sinks import write_text
 from emporia.sources.tables import read_csv, read_export
 
@@ -34,7 +34,13 @@ def purchase_pairs(detail: DataFrame, orders: DataFrame, dim_sku: DataFrame) ->
 
 
 def index_pairs(pairs: DataFrame) -> DataFrame:
-    """The pairs with ``user_index`` and ``sku_index`` attached."""
+    """The pairs with ``user_index`` and ``sku_index`` attached.
+
+    The distinct pairs are read three times (two indexes and the join), so they are
+    checkpointed once rather than recomputed from the order lines each time.
+    """
+    work_root(pairs.sparkSession)
+    pairs = pairs.checkpoint(eager=True)
     users = dense_index(pairs, "user_id", "user_index")
     skus = dense_index(pairs, "sku_id", "sku_index")
     return pairs.join(users, "user_id").join(skus, "sku_id").select(
