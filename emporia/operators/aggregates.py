@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.session import work_root
+
 
 def change_time(time_cols: Sequence[str]) -> Column:
     """The first non-NULL of the time columns (not the greatest)."""
@@ -34,42 +36,113 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return df.groupBy(*keys, value).agg(F.count(value).alias("_c"), F.count(F.lit(1)).alias("_r"))
 
 
-def median_of_counts(counts: DataFrame, keys: Sequence[str], value: str, name: str = "median",
-                     rows_name: str | None = None) -> DataFrame:
-    """Exact median per group from ``value_counts`` rows: the mean of the two middle values.
+# Distinct values a single task may walk for one group's median; larger groups are
+# split across range partitions.
+MAX_VALUES_PER_TASK = 2_000_000
 
-    A running count walks each group's distinct values in order, so only distinct
-    values (with their counts) of one group meet in a task, never its raw rows. Groups
-    whose values are all NULL get a NULL median.
-    """
+
+def _middle_ranks() -> tuple[Column, Column]:
+    return F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL (NULL is a group of its own)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def _walk_groups(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The middle values found by a running count over each group's values in one task."""
     v = F.col(value)
     by_group = Window.partitionBy(*keys)
     running = by_group.orderBy(v.asc_nulls_first()).rowsBetween(Window.unboundedPreceding,
                                                                  Window.currentRow)
     counts = (counts.withColumn("_cum", F.sum("_c").over(running))
                     .withColumn("_n", F.sum("_c").over(by_group)))
-    lower_rank = F.floor((F.col("_n") + 1) / 2)
-    upper_rank = F.floor(F.col("_n") / 2) + 1
+    lower, upper = _middle_ranks()
 
     def holds(rank: Column) -> Column:
         return (F.col("_cum") - F.col("_c") < rank) & (rank <= F.col("_cum"))
 
-    aggs = [F.max(F.when(holds(lower_rank), v)).alias("_lo"),
-            F.max(F.when(holds(upper_rank), v)).alias("_hi")]
-    if rows_name:
-        aggs.append(F.sum("_r").alias(rows_name))
-    out = counts.groupBy(*keys).agg(*aggs)
+    return counts.groupBy(*keys).agg(F.max(F.when(holds(lower), v)).alias("_lo"),
+                                     F.max(F.when(holds(upper), v)).alias("_hi"),
+                                     F.sum("_r").alias("_rows"))
+
+
+def _split_groups(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The middle values of groups too large for one task.
+
+    The (group, value) counts are range-partitioned and checkpointed so that a large
+    group spans several partitions. Per group and partition the counts are summed; a
+    running sum over those few rows tells which partition holds each middle rank and
+    how many values come before it. Only those partitions' slices of the group are
+    then walked, each bounded by the partition size.
+    """
+    spark = counts.sparkSession
+    work_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc_nulls_first()]
+    placed = (counts.repartitionByRange(parts, *order).checkpoint(eager=True)
+                    .withColumn("_p", F.spark_partition_id()))
+    by_group = Window.partitionBy(*keys)
+    slices = (placed.groupBy(*keys, "_p").agg(F.sum("_c").alias("_pc"), F.sum("_r").alias("_pr"))
+                    .withColumn("_before", F.coalesce(F.sum("_pc").over(
+                        by_group.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                    .withColumn("_n", F.sum("_pc").over(by_group))
+                    .withColumn("_rows", F.sum("_pr").over(by_group)))
+    lower, upper = _middle_ranks()
+
+    def spans(rank: Column) -> Column:
+        return (F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_pc"))
+
+    targets = slices.where(spans(lower) | spans(upper)).select(*keys, "_p", "_before", "_n")
+    walked = _null_safe_join(placed, targets, list(keys) + ["_p"], "inner")
+    v = F.col(value)
+    within = Window.partitionBy(*keys, "_p").orderBy(v.asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    walked = walked.withColumn("_cum", F.col("_before") + F.sum("_c").over(within))
+
+    def holds(rank: Column) -> Column:
+        return (F.col("_cum") - F.col("_c") < rank) & (rank <= F.col("_cum"))
+
+    middles = walked.groupBy(*keys).agg(F.max(F.when(holds(lower), v)).alias("_lo"),
+                                        F.max(F.when(holds(upper), v)).alias("_hi"))
+    groups = slices.groupBy(*keys).agg(F.max("_rows").alias("_rows"))
+    return _null_safe_join(groups, middles, keys, "left")
+
+
+def median_of_counts(counts: DataFrame, keys: Sequence[str], value: str, name: str = "median",
+                     rows_name: str | None = None,
+                     max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
+    """Exact median per group from ``value_counts`` rows: the mean of the two middle values.
+
+    Only distinct values with their counts are ordered, never raw rows. When every
+    group has at most ``max_values_per_task`` distinct values (checked with one small
+    aggregate), a running count walks each group in one task; otherwise groups are
+    split over range partitions. Groups whose values are all NULL get a NULL median.
+    """
+    widest = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
+    if widest is not None and widest > max_values_per_task:
+        out = _split_groups(counts, keys, value)
+    else:
+        out = _walk_groups(counts, keys, value)
     median = ((F.col("_lo") + F.col("_hi")) / F.lit(2)).cast("double")
-    return out.withColumn(name, median).drop("_lo", "_hi")
+    out = out.withColumn(name, median)
+    if rows_name:
+        out = out.withColumnRenamed("_rows", rows_name)
+    return out.drop("_lo", "_hi", "_rows")
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median",
-                 rows_name: str | None = None) -> DataFrame:
+                 rows_name: str | None = None,
+                 max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
     """Exact median of ``value`` per group (one row per group, NULL when no values).
 
     With ``rows_name`` the group's row count (NULL values included) is returned too.
     """
-    return median_of_counts(value_counts(df, keys, value), keys, value, name, rows_name)
+    return median_of_counts(value_counts(df, keys, value), keys, value, name, rows_name,
+                            max_values_per_task)
 
 
 def baskets(pairs: DataFrame, key: str, item: str, name: str = "items") -> DataFrame:

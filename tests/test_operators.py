@@ -79,3 +79,23 @@ def test_top_n_breaks_ties_by_id(spark):
     df = spark.createDataFrame([(7, 5), (3, 5), (9, 1)], "sku int, q int")
     out = top_n(df, [F.col("q").desc(), F.col("sku")], 1).collect()
     assert [(r.sku, r.sequence) for r in out] == [(3, 1)]
+
+
+def test_split_median_matches_walk_with_null_groups(spark):
+    import numpy as np
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(3000):
+        g = None if i % 17 == 0 else int(rng.integers(0, 3))
+        v = None if i % 23 == 0 else float(rng.integers(0, 400))
+        rows.append((g, v))
+    rows += [(7, None), (7, None)]  # a group with no values at all
+    df = spark.createDataFrame(rows, "g int, v double")
+    walked = {r.g: (r.median, r.n) for r in exact_median(df, ["g"], "v", rows_name="n").collect()}
+    split = {r.g: (r.median, r.n) for r in
+             exact_median(df, ["g"], "v", rows_name="n", max_values_per_task=0).collect()}
+    assert walked == split
+    for g in (None, 0, 1, 2):
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert split[g][0] == float(np.median(vals))
+    assert split[7] == (None, 2)
