@@ -27,6 +27,7 @@ def ts_literal(value: str | dt.datetime | None) -> Column:
 
 
 def year_bounds(year: int) -> tuple[Column, Column]:
+    """The first instant of ``year`` and of the year after, as timestamps."""
     return ts_literal(f"{year}-01-01 00:00:00"), ts_literal(f"{year + 1}-01-01 00:00:00")
 
 

@@ -24,6 +24,7 @@ def partition(df: DataFrame, etl_date: str, col: str = ETL_DATE) -> DataFrame:
 
 
 def partitions_other_than(df: DataFrame, etl_date: str, col: str = ETL_DATE) -> DataFrame:
+    """The rows of every partition except ``etl_date``."""
     return df.filter(F.col(col) != F.lit(etl_date))
 
 

@@ -131,30 +131,36 @@ def orphan_order_lines_job(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def duplicate_order_lines_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Repeated order-line ids of the exported fact table."""
     return duplicate_order_lines(read_export(spark, export_dir, "fact_order_detail"))
 
 
 def missed_sku_updates_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Source SKU edits that the create_time load never picked up."""
     return missed_sku_updates(read_export(spark, export_dir, "sku_info"),
                               read_export(spark, export_dir, "ods_sku_info"))
 
 
 def late_rows_missed_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Source users below the ODS bookmark whose version never reached ODS."""
     return late_rows_missed(read_export(spark, export_dir, "user_info"),
                             read_export(spark, export_dir, "ods_user_info"))
 
 
 def source_ods_reconciliation_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Source and ODS change times per user, classified."""
     return source_ods_reconciliation(read_export(spark, export_dir, "user_info"),
                                      read_export(spark, export_dir, "ods_user_info"))
 
 
 def ods_key_versions_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Partitions holding each ODS user, first, last and last change time."""
     return ods_key_versions(read_export(spark, export_dir, "ods_user_info"))
 
 
 def dim_snapshot_diff_job(spark: SparkSession, export_dir: str, old: str = "20201226",
                           new: str = "20201227") -> DataFrame:
+    """Users added, removed or changed between two user snapshots."""
     return dim_snapshot_diff(read_export(spark, export_dir, "dim_user_info"), old, new)
 
 

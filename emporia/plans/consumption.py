@@ -26,10 +26,12 @@ SUMMARY_KEYS = ["year", "month", "province_id", "region_id"]
 
 
 def current_provinces(province: DataFrame) -> DataFrame:
+    """The current province snapshot as (province_id, province_name)."""
     return current_dimension(province, "province_id", ["province_name"])
 
 
 def current_regions(region: DataFrame) -> DataFrame:
+    """The current region snapshot as (region_id, region_name)."""
     return current_dimension(region, "region_id", ["region_name"])
 
 
@@ -151,18 +153,22 @@ def province_month_consumption_upsert_job(spark: SparkSession, export_dir: str,
 
 
 def province_month_top3_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The three best-ranked province groups of each month."""
     return province_month_top3(province_month_consumption(*_inputs(spark, export_dir)))
 
 
 def province_month_report_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The first five summary rows by count, amount and province."""
     return province_month_report(*_inputs(spark, export_dir))
 
 
 def province_day_consumption_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Daily totals per province and region, ranked within the day."""
     return province_day_consumption(*_inputs(spark, export_dir))
 
 
 def region_month_consumption_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Monthly totals per region, ranked within the month."""
     fact = read_export(spark, export_dir, "fact_order_detail")
     return region_month_consumption(fact, read_export(spark, export_dir, "dim_region"))
 

@@ -39,6 +39,7 @@ def daily_run(wh: Warehouse, user_source: DataFrame, sku_source: DataFrame, fact
 
 def daily_warehouse_run_job(spark: SparkSession, export_dir: str, etl_date: str = "20201231",
                             now: str = "2021-01-01 01:00:00") -> DataFrame:
+    """Seed a warehouse from the exports, run one day and report rows written."""
     wh = Warehouse(spark, fresh_dir(spark, "daily")).load_exports(
         export_dir, ["ods_user_info", "ods_sku_info", "dim_user_info", "dim_sku_info"])
     return daily_run(wh, read_export(spark, export_dir, "user_info"),

@@ -92,6 +92,7 @@ def current_snapshot(dim: DataFrame) -> DataFrame:
 
 def run_merge_dim_user(wh: Warehouse, etl_date: str, now=None, user: str = MERGE_USER,
                        keep_insert_time: bool = False) -> DataFrame:
+    """Write the user snapshot of ``etl_date`` into the warehouse and return it."""
     snapshot = merge_dim_user(wh.read("ods_user_info"), wh.read("dim_user_info"), etl_date, now,
                               user, keep_insert_time)
     upsert(wh.spark, snapshot, wh.spec("dim_user_info"))
@@ -99,6 +100,7 @@ def run_merge_dim_user(wh: Warehouse, etl_date: str, now=None, user: str = MERGE
 
 
 def run_merge_dim_sku(wh: Warehouse, etl_date: str, now=None, user: str = MERGE_USER) -> DataFrame:
+    """Write the SKU snapshot of ``etl_date`` into the warehouse and return it."""
     snapshot = merge_dim_sku(wh.read("ods_sku_info"), wh.read("dim_sku_info"), etl_date, now, user)
     upsert(wh.spark, snapshot, wh.spec("dim_sku_info"))
     return partition(wh.read("dim_sku_info"), etl_date)
@@ -113,11 +115,13 @@ _SKU_TABLES = ["ods_sku_info", "dim_sku_info"]
 
 
 def merge_dim_user_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Merge the 2020-12-28 ODS user delta into a new user snapshot."""
     wh = _seeded(spark, export_dir, _USER_TABLES, "merge-user")
     return run_merge_dim_user(wh, MERGE_DATE, MERGE_NOW)
 
 
 def merge_dim_user_keep_insert_time_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """As ``merge_dim_user_job``, updated users keeping their insert time."""
     wh = _seeded(spark, export_dir, _USER_TABLES, "merge-user-keep")
     return run_merge_dim_user(wh, MERGE_DATE, MERGE_NOW, keep_insert_time=True)
 
@@ -137,11 +141,13 @@ def merge_dim_user_backfill_job(spark: SparkSession, export_dir: str,
 
 
 def merge_dim_sku_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Merge the 2020-12-28 ODS SKU delta into a new SKU snapshot."""
     wh = _seeded(spark, export_dir, _SKU_TABLES, "merge-sku")
     return run_merge_dim_sku(wh, MERGE_DATE, MERGE_NOW)
 
 
 def merge_dim_sku_restart_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Run the SKU merge twice for the same day; the snapshot equals one clean run."""
     wh = _seeded(spark, export_dir, _SKU_TABLES, "merge-sku-rerun")
     run_merge_dim_sku(wh, MERGE_DATE, MERGE_NOW)
     return run_merge_dim_sku(wh, MERGE_DATE, MERGE_NOW)
@@ -150,6 +156,7 @@ def merge_dim_sku_restart_job(spark: SparkSession, export_dir: str) -> DataFrame
 def rebuild_dim_user_from_ods_job(spark: SparkSession, export_dir: str,
                                   etl_date: str = "20201230",
                                   now: str = "2020-12-31 01:00:00") -> DataFrame:
+    """Rebuild a user snapshot from the whole ODS history up to a day."""
     wh = _seeded(spark, export_dir, _USER_TABLES, "rebuild-user")
     snapshot = rebuild_dim_user(wh.read("ods_user_info"), etl_date, now)
     upsert(spark, snapshot, wh.spec("dim_user_info"))

@@ -142,6 +142,7 @@ def unbought_popular_skus(pairs: DataFrame, n: int = 5) -> DataFrame:
 # ---- jobs over an export folder -------------------------------------------------------
 
 def pairs_from_exports(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The distinct purchase pairs of an export folder."""
     return purchase_pairs(read_export(spark, export_dir, "fact_order_detail"),
                           read_export(spark, export_dir, "fact_order_info"),
                           read_export(spark, export_dir, "dim_sku_info"))
@@ -155,6 +156,7 @@ def user_sku_index_job(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def user_sku_pairs_text_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Save the indexed pairs as ``user_index:sku_index`` lines and read them back."""
     path = fresh_dir(spark, "pairs-text")
     write_text(pair_lines(index_pairs(pairs_from_exports(spark, export_dir))), path)
     return spark.read.text(path)
@@ -168,34 +170,42 @@ def user_sku_one_hot_job(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def one_hot_preview_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The first five purchase-row values of the user with the smallest id."""
     return one_hot_preview(index_pairs(pairs_from_exports(spark, export_dir)))
 
 
 def user_purchase_baskets_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each buyer's sorted list of distinct purchased SKUs."""
     return user_purchase_baskets(pairs_from_exports(spark, export_dir))
 
 
 def user_dense_index_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Dense 0-based index of every ordering user id."""
     return dense_index(read_export(spark, export_dir, "fact_order_info"), "user_id", "user_index")
 
 
 def sku_dense_index_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Dense 0-based index of every SKU id on an order line."""
     return dense_index(read_export(spark, export_dir, "fact_order_detail"), "sku_id", "sku_index")
 
 
 def sku_string_index_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Purchased SKU ids indexed in text order."""
     return sku_string_index(pairs_from_exports(spark, export_dir))
 
 
 def sku_one_hot_encode_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """One-hot vectors of the purchased SKUs, last category dropped."""
     return sku_one_hot_encode(pairs_from_exports(spark, export_dir))
 
 
 def user_sku_assemble_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each purchase pair's one-hot SKU column assembled into a vector."""
     return user_sku_assemble(pairs_from_exports(spark, export_dir))
 
 
 def unbought_popular_skus_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per buyer, the five most-bought SKUs it has not bought."""
     return unbought_popular_skus(pairs_from_exports(spark, export_dir))
 
 

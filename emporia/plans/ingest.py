@@ -90,6 +90,7 @@ def _seeded(spark: SparkSession, export_dir: str, names: list[str], label: str)
 
 
 def ingest_users_job(spark: SparkSession, export_dir: str, etl_date: str = "20201231") -> DataFrame:
+    """Load the 2020-12-31 user delta into a seeded ODS table and return it."""
     wh = _seeded(spark, export_dir, ["ods_user_info"], "ingest-users")
     return run_ingest_users(wh, read_export(spark, export_dir, "user_info"), etl_date)
 
@@ -111,6 +112,7 @@ def initial_load_users_job(spark: SparkSession, export_dir: str,
 
 
 def ingest_skus_job(spark: SparkSession, export_dir: str, etl_date: str = "20201231") -> DataFrame:
+    """Load the 2020-12-31 SKU delta into a seeded ODS table and return it."""
     wh = _seeded(spark, export_dir, ["ods_sku_info"], "ingest-skus")
     return run_ingest_skus(wh, read_export(spark, export_dir, "sku_info"), etl_date)
 

@@ -97,14 +97,17 @@ def province_region_median_job(spark: SparkSession, export_dir: str) -> DataFram
 
 
 def median_report_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The first five province median rows by region and province."""
     return median_report(province_region_median(*_inputs(spark, export_dir)))
 
 
 def province_region_median_approx_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Approximate province and region medians within a rank bound."""
     return province_region_median(*_inputs(spark, export_dir), exact=False)
 
 
 def distinct_buyers_approx_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Estimated distinct buyers and exact orders per province and month."""
     return distinct_buyers_approx(read_export(spark, export_dir, "fact_order_info"),
                                   read_export(spark, export_dir, "dim_province"))
 

@@ -152,29 +152,35 @@ def top_products_job(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def top_products_by_region_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The ten highest-revenue SKUs of each current region for 2020."""
     return top_products_by_region(read_export(spark, export_dir, "fact_order_detail"),
                                   read_export(spark, export_dir, "dim_region"))
 
 
 def sku_month_sales_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Monthly lines, units and revenue per SKU with revenue ranks."""
     return sku_month_sales(read_export(spark, export_dir, "fact_order_detail"))
 
 
 def sku_buyer_counts_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per SKU: lines, revenue and distinct buyers."""
     return sku_buyer_counts(read_export(spark, export_dir, "fact_order_detail"),
                             read_export(spark, export_dir, "fact_order_info"))
 
 
 def user_order_summary_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per buyer: orders, lines, spend, first and last order."""
     return user_order_summary(read_export(spark, export_dir, "fact_order_info"),
                               read_export(spark, export_dir, "fact_order_detail"))
 
 
 def sku_revenue_median_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Exact median line amount and line count per SKU for 2020."""
     return sku_revenue_median(read_export(spark, export_dir, "fact_order_detail"))
 
 
 def top_products_approx_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The ten SKUs with the most 2020 order lines."""
     return top_products_approx(read_export(spark, export_dir, "fact_order_detail"))
 
 

@@ -110,12 +110,14 @@ def factorize(indexed: DataFrame, k: int = RANK) -> Factorization:
 
 
 def singular_values(fz: Factorization) -> DataFrame:
+    """The k largest singular values, one row per position (0.0 past the rank)."""
     spark = fz.indexed.sparkSession
     rows = [(i + 1, float(x)) for i, x in enumerate(fz.singular_values)]
     return spark.createDataFrame(rows, "position int, singular_value double")
 
 
 def sku_factor_vectors(fz: Factorization) -> DataFrame:
+    """Each SKU's row of the right singular vectors."""
     return fz.factors.select("sku_id", "factors")
 
 
@@ -270,28 +272,35 @@ def pairwise_cosine(df: DataFrame, a: str, b: str, name: str = "cosine") -> Data
 # ---- jobs over an export folder -------------------------------------------------------
 
 def factorize_exports(spark: SparkSession, export_dir: str, k: int = RANK) -> Factorization:
+    """Factor the purchase matrix of an export folder."""
     return factorize(index_pairs(pairs_from_exports(spark, export_dir)), k)
 
 
 def user_sku_svd_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The five largest singular values of the purchase matrix."""
     return singular_values(factorize_exports(spark, export_dir))
 
 
 def sku_factor_vectors_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each purchased SKU's rank-5 factor vector."""
     return sku_factor_vectors(factorize_exports(spark, export_dir))
 
 
 def user_profile_vectors_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each buyer's rank-5 profile."""
     return user_profiles(factorize_exports(spark, export_dir))
 
 
 def svd_recommend_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The five SKUs closest on average to all user profiles."""
     return svd_recommend(factorize_exports(spark, export_dir))
 
 
 def svd_recommend_per_user_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per buyer, five unbought SKUs closest to what it bought."""
     return svd_recommend_per_user(factorize_exports(spark, export_dir))
 
 
 def item_similarity_top_n_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per SKU, the five most similar other SKUs."""
     return item_similarity_top_n(factorize_exports(spark, export_dir))

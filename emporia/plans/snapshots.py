@@ -25,6 +25,7 @@ def newest_partition_count(name: str, dim: DataFrame) -> DataFrame:
 
 
 def dim_partition_count(tables: dict[str, DataFrame]) -> DataFrame:
+    """Newest etl_date and its row count for each named table."""
     counts = [newest_partition_count(name, df) for name, df in tables.items()]
     return reduce(DataFrame.unionByName, counts)
 
@@ -41,32 +42,39 @@ def partition_list(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
 # ---- jobs over an export folder -------------------------------------------------------
 
 def dim_user_current_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Every row of the newest user snapshot."""
     return latest_partition(read_export(spark, export_dir, "dim_user_info"))
 
 
 def dim_sku_current_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Every row of the newest SKU snapshot."""
     return latest_partition(read_export(spark, export_dir, "dim_sku_info"))
 
 
 def sku_key_range_check_job(spark: SparkSession, export_dir: str, lo: int = 15,
                             hi: int = 20) -> DataFrame:
+    """Current SKU snapshot rows with ``lo < id <= hi``."""
     return key_range(latest_partition(read_export(spark, export_dir, "dim_sku_info")), "id", lo, hi)
 
 
 def ods_user_high_water_mark_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The ODS user bookmark: the latest first-non-NULL change time."""
     return high_water_mark(read_export(spark, export_dir, "ods_user_info"),
                            ("operate_time", "create_time"))
 
 
 def ods_sku_high_water_mark_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The ODS SKU bookmark: the latest create_time."""
     return high_water_mark(read_export(spark, export_dir, "ods_sku_info"), ("create_time",))
 
 
 def dim_partition_count_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Newest snapshot and its row count for each dimension table."""
     return dim_partition_count({n: read_export(spark, export_dir, n) for n in DIMENSIONS})
 
 
 def ods_partition_list_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Register the seeded ODS user table and list its partitions with counts."""
     wh = Warehouse(spark, fresh_dir(spark, "catalog")).load_exports(export_dir, ["ods_user_info"])
     return partition_list(spark, wh, "ods_user_info")
 

@@ -65,6 +65,7 @@ def ddl_columns(ddl: str) -> list[str]:
 
 
 def columns_of(name: str) -> list[str]:
+    """Column names of a warehouse table, in declared order."""
     return ddl_columns(DDL[name])
 
 

@@ -45,6 +45,7 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, spec: TableSpec) -> bool:
+    """Whether a table can be opened at its path."""
     try:
         spark.read.format(spec.fmt).schema(spec.struct()).load(spec.path)
     except AnalysisException:

@@ -63,6 +63,7 @@ def stream_user_current_state(spark: SparkSession, ods_path: str, state_path: st
 
 
 def read_current_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """The rows of a current-state table, bucket column dropped."""
     return spark.read.schema(DDL["ods_user_info"] + ", bucket INT").parquet(state_path).select(*STATE_COLUMNS)
 
 

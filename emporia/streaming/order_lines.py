@@ -54,6 +54,7 @@ def _run(stream: DataFrame, spec: TableSpec, checkpoint: str) -> None:
 def stream_province_month_totals(spark: SparkSession, fact_path: str, province: DataFrame,
                                  region: DataFrame, table_path: str, checkpoint: str,
                                  files_per_batch: int = 4) -> None:
+    """Stream order lines into running monthly province totals (until drained)."""
     lines = (_line_stream(spark, fact_path, files_per_batch)
              .join(current_provinces(province), "province_id")
              .join(current_regions(region), "region_id"))
@@ -67,6 +68,7 @@ def stream_province_month_totals(spark: SparkSession, fact_path: str, province:
 
 def stream_sku_totals(spark: SparkSession, fact_path: str, table_path: str, checkpoint: str,
                       year: int = 2020, buckets: int = 8, files_per_batch: int = 4) -> None:
+    """Stream one year's order lines into running per-SKU totals (until drained)."""
     lines = in_year(_line_stream(spark, fact_path, files_per_batch), "order_date", year)
     totals = (product_totals(lines)
               .withColumn("quantity", F.col("quantity").cast("bigint"))
@@ -77,6 +79,7 @@ def stream_sku_totals(spark: SparkSession, fact_path: str, table_path: str, chec
 
 
 def stream_province_month_consumption_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Running monthly province totals fed by the order lines as a stream."""
     root = fresh_dir(spark, "stream-consumption")
     landing = land_files(read_export(spark, export_dir, "fact_order_detail"), f"{root}/landing",
                          LANDING_FILES)
@@ -91,6 +94,7 @@ def stream_province_month_consumption_job(spark: SparkSession, export_dir: str)
 
 
 def stream_top_products_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The year's ten best SKUs kept by a stream over the order lines."""
     root = fresh_dir(spark, "stream-top")
     landing = land_files(read_export(spark, export_dir, "fact_order_detail"), f"{root}/landing",
                          LANDING_FILES)
