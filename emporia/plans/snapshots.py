@@ -30,10 +30,11 @@ def dim_partition_count(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def partition_list(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+def partition_list(spark: SparkSession, wh: Warehouse, name: str, table: str | None = None) -> DataFrame:
     """Register a table partitioned by etl_date, discover its partitions, count each."""
-    shown = register_table(spark, name, wh.spec(name))
-    counts = (spark.table(name).groupBy("etl_date").agg(F.count(F.lit(1)).alias("row_count"))
+    table = table or name
+    shown = register_table(spark, table, wh.spec(name))
+    counts = (spark.table(table).groupBy("etl_date").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.concat(F.lit("etl_date="), F.col("etl_date")).alias("partition"), "row_count"))
     return shown.join(counts, "partition", "left").select(
         "partition", F.coalesce("row_count", F.lit(0)).alias("row_count"))
@@ -75,8 +76,9 @@ def dim_partition_count_job(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def ods_partition_list_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """Register the seeded ODS user table and list its partitions with counts."""
-    wh = Warehouse(spark, fresh_dir(spark, "catalog")).load_exports(export_dir, ["ods_user_info"])
-    return partition_list(spark, wh, "ods_user_info")
+    root = fresh_dir(spark, "catalog")
+    wh = Warehouse(spark, root).load_exports(export_dir, ["ods_user_info"])
+    return partition_list(spark, wh, "ods_user_info", "ods_user_info_" + root.rsplit("-", 1)[-1])
 
 
 # ---- reference SQL (DuckDB and Spark) ---------------------------------------------------

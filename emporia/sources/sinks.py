@@ -83,11 +83,14 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
 
 
 def register_table(spark: SparkSession, name: str, spec: TableSpec) -> DataFrame:
-    """Register a partitioned table in the catalog, discover its partitions, list them."""
+    """Register a partitioned table over its folder, discover its partitions, list them.
+
+    An existing table of that name is left as it is (never dropped); its partitions
+    are repaired from storage and listed.
+    """
     ddl = spec.schema
     parts = ", ".join(spec.partition_by)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING {spec.fmt} PARTITIONED BY ({parts}) "
-              f"LOCATION '{spec.path}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {spec.fmt} "
+              f"PARTITIONED BY ({parts}) LOCATION '{spec.path}'")
     spark.sql(f"MSCK REPAIR TABLE {name}")
     return spark.sql(f"SHOW PARTITIONS {name}")
