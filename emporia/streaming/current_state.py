@@ -55,7 +55,7 @@ def stream_user_current_state(spark: SparkSession, ods_path: str, state_path: st
               .option("latestFirst", str(newest_files_first).lower())
               .parquet(ods_path))
     query = (source.writeStream
-             .foreachBatch(lambda df, _batch_id: upsert_current_state(spark, df, state_path))
+             .foreachBatch(lambda df, _batch_id: upsert_current_state(df.sparkSession, df, state_path))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

@@ -41,13 +41,27 @@ def _line_stream(spark: SparkSession, fact_path: str, files_per_batch: int) -> D
             .option("maxFilesPerTrigger", files_per_batch).parquet(fact_path))
 
 
-def _run(stream: DataFrame, spec: TableSpec, checkpoint: str) -> None:
+def _run(stream: DataFrame, spec: TableSpec, checkpoint: str,
+         state_partitions: int | None = None) -> None:
+    """Run an update-mode aggregation until drained, upserting each batch by key.
+
+    A stateful stream keeps the shuffle partition count it first started with, so it
+    is set for the start only: by default the smaller of the session's setting and the
+    cluster's cores, since the state holds one row per group.
+    """
     spark = stream.sparkSession
-    query = (stream.writeStream.outputMode("update")
-             .foreachBatch(lambda df, _batch_id: upsert(spark, df, spec, merge=True))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    parts = state_partitions or min(int(before), spark.sparkContext.defaultParallelism)
+    spark.conf.set(key, str(parts))
+    try:
+        query = (stream.writeStream.outputMode("update")
+                 .foreachBatch(lambda df, _batch_id: upsert(df.sparkSession, df, spec, merge=True))
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start())
+    finally:
+        spark.conf.set(key, before)
     query.awaitTermination()
 
 
