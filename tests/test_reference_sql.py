@@ -95,33 +95,54 @@ def test_odd_rows(spark, data_dir, name):
     assert_same(job(spark, folder), folder, sql, ordered=name in ORDERED)
 
 
-def test_approximate_medians_within_rank_bound(spark, data_dir):
+def _within_rank_bound(median, amounts):
+    n = len(amounts)
+    if n == 0:
+        return median is None
+    return (median in amounts and sum(a <= median for a in amounts) >= 0.49 * n
+            and sum(a >= median for a in amounts) >= 0.49 * n)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_approximate_medians_within_rank_bound(spark, data_dir, folder_name):
     import duckdb
-    folder = os.path.join(data_dir, "sf0.01")
+    folder = os.path.join(data_dir, folder_name)
     got = medians.province_region_median_approx_job(spark, folder).collect()
-    path = os.path.join(folder, "fact_order_detail.parquet")
-    amounts = [float(r[0]) for r in duckdb.sql(
-        f"SELECT final_total_amount FROM '{path}' WHERE year(order_date) = 2020 AND region_id = 1 "
-        "AND final_total_amount IS NOT NULL").fetchall()]
-    region1 = {r.regionmedian for r in got if r.region_id == 1}
-    assert len(region1) == 1
-    m = region1.pop()
-    n = len(amounts)
-    assert m in amounts
-    assert sum(a <= m for a in amounts) >= 0.49 * n and sum(a >= m for a in amounts) >= 0.49 * n
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW f AS SELECT * FROM read_parquet('{folder}/fact_order_detail.parquet') "
+                "WHERE order_date >= TIMESTAMP '2020-01-01' AND order_date < TIMESTAMP '2021-01-01'")
+    for row in got:
+        region_filter = "region_id IS NULL" if row.region_id is None else f"region_id = {row.region_id}"
+        by_province = [float(a) for (a,) in con.execute(
+            f"SELECT final_total_amount FROM f WHERE province_id = {row.province_id} AND {region_filter} "
+            "AND final_total_amount IS NOT NULL").fetchall()]
+        assert _within_rank_bound(row.provincemedian, by_province), row
+        if row.region_name is not None:
+            by_region = [float(a) for (a,) in con.execute(
+                f"SELECT final_total_amount FROM f WHERE region_id = {row.region_id} "
+                "AND final_total_amount IS NOT NULL").fetchall()]
+            assert _within_rank_bound(row.regionmedian, by_region), row
 
 
-def test_distinct_buyers_within_five_percent(spark, data_dir):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_distinct_buyers_within_five_percent(spark, data_dir, folder_name):
     import duckdb
-    folder = os.path.join(data_dir, "sf0.01")
-    got = {(r.year, r.month, r.province_id): r.buyers
+    folder = os.path.join(data_dir, folder_name)
+    got = {(r.year, r.month, r.province_id): (r.buyers, r.orders)
            for r in medians.distinct_buyers_approx_job(spark, folder).collect()}
-    path = os.path.join(folder, "fact_order_info.parquet")
-    exact = duckdb.sql(f"SELECT CAST(year(create_time) AS INT), CAST(month(create_time) AS INT), province_id, "
-                       f"count(DISTINCT user_id) FROM '{path}' WHERE user_id IS NOT NULL GROUP BY 1, 2, 3").fetchall()
-    for y, m, p, n in exact:
-        if (y, m, p) in got:
-            assert abs(got[(y, m, p)] - n) <= 0.05 * n
+    sql = f"""
+    WITH p AS (SELECT id FROM read_parquet('{folder}/dim_province.parquet')
+               WHERE etl_date = (SELECT max(etl_date) FROM read_parquet('{folder}/dim_province.parquet')))
+    SELECT CAST(year(create_time) AS INT), CAST(month(create_time) AS INT), province_id,
+           count(DISTINCT user_id), count(*)
+    FROM read_parquet('{folder}/fact_order_info.parquet')
+    WHERE user_id IS NOT NULL AND province_id IN (SELECT id FROM p) GROUP BY 1, 2, 3"""
+    exact = duckdb.sql(sql).fetchall()
+    assert len(exact) == len(got)
+    for y, m, p, n, orders in exact:
+        buyers, got_orders = got[(y, m, p)]
+        assert got_orders == orders
+        assert abs(buyers - n) <= 0.05 * n
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
