@@ -33,6 +33,9 @@ MAX_BROADCAST_ITEMS = 1_000_000
 SCORE_CELLS = 4_000_000
 # MLlib sums a local Gramian up to this many columns and iterates on the cluster beyond.
 LOCAL_GRAMIAN_ITEMS = 15_000
+# MLlib returns V (SKUs x k) to the driver, and the encoder's vocabulary is one entry
+# per SKU; beyond this many SKUs the factorization refuses rather than exhaust it.
+MAX_FACTOR_ITEMS = 20_000_000
 
 
 @dataclass
@@ -90,6 +93,8 @@ def factorize(indexed: DataFrame, k: int = RANK) -> Factorization:
                          F.sum(F.col("nnz") * F.col("nnz")).alias("work")).first()
     n_users, n_items = int(sizes["users"] or 0), int(sizes["items"] or 0)
     work = int(sizes["work"] or 0)
+    if n_items > MAX_FACTOR_ITEMS:
+        raise ValueError(f"{n_items} SKUs exceed the {MAX_FACTOR_ITEMS} a driver-side V can hold")
     rows = purchase_rows(indexed, n_items)
     if n_items <= LOCAL_GRAMIAN_ITEMS:
         rows = rows.coalesce(gramian_partitions(spark, work, n_items))

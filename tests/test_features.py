@@ -41,3 +41,11 @@ def test_unbought_popular_matches_brute_force(spark):
     got = {tuple(r) for r in unbought_popular_skus(df).collect()}
     assert got == _brute_unbought(sorted(pairs))
     assert not any(r[0] == 99 for r in got)
+
+
+def test_assembled_features_are_one_hot_without_last(spark):
+    from emporia.plans.features import user_sku_assemble
+    pairs = spark.createDataFrame([(1, 1), (1, 2), (2, 10)], "user_id long, sku_id long")
+    got = {(r.user_id, r.sku_id): r.features for r in user_sku_assemble(pairs).collect()}
+    assert {k: list(v.toArray()) for k, v in got.items()} == {
+        (1, "1"): [1.0, 0.0], (2, "10"): [0.0, 1.0], (1, "2"): [0.0, 0.0]}

@@ -69,3 +69,22 @@ def test_item_similarity(fz, dense):
     for j in range(len(skus)):
         cand = sorted((i for i in range(len(skus)) if i != j), key=lambda i: (-round(sim[j, i], 9), skus[i]))
         assert sorted(got[skus[j]]) == [(k + 1, skus[i]) for k, i in enumerate(cand[:5])]
+
+
+def test_profiles_and_singular_value_rows(fz, dense):
+    a, _, users = dense
+    p = a @ fz.v
+    got = {row.user_id: row.profile for row in r.user_profiles(fz).collect()}
+    assert len(got) == a.shape[0]
+    for u in range(a.shape[0]):
+        assert np.allclose(got[users[u]], p[u], atol=1e-9)
+    rows = r.singular_values(fz).orderBy("position").collect()
+    assert [row.position for row in rows] == [1, 2, 3, 4, 5]
+    assert all(x.singular_value >= y.singular_value for x, y in zip(rows, rows[1:]))
+
+
+def test_rank_deficient_matrix_pads_zeros(spark):
+    from emporia.plans.features import index_pairs
+    pairs = spark.createDataFrame([(1, 10), (2, 10), (3, 20)], "user_id long, sku_id long")
+    fz = r.factorize(index_pairs(pairs))
+    assert np.allclose(fz.singular_values, [np.sqrt(2), 1.0, 0.0, 0.0, 0.0])
