@@ -20,7 +20,7 @@ def high_water_mark(df: DataFrame, time_cols: Sequence[str], name: str = "max_ti
     return df.agg(F.max(change_time(time_cols)).alias(name))
 
 
-def totals(df: DataFrame, keys: Sequence[str], amount: str = "final_total_amount",
+def totals(df: DataFrame, keys: Sequence[str | Column], amount: str = "final_total_amount",
            counted: str = "order_id") -> DataFrame:
     """Grouped exact sum of an amount and count of non-NULL ``counted`` values."""
     return df.groupBy(*keys).agg(F.sum(amount).alias("amount"),

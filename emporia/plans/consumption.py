@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.keys import stable_uuid, with_uuid
+from emporia.operators.aggregates import totals
 from emporia.operators.joins import current_dimension, with_dimension
 from emporia.operators.windows import rank_within, top_n
 from emporia.session import fresh_dir
@@ -36,9 +37,7 @@ def current_regions(region: DataFrame) -> DataFrame:
 
 
 def _period_totals(fact: DataFrame, period: list[Column], keys: list[str]) -> DataFrame:
-    return (fact.groupBy(*period, *keys)
-                .agg(F.sum("final_total_amount").alias("_amount"),
-                     F.count("order_id").alias("total_count")))
+    return totals(fact, [*period, *keys]).withColumnRenamed("amount", "_amount")
 
 
 def _amount_order(*ids: str) -> list[Column]:

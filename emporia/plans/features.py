@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.operators.aggregates import baskets
-from emporia.operators.indexing import dense_index, ordinal
+from emporia.operators.indexing import apply_index, dense_index, ordinal
 from emporia.operators.partitions import latest_partition
 from emporia.session import fresh_dir, work_root
 from emporia.sources.sinks import write_text
@@ -43,8 +43,8 @@ def index_pairs(pairs: DataFrame) -> DataFrame:
     pairs = pairs.checkpoint(eager=True)
     users = dense_index(pairs, "user_id", "user_index")
     skus = dense_index(pairs, "sku_id", "sku_index")
-    return pairs.join(users, "user_id").join(skus, "sku_id").select(
-        "user_id", "sku_id", "user_index", "sku_index")
+    indexed = apply_index(apply_index(pairs, users, "user_id"), skus, "sku_id")
+    return indexed.select("user_id", "sku_id", "user_index", "sku_index")
 
 
 def pair_lines(indexed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.operators.aggregates import high_water_mark
-from emporia.operators.partitions import key_range, latest_partition
+from emporia.operators.partitions import key_range, latest_partition, partition_counts
 from emporia.session import fresh_dir
 from emporia.sources.sinks import register_table
 from emporia.sources.tables import read_export
@@ -34,8 +34,8 @@ def partition_list(spark: SparkSession, wh: Warehouse, name: str, table: str | N
     """Register a table partitioned by etl_date, discover its partitions, count each."""
     table = table or name
     shown = register_table(spark, table, wh.spec(name))
-    counts = (spark.table(table).groupBy("etl_date").agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.concat(F.lit("etl_date="), F.col("etl_date")).alias("partition"), "row_count"))
+    counts = partition_counts(spark.table(table)).select(
+        F.concat(F.lit("etl_date="), F.col("etl_date")).alias("partition"), "row_count")
     return shown.join(counts, "partition", "left").select(
         "partition", F.coalesce("row_count", F.lit(0)).alias("row_count"))
 
