@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from emporia.functions.vectors import cosine, norm, unit
 from emporia.operators.windows import top_n, top_n_within
-from emporia.plans.features import index_pairs, pairs_from_exports
+from emporia.operators.indexing import apply_index, dense_index
+from emporia.plans.features import pairs_from_exports
+from emporia.session import work_root
 
 RANK = 5
 TOP = 5
@@ -44,14 +46,14 @@ class Factorization:
 
     singular_values: list[float]
     factors: DataFrame  # sku_index, sku_id, factors array<double>
-    indexed: DataFrame  # user_id, sku_id, user_index, sku_index
+    indexed: DataFrame  # user_id, sku_id, sku_index
     v: np.ndarray       # n_items x k, rows in sku_index (= ascending sku_id) order
     n_users: int
 
 
 def purchase_rows(indexed: DataFrame, n_items: int) -> DataFrame:
     """One sparse 0/1 MLlib vector per buyer, its set positions the bought SKU indexes."""
-    tokens = indexed.groupBy("user_index").agg(
+    tokens = indexed.groupBy("user_id").agg(
         F.collect_list(F.col("sku_index").cast("string")).alias("tokens"))
     vocabulary = [str(i) for i in range(n_items)]
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens",
@@ -82,13 +84,20 @@ def _signed(v: np.ndarray) -> np.ndarray:
     return v
 
 
-def factorize(indexed: DataFrame, k: int = RANK) -> Factorization:
-    """Rank-k truncated SVD (s and V) of the purchase matrix of the indexed pairs."""
-    spark = indexed.sparkSession
-    indexed = indexed.checkpoint(eager=True)
-    per_user = indexed.groupBy("user_index").agg(F.count(F.lit(1)).alias("nnz"),
-                                                 F.max("sku_index").alias("top_sku"))
-    sizes = per_user.agg((F.max("user_index") + 1).alias("users"),
+def factorize(pairs: DataFrame, k: int = RANK) -> Factorization:
+    """Rank-k truncated SVD (s and V) of the 0/1 matrix of distinct (user_id, sku_id) pairs.
+
+    Columns are SKUs in ascending id order (a dense index); rows need no index, as
+    MLlib's row matrix is unordered and profiles are keyed by user id.
+    """
+    spark = pairs.sparkSession
+    work_root(spark)
+    pairs = pairs.select("user_id", "sku_id").checkpoint(eager=True)
+    skus = dense_index(pairs, "sku_id", "sku_index")
+    indexed = apply_index(pairs, skus, "sku_id").checkpoint(eager=True)
+    per_user = indexed.groupBy("user_id").agg(F.count(F.lit(1)).alias("nnz"),
+                                              F.max("sku_index").alias("top_sku"))
+    sizes = per_user.agg(F.count(F.lit(1)).alias("users"),
                          (F.max("top_sku") + 1).alias("items"),
                          F.sum(F.col("nnz") * F.col("nnz")).alias("work")).first()
     n_users, n_items = int(sizes["users"] or 0), int(sizes["items"] or 0)
@@ -278,7 +287,7 @@ def pairwise_cosine(df: DataFrame, a: str, b: str, name: str = "cosine") -> Data
 
 def factorize_exports(spark: SparkSession, export_dir: str, k: int = RANK) -> Factorization:
     """Factor the purchase matrix of an export folder."""
-    return factorize(index_pairs(pairs_from_exports(spark, export_dir)), k)
+    return factorize(pairs_from_exports(spark, export_dir), k)
 
 
 def user_sku_svd_job(spark: SparkSession, export_dir: str) -> DataFrame:

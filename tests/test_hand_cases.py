@@ -54,6 +54,6 @@ def test_buyer_of_every_sku_gets_no_recommendation(spark):
     pairs = {(u, s) for u in range(30) for s in range(12) if rng.random() < 0.35}
     pairs |= {(100, s) for s in range(12)}
     df = spark.createDataFrame(sorted(pairs), "user_id long, sku_id long")
-    fz = recommend.factorize(index_pairs(df))
+    fz = recommend.factorize(df)
     users = {r.user_id for r in recommend.svd_recommend_per_user(fz).collect()}
     assert 100 not in users and len(users) > 0

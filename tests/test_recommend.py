@@ -16,10 +16,11 @@ def fz(spark, data_dir):
 @pytest.fixture(scope="module")
 def dense(fz):
     pairs = fz.indexed.toPandas()
-    a = np.zeros((pairs.user_index.max() + 1, pairs.sku_index.max() + 1))
-    a[pairs.user_index, pairs.sku_index] = 1.0
+    users = np.sort(pairs.user_id.unique())
+    row = {u: i for i, u in enumerate(users)}
+    a = np.zeros((len(users), pairs.sku_index.max() + 1))
+    a[pairs.user_id.map(row), pairs.sku_index] = 1.0
     skus = pairs.drop_duplicates("sku_index").sort_values("sku_index").sku_id.to_numpy()
-    users = pairs.drop_duplicates("user_index").sort_values("user_index").user_id.to_numpy()
     return a, skus, users
 
 
@@ -84,7 +85,6 @@ def test_profiles_and_singular_value_rows(fz, dense):
 
 
 def test_rank_deficient_matrix_pads_zeros(spark):
-    from emporia.plans.features import index_pairs
     pairs = spark.createDataFrame([(1, 10), (2, 10), (3, 20)], "user_id long, sku_id long")
-    fz = r.factorize(index_pairs(pairs))
+    fz = r.factorize(pairs)
     assert np.allclose(fz.singular_values, [np.sqrt(2), 1.0, 0.0, 0.0, 0.0])
