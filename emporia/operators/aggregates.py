@@ -117,11 +117,14 @@ def median_of_counts(counts: DataFrame, keys: Sequence[str], value: str, name: s
                      max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
     """Exact median per group from ``value_counts`` rows: the mean of the two middle values.
 
-    Only distinct values with their counts are ordered, never raw rows. When every
-    group has at most ``max_values_per_task`` distinct values (checked with one small
-    aggregate), a running count walks each group in one task; otherwise groups are
-    split over range partitions. Groups whose values are all NULL get a NULL median.
+    Only distinct values with their counts are ordered, never raw rows. The counts are
+    checkpointed once; when every group has at most ``max_values_per_task`` distinct
+    values (checked on the checkpoint), a running count walks each group in one task,
+    otherwise groups are split over range partitions. Groups whose values are all NULL
+    get a NULL median.
     """
+    work_root(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     widest = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
     if widest is not None and widest > max_values_per_task:
         out = _split_groups(counts, keys, value)
