@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporia.session import work_root
+from emporia.session import materialize
 
 
 def change_time(time_cols: Sequence[str]) -> Column:
@@ -79,12 +79,10 @@ def _split_groups(counts: DataFrame, keys: Sequence[str], value: str) -> DataFra
     how many values come before it. Only those partitions' slices of the group are
     then walked, each bounded by the partition size.
     """
-    spark = counts.sparkSession
-    work_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc_nulls_first()]
-    placed = (counts.repartitionByRange(parts, *order).checkpoint(eager=True)
-                    .withColumn("_p", F.spark_partition_id()))
+    placed = (materialize(counts.repartitionByRange(parts, *order))
+              .withColumn("_p", F.spark_partition_id()))
     by_group = Window.partitionBy(*keys)
     slices = (placed.groupBy(*keys, "_p").agg(F.sum("_c").alias("_pc"), F.sum("_r").alias("_pr"))
                     .withColumn("_before", F.coalesce(F.sum("_pc").over(
@@ -123,8 +121,7 @@ def median_of_counts(counts: DataFrame, keys: Sequence[str], value: str, name: s
     otherwise groups are split over range partitions. Groups whose values are all NULL
     get a NULL median.
     """
-    work_root(counts.sparkSession)
-    counts = counts.checkpoint(eager=True)
+    counts = materialize(counts)
     widest = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
     if widest is not None and widest > max_values_per_task:
         out = _split_groups(counts, keys, value)

@@ -13,18 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporia.session import work_root
+from emporia.session import materialize
 
 
 def ordinal(df: DataFrame, order_by: Sequence[Column], name: str,
             num_partitions: int | None = None) -> DataFrame:
     """Add the 0-based position of each row under a total order ``order_by``."""
-    spark = df.sparkSession
-    work_root(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, *order_by)
-                .sortWithinPartitions(*order_by)
-                .checkpoint(eager=True))
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by))
     pid = F.spark_partition_id()
     placed = ranged.select(
         "*", pid.alias("_p"),

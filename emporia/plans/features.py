@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emporia.operators.aggregates import baskets
 from emporia.operators.indexing import apply_index, dense_index, ordinal
 from emporia.operators.partitions import latest_partition
-from emporia.session import fresh_dir, work_root
+from emporia.session import fresh_dir, materialize
 from emporia.sources.sinks import write_text
 from emporia.sources.tables import read_csv, read_export
 
@@ -39,8 +39,7 @@ def index_pairs(pairs: DataFrame) -> DataFrame:
     The distinct pairs are read three times (two indexes and the join), so they are
     checkpointed once rather than recomputed from the order lines each time.
     """
-    work_root(pairs.sparkSession)
-    pairs = pairs.checkpoint(eager=True)
+    pairs = materialize(pairs)
     users = dense_index(pairs, "user_id", "user_index")
     skus = dense_index(pairs, "sku_id", "sku_index")
     indexed = apply_index(apply_index(pairs, users, "user_id"), skus, "sku_id")
@@ -104,6 +103,7 @@ def user_sku_assemble(pairs: DataFrame) -> DataFrame:
     The SKU text index feeds ``OneHotEncoder`` (last category dropped) and
     ``VectorAssembler``, as a feature pipeline over the pairs would.
     """
+    pairs = materialize(pairs)
     text_index = sku_string_index(pairs)
     rows = (pairs.select("user_id", F.col("sku_id").cast("string").alias("sku_id"))
                  .join(text_index, "sku_id")
@@ -121,6 +121,7 @@ def unbought_popular_skus(pairs: DataFrame, n: int = 5) -> DataFrame:
     r_1 < r_2 < ..., the k-th unbought rank is k + #{i : r_i - i < k}. So each user
     needs only its own bought ranks, never a pairing with every SKU.
     """
+    pairs = materialize(pairs)
     popularity = pairs.groupBy("sku_id").agg(F.count(F.lit(1)).alias("buyers"))
     ranking = ordinal(popularity, [F.col("buyers").desc(), F.col("sku_id").asc()], "_r0")
     ranking = ranking.select("sku_id", "buyers", (F.col("_r0") + 1).alias("rank_all"))
@@ -150,7 +151,7 @@ def pairs_from_exports(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def user_sku_index_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """Index the pairs, save them as ``user_index:sku_index`` lines, return the pairs."""
-    indexed = index_pairs(pairs_from_exports(spark, export_dir)).checkpoint(eager=True)
+    indexed = materialize(index_pairs(pairs_from_exports(spark, export_dir)))
     write_text(pair_lines(indexed), f"{fresh_dir(spark, 'pairs-text')}")
     return indexed
 

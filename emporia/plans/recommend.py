@@ -25,7 +25,7 @@ from emporia.functions.vectors import cosine, norm, unit
 from emporia.operators.windows import top_n, top_n_within
 from emporia.operators.indexing import apply_index, dense_index
 from emporia.plans.features import pairs_from_exports
-from emporia.session import work_root
+from emporia.session import materialize
 
 RANK = 5
 TOP = 5
@@ -91,10 +91,9 @@ def factorize(pairs: DataFrame, k: int = RANK) -> Factorization:
     MLlib's row matrix is unordered and profiles are keyed by user id.
     """
     spark = pairs.sparkSession
-    work_root(spark)
-    pairs = pairs.select("user_id", "sku_id").checkpoint(eager=True)
+    pairs = materialize(pairs.select("user_id", "sku_id"))
     skus = dense_index(pairs, "sku_id", "sku_index")
-    indexed = apply_index(pairs, skus, "sku_id").checkpoint(eager=True)
+    indexed = materialize(apply_index(pairs, skus, "sku_id"))
     per_user = indexed.groupBy("user_id").agg(F.count(F.lit(1)).alias("nnz"),
                                               F.max("sku_index").alias("top_sku"))
     sizes = per_user.agg(F.count(F.lit(1)).alias("users"),

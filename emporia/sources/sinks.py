@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.operators.windows import latest_per_key
+from emporia.session import materialize
 from emporia.sources.tables import TableSpec, read_table, table_exists
 
 _BATCH = "_from_batch"
@@ -68,7 +69,7 @@ def upsert(spark: SparkSession, batch: DataFrame, spec: TableSpec, merge: bool =
     else:
         # An unpartitioned table is rewritten whole; the merged rows are checkpointed
         # first so that the overwrite never reads the files it replaces.
-        write_table(merged.checkpoint(eager=True), spec.path, "overwrite", (), spec.fmt)
+        write_table(materialize(merged), spec.path, "overwrite", (), spec.fmt)
 
 
 def write_text(df: DataFrame, path: str, column: str = "value", mode: str = "errorifexists") -> None:
