@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from emporia.operators.aggregates import baskets
 from emporia.operators.indexing import apply_index, dense_index, ordinal
 from emporia.operators.partitions import latest_partition
+from emporia.operators.windows import top_n
 from emporia.session import fresh_dir, materialize
 from emporia.sources.sinks import write_text
 from emporia.sources.tables import read_csv, read_export
@@ -65,13 +66,17 @@ def user_one_hot(indexed: DataFrame) -> DataFrame:
     return rows.select("user_id", "user_index", width.alias("size"), "indices")
 
 
-def one_hot_preview(indexed: DataFrame, n: int = 5) -> DataFrame:
-    """The first n positions of the purchase row of the user with the smallest id."""
-    first_user = indexed.agg(F.min("user_id")).scalar()
-    skus = indexed.select("sku_index").distinct().where(F.col("sku_index") < n)
-    bought = indexed.where(F.col("user_id") == first_user).select("sku_index", F.lit(1.0).alias("_hit"))
-    return (skus.join(bought, "sku_index", "left")
-                .select(F.col("sku_index").cast("int").alias("position"),
+def one_hot_preview(pairs: DataFrame, n: int = 5) -> DataFrame:
+    """The first n positions of the purchase row of the user with the smallest id.
+
+    Position i is the i-th smallest SKU id of the pairs, so the n smallest ids (a
+    per-partition top n) are all that is needed; no full index is built.
+    """
+    first_user = pairs.agg(F.min("user_id")).scalar()
+    skus = top_n(pairs.select("sku_id").distinct(), [F.col("sku_id").asc()], n, "_pos")
+    bought = pairs.where(F.col("user_id") == first_user).select("sku_id", F.lit(1.0).alias("_hit"))
+    return (skus.join(bought, "sku_id", "left")
+                .select((F.col("_pos") - 1).cast("int").alias("position"),
                         F.coalesce("_hit", F.lit(0.0)).alias("value")))
 
 
@@ -172,7 +177,7 @@ def user_sku_one_hot_job(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def one_hot_preview_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """The first five purchase-row values of the user with the smallest id."""
-    return one_hot_preview(index_pairs(pairs_from_exports(spark, export_dir)))
+    return one_hot_preview(materialize(pairs_from_exports(spark, export_dir)))
 
 
 def user_purchase_baskets_job(spark: SparkSession, export_dir: str) -> DataFrame:
