@@ -53,6 +53,14 @@ def pair_lines(indexed: DataFrame) -> DataFrame:
                                       F.col("sku_index").cast("string")).alias("value"))
 
 
+def pair_lines_preview(indexed: DataFrame, n: int = 5) -> DataFrame:
+    """The first n ``user_index:sku_index`` lines in index order, numbered from 1."""
+    head = top_n(indexed, [F.col("user_index"), F.col("sku_index")], n, "line")
+    return head.select(F.col("line").cast("int").alias("line"),
+                       F.concat_ws(":", F.col("user_index").cast("string"),
+                                   F.col("sku_index").cast("string")).alias("value"))
+
+
 def sku_count(indexed: DataFrame) -> DataFrame:
     """One row: the number of distinct SKUs (the width of a purchase row)."""
     return indexed.agg((F.max("sku_index") + 1).cast("int").alias("size"))
@@ -161,6 +169,11 @@ def user_sku_index_job(spark: SparkSession, export_dir: str) -> DataFrame:
     return indexed
 
 
+def user_sku_pairs_preview_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The first five indexed purchase pairs as ``user_index:sku_index`` lines."""
+    return pair_lines_preview(index_pairs(pairs_from_exports(spark, export_dir)))
+
+
 def user_sku_pairs_text_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """Save the indexed pairs as ``user_index:sku_index`` lines and read them back."""
     path = fresh_dir(spark, "pairs-text")
@@ -238,6 +251,11 @@ USER_SKU_INDEX_SQL = PAIRS_SQL + "\nSELECT user_id, sku_id, user_index, sku_inde
 USER_SKU_PAIRS_TEXT_SQL = PAIRS_SQL + """
 SELECT CAST(user_index AS VARCHAR) || ':' || CAST(sku_index AS VARCHAR) AS value FROM indexed"""
 
+USER_SKU_PAIRS_PREVIEW_SQL = PAIRS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY user_index, sku_index) AS INT) AS line,
+       CAST(user_index AS VARCHAR) || ':' || CAST(sku_index AS VARCHAR) AS value
+FROM indexed ORDER BY user_index, sku_index LIMIT 5"""
+
 USER_SKU_ONE_HOT_SQL = PAIRS_SQL + """
 SELECT user_id, user_index, CAST((SELECT count(*) FROM k) AS INT) AS size,
        list_sort(list(CAST(sku_index AS INT))) AS indices

@@ -12,6 +12,8 @@ from tests.compare import assert_same
 CASES = {
     "user_sku_index": (features.user_sku_index_job, features.USER_SKU_INDEX_SQL),
     "user_sku_pairs_text": (features.user_sku_pairs_text_job, features.USER_SKU_PAIRS_TEXT_SQL),
+    "user_sku_pairs_preview": (features.user_sku_pairs_preview_job,
+                               features.USER_SKU_PAIRS_PREVIEW_SQL),
     "user_sku_one_hot": (features.user_sku_one_hot_job, features.USER_SKU_ONE_HOT_SQL),
     "one_hot_preview": (features.one_hot_preview_job, features.ONE_HOT_PREVIEW_SQL),
     "user_purchase_baskets": (features.user_purchase_baskets_job, features.USER_PURCHASE_BASKETS_SQL),
@@ -75,7 +77,7 @@ CASES = {
                                           order_lines.STREAM_PROVINCE_MONTH_CONSUMPTION_SQL),
     "stream_top_products": (order_lines.stream_top_products_job, products.TOP_PRODUCTS_SQL),
 }
-ORDERED = {"province_month_report", "median_report", "top_products_approx"}
+ORDERED = {"province_month_report", "median_report", "top_products_approx", "user_sku_pairs_preview"}
 # The odd tables repeat rows and keys and carry NULLs; the heavier jobs run on sf0.01 only.
 ODD_SKIP = {"daily_warehouse_run", "stream_province_month_consumption", "stream_top_products",
             "user_sku_index", "user_sku_pairs_text", "user_sku_one_hot"}
