@@ -31,8 +31,9 @@ RANK = 5
 TOP = 5
 # Item factors are broadcast in blocks of at most this many SKUs (k doubles each).
 MAX_BROADCAST_ITEMS = 1_000_000
-# Cells of the score matrix a task holds at once.
+# Cells of the score matrix a task holds at once, and scores one task computes in all.
 SCORE_CELLS = 4_000_000
+CELLS_PER_TASK = 2_000_000_000
 # MLlib sums a local Gramian up to this many columns and iterates on the cluster beyond.
 LOCAL_GRAMIAN_ITEMS = 15_000
 # MLlib returns V (SKUs x k) to the driver, and the encoder's vocabulary is one entry
@@ -221,14 +222,19 @@ def _top_scorer(w_block, offset: int, n: int):
     return run
 
 
-def top_items(rows: DataFrame, v: np.ndarray, n: int = TOP) -> DataFrame:
+def top_items(rows: DataFrame, v: np.ndarray, n: int = TOP, n_rows: int | None = None) -> DataFrame:
     """Per row, the n SKUs j (not excluded) with the greatest s . unit(V_j) / c.
 
     ``rows`` has row_id, s (array<double>), c (double) and excluded (array<long>). The
     unit item vectors are broadcast in blocks of at most MAX_BROADCAST_ITEMS; with more
-    than one block, each block's top n per row are merged by one more ranking.
+    than one block, each block's top n per row are merged by one more ranking. Given
+    the row count, rows are spread so that no task scores more than CELLS_PER_TASK.
     """
     spark = rows.sparkSession
+    if n_rows:
+        wanted = -(-n_rows * max(1, v.shape[0]) // CELLS_PER_TASK)
+        if wanted > int(spark.conf.get("spark.sql.shuffle.partitions")):
+            rows = rows.repartition(wanted)
     lengths = np.linalg.norm(v, axis=1)
     w = np.divide(v, lengths[:, None], out=np.zeros_like(v), where=lengths[:, None] > 0)
     parts = []
@@ -259,7 +265,7 @@ def svd_recommend_per_user(fz: Factorization, n: int = TOP) -> DataFrame:
                      F.collect_list("sku_index").alias("excluded"))
                 .where(F.col("c") > 0)
                 .withColumnRenamed("user_id", "row_id"))
-    tops = top_items(per_user, fz.v, n)
+    tops = top_items(per_user, fz.v, n, fz.n_users)
     skus = fz.factors.select("sku_index", "sku_id")
     return tops.join(skus, "sku_index").select(F.col("row_id").alias("user_id"), "rank", "sku_id",
                                                "score")
@@ -270,7 +276,7 @@ def item_similarity_top_n(fz: Factorization, n: int = TOP) -> DataFrame:
     rows = (fz.factors.where(norm(F.col("factors")) > 0)
             .select(F.col("sku_index").alias("row_id"), unit(F.col("factors")).alias("s"),
                     F.lit(1.0).alias("c"), F.array("sku_index").alias("excluded")))
-    tops = top_items(rows, fz.v, n)
+    tops = top_items(rows, fz.v, n, fz.v.shape[0])
     skus = fz.factors.select("sku_index", "sku_id")
     named = (tops.join(skus.withColumnRenamed("sku_index", "row_id"), "row_id")
                  .join(skus.withColumnRenamed("sku_id", "similar_sku_id"), "sku_index"))

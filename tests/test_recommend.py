@@ -88,3 +88,12 @@ def test_rank_deficient_matrix_pads_zeros(spark):
     pairs = spark.createDataFrame([(1, 10), (2, 10), (3, 20)], "user_id long, sku_id long")
     fz = r.factorize(pairs)
     assert np.allclose(fz.singular_values, [np.sqrt(2), 1.0, 0.0, 0.0, 0.0])
+
+
+def test_block_and_spread_paths_match_single_block(fz, monkeypatch):
+    base = sorted(map(tuple, r.svd_recommend_per_user(fz).collect()))
+    sim = sorted(map(tuple, r.item_similarity_top_n(fz).collect()))
+    monkeypatch.setattr(r, "MAX_BROADCAST_ITEMS", 7)
+    monkeypatch.setattr(r, "CELLS_PER_TASK", 500)
+    assert sorted(map(tuple, r.svd_recommend_per_user(fz).collect())) == base
+    assert sorted(map(tuple, r.item_similarity_top_n(fz).collect())) == sim
