@@ -1,8 +1,8 @@
 """Table specifications and readers.
 
 A warehouse table is a folder of Parquet files, usually partitioned by ``etl_date``.
-``TableSpec`` carries what the reference's storage layer was configured with: the
-record key, the ordering (precombine) field and the partition column.
+``TableSpec`` carries how a keyed table is maintained: the record key, the ordering
+(precombine) field that decides between versions, and the partition column.
 """
 
 from __future__ import annotations
