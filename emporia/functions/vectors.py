@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +32,13 @@ def unit(a: Column) -> Column:
 def element_sums(arrays: Column, width: int) -> list[Column]:
     """Per-position sum aggregates of a fixed-width array column."""
     return [F.sum(F.element_at(arrays, i + 1)) for i in range(width)]
+
+
+def vector_head(vector: Column, n: int) -> Column:
+    """The first n values of an ML vector column as ``array<double>`` (dense or sparse)."""
+    return F.slice(vector_to_array(vector), 1, n)
+
+
+def concat_vectors(*vectors: Column) -> Column:
+    """Several ML vector columns laid end to end as one dense vector."""
+    return array_to_vector(F.flatten(F.array(*[vector_to_array(v) for v in vectors])))

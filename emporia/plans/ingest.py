@@ -10,12 +10,10 @@ idempotent whether an earlier run for that day stopped part way or finished.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from emporia.functions.dates import ts_literal
-from emporia.operators.aggregates import high_water_mark
-from emporia.operators.partitions import partition, partitions_other_than, stamp_partition
+from emporia.operators.incremental import backfill, bookmark, rows_after
+from emporia.operators.partitions import partition, stamp_partition
 from emporia.session import fresh_dir
 from emporia.sources.schemas import SKU_COLUMNS, USER_COLUMNS
 from emporia.sources.sinks import upsert
@@ -28,34 +26,6 @@ ODS_USER_COLUMNS = USER_COLUMNS + ["etl_date"]
 ODS_SKU_COLUMNS = SKU_COLUMNS + ["etl_date"]
 
 
-def bookmark(ods: DataFrame, time_cols: tuple[str, ...], etl_date: str):
-    """The greatest first-non-NULL change time in ODS outside partition ``etl_date``."""
-    row = high_water_mark(partitions_other_than(ods, etl_date), time_cols).first()
-    return None if row is None else row["max_time"]
-
-
-def rows_after(df: DataFrame, time_cols: tuple[str, ...], mark) -> DataFrame:
-    """Rows whose first non-NULL time is strictly above the mark; all rows without one."""
-    if mark is None:
-        return df
-    m = ts_literal(mark)
-    cond: Column | None = None
-    earlier_null: Column | None = None
-    for c in time_cols:
-        term = F.col(c) > m
-        if earlier_null is not None:
-            term = earlier_null & term
-        cond = term if cond is None else cond | term
-        null = F.col(c).isNull()
-        earlier_null = null if earlier_null is None else earlier_null & null
-    return df.filter(cond)
-
-
-def backfill(df: DataFrame, col: str, fallback: str) -> DataFrame:
-    """Replace NULL in ``col`` with ``fallback``."""
-    return df.withColumn(col, F.coalesce(F.col(col), F.col(fallback)))
-
-
 def user_delta(source: DataFrame, ods: DataFrame | None, etl_date: str) -> DataFrame:
     """Source users changed after the ODS bookmark, ``operate_time`` backfilled."""
     mark = None if ods is None else bookmark(ods, USER_TIMES, etl_date)

@@ -8,7 +8,7 @@ from emporia.operators.aggregates import exact_median, high_water_mark
 from emporia.operators.indexing import dense_index, ordinal
 from emporia.operators.partitions import key_range, latest_partition
 from emporia.operators.windows import latest_per_key, top_n
-from emporia.plans.ingest import rows_after
+from emporia.operators.incremental import rows_after
 
 
 def test_latest_per_key_null_lowest_and_tie_break(spark):

@@ -102,3 +102,34 @@ def test_in_year_is_a_half_open_range(spark):
                                 (dt.datetime(2020, 12, 31, 23, 59, 59),), (dt.datetime(2021, 1, 1),)],
                                "t timestamp_ntz")
     assert in_year(df, "t", 2020).count() == 2
+
+
+def test_vector_head_and_concat(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from emporia.functions.vectors import concat_vectors, vector_head
+    df = spark.createDataFrame([(Vectors.sparse(6, [1, 4], [1.0, 1.0]), Vectors.dense([2.0]))],
+                               ["a", "b"])
+    row = df.select(vector_head(F.col("a"), 3).alias("h"), concat_vectors(F.col("a"), F.col("b")).alias("c")).first()
+    assert row.h == [0.0, 1.0, 0.0]
+    assert list(row.c.toArray()) == [0.0, 1.0, 0.0, 0.0, 1.0, 0.0, 2.0]
+
+
+def test_bookmark_and_year_filters_reach_the_scan(spark, data_dir, capsys):
+    import os
+
+    from emporia.operators.incremental import rows_after
+    from emporia.sources.tables import read_export
+    folder = os.path.join(data_dir, "sf0.001")
+    users = read_export(spark, folder, "user_info")
+    rows_after(users, ("operate_time", "create_time"), dt.datetime(2020, 12, 1)).explain()
+    plan = capsys.readouterr().out
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line][0]
+    assert "GreaterThan(operate_time" in pushed and "IsNull(operate_time)" in pushed
+    assert "GreaterThan(create_time" in pushed
+    fact = read_export(spark, folder, "fact_order_detail")
+    in_year(fact, "order_date", 2020).select("sku_id").explain()
+    plan = capsys.readouterr().out
+    scan = [line for line in plan.splitlines() if "PushedFilters" in line][0]
+    assert "GreaterThanOrEqual(order_date" in scan and "LessThan(order_date" in scan
+    assert "ReadSchema: struct<sku_id:bigint,order_date:timestamp_ntz>" in plan
