@@ -11,7 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.plans.consumption import SUMMARY_TABLE, province_month_consumption, write_summary
+from emporia.functions.dates import default_etl_date
+from emporia.plans.consumption import (PROVINCE_MONTH_CONSUMPTION_SQL, SUMMARY_TABLE,
+                                       province_month_consumption, write_summary)
 from emporia.plans.dimensions import MERGE_USER, run_merge_dim_sku, run_merge_dim_user
 from emporia.plans.ingest import run_ingest_skus, run_ingest_users
 from emporia.session import fresh_dir
@@ -22,9 +24,14 @@ REPORT_DDL = "table_name STRING, etl_date STRING, row_count BIGINT"
 
 
 def daily_run(wh: Warehouse, user_source: DataFrame, sku_source: DataFrame, fact: DataFrame,
-              province: DataFrame, region: DataFrame, etl_date: str,
+              province: DataFrame, region: DataFrame, etl_date: str | None = None,
               now: str | dt.datetime | None = None, user: str = MERGE_USER) -> DataFrame:
-    """Run the five jobs for one day and report the rows each wrote."""
+    """Run the five jobs for one day and report the rows each wrote.
+
+    Without ``etl_date`` the run loads yesterday; without ``now`` the audit time is the
+    current time.
+    """
+    etl_date = etl_date or default_etl_date()
     counts = [
         ("ods_user_info", etl_date, run_ingest_users(wh, user_source, etl_date).count()),
         ("ods_sku_info", etl_date, run_ingest_skus(wh, sku_source, etl_date).count()),
@@ -50,7 +57,6 @@ def daily_warehouse_run_job(spark: SparkSession, export_dir: str, etl_date: str
 
 
 def _daily_sql() -> str:
-    from emporia.plans.consumption import PROVINCE_MONTH_CONSUMPTION_SQL
     return f"""
 WITH um AS (SELECT max(coalesce(operate_time, create_time)) AS mark
             FROM ods_user_info WHERE etl_date <> '20201231'),

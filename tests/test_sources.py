@@ -133,3 +133,15 @@ def test_bookmark_and_year_filters_reach_the_scan(spark, data_dir, capsys):
     scan = [line for line in plan.splitlines() if "PushedFilters" in line][0]
     assert "GreaterThanOrEqual(order_date" in scan and "LessThan(order_date" in scan
     assert "ReadSchema: struct<sku_id:bigint,order_date:timestamp_ntz>" in plan
+
+
+def test_top_products_limit_each_task_before_the_shuffle(spark, data_dir, capsys):
+    import os
+
+    from emporia.plans.products import top_products
+    from emporia.sources.tables import read_export
+    fact = read_export(spark, os.path.join(data_dir, "sf0.001"), "fact_order_detail")
+    top_products(fact).explain()
+    plan = capsys.readouterr().out
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert plan.count("Scan parquet") == 1
