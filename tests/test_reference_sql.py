@@ -78,9 +78,6 @@ CASES = {
     "stream_top_products": (order_lines.stream_top_products_job, products.TOP_PRODUCTS_SQL),
 }
 ORDERED = {"province_month_report", "median_report", "top_products_approx", "user_sku_pairs_preview"}
-# The odd tables repeat rows and keys and carry NULLs; the heavier jobs run on sf0.01 only.
-ODD_SKIP = {"daily_warehouse_run", "stream_province_month_consumption", "stream_top_products",
-            "user_sku_index", "user_sku_pairs_text", "user_sku_one_hot"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -90,8 +87,9 @@ def test_sf001(spark, data_dir, name):
     assert_same(job(spark, folder), folder, sql, ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", sorted(set(CASES) - ODD_SKIP))
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_odd_rows(spark, data_dir, name):
+    """The odd tables repeat rows and keys and carry NULLs."""
     folder = os.path.join(data_dir, "odd")
     job, sql = CASES[name]
     assert_same(job(spark, folder), folder, sql, ordered=name in ORDERED)
