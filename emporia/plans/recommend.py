@@ -93,8 +93,8 @@ def factorize(pairs: DataFrame, k: int = RANK) -> Factorization:
     """
     spark = pairs.sparkSession
     pairs = materialize(pairs.select("user_id", "sku_id"))
-    skus = dense_index(pairs, "sku_id", "sku_index")
-    indexed = materialize(apply_index(pairs, skus, "sku_id"))
+    sku_ids = dense_index(pairs, "sku_id", "sku_index")
+    indexed = materialize(apply_index(pairs, sku_ids, "sku_id"))
     per_user = indexed.groupBy("user_id").agg(F.count(F.lit(1)).alias("nnz"),
                                               F.max("sku_index").alias("top_sku"))
     sizes = per_user.agg(F.count(F.lit(1)).alias("users"),
@@ -104,6 +104,8 @@ def factorize(pairs: DataFrame, k: int = RANK) -> Factorization:
     work = int(sizes["work"] or 0)
     if n_items > MAX_FACTOR_ITEMS:
         raise ValueError(f"{n_items} SKUs exceed the {MAX_FACTOR_ITEMS} a driver-side V can hold")
+    if n_items == 0:
+        return _empty(spark, indexed, k)
     rows = purchase_rows(indexed, n_items)
     if n_items <= LOCAL_GRAMIAN_ITEMS:
         rows = rows.coalesce(gramian_partitions(spark, work, n_items))
@@ -118,11 +120,16 @@ def factorize(pairs: DataFrame, k: int = RANK) -> Factorization:
     table = pd.DataFrame({"sku_index": np.arange(n_items, dtype=np.int64),
                           "factors": v.tolist()})
     vectors = spark.createDataFrame(table, "sku_index long, factors array<double>")
-    skus = indexed.select("sku_id", "sku_index").distinct()
-    factors = vectors.join(skus, "sku_index").select("sku_index", "sku_id", "factors")
+    factors = vectors.join(sku_ids, "sku_index").select("sku_index", "sku_id", "factors")
     return Factorization(s, factors, indexed, v, n_users)
 
 
+def _empty(spark: SparkSession, indexed: DataFrame, k: int) -> Factorization:
+    """The factorization of a matrix without purchases: no factors, zero singular values."""
+    factors = spark.createDataFrame([], "sku_index long, sku_id long, factors array<double>")
+    return Factorization([0.0] * k, factors, indexed, np.zeros((0, k)), 0)
+
+
 def singular_values(fz: Factorization) -> DataFrame:
     """The k largest singular values, one row per position (0.0 past the rank)."""
     spark = fz.indexed.sparkSession

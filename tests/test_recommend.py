@@ -97,3 +97,12 @@ def test_block_and_spread_paths_match_single_block(fz, monkeypatch):
     monkeypatch.setattr(r, "CELLS_PER_TASK", 500)
     assert sorted(map(tuple, r.svd_recommend_per_user(fz).collect())) == base
     assert sorted(map(tuple, r.item_similarity_top_n(fz).collect())) == sim
+
+
+def test_no_purchases_gives_empty_results(spark):
+    pairs = spark.createDataFrame([], "user_id long, sku_id long")
+    fz = r.factorize(pairs)
+    assert fz.singular_values == [0.0] * 5
+    assert r.svd_recommend(fz).count() == 0
+    assert r.svd_recommend_per_user(fz).count() == 0
+    assert r.item_similarity_top_n(fz).count() == 0
