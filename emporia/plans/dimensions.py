@@ -30,13 +30,24 @@ MERGE_DATE, MERGE_NOW, MERGE_USER = "20201228", "2020-12-29 01:00:00", "user1"
 _SRC = "_from_ods"
 
 
-def _pool(delta: DataFrame, base: DataFrame, source_cols: list[str]) -> DataFrame:
-    """The day's ODS rows beside the base snapshot, audit columns kept from the base."""
+def _stored(base: DataFrame, source_cols: list[str]) -> DataFrame:
+    return base.select(*source_cols, "dwd_insert_time", "dwd_modify_time", F.lit(0).alias(_SRC))
+
+
+def _split(delta: DataFrame, base: DataFrame, source_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The pool to rank (the day's ODS rows and the base rows of their ids) and the rest.
+
+    Only ids in the day's delta can change, so the rest of the base snapshot passes
+    through without being shuffled: it is split off by joins against the delta's ids,
+    which Spark broadcasts when the delta is small (its size is checked at run time).
+    """
+    ids = delta.select("id").distinct()
     incoming = delta.select(*source_cols, *[F.lit(None).cast(base.schema[c].dataType).alias(c)
                                             for c in ("dwd_insert_time", "dwd_modify_time")],
                             F.lit(1).alias(_SRC))
-    stored = base.select(*source_cols, "dwd_insert_time", "dwd_modify_time", F.lit(0).alias(_SRC))
-    return incoming.unionByName(stored)
+    touched = _stored(base.join(ids, "id", "left_semi"), source_cols)
+    untouched = _stored(base.join(ids, "id", "left_anti"), source_cols)
+    return incoming.unionByName(touched), untouched
 
 
 def merge_dim_user(ods: DataFrame, dim: DataFrame, etl_date: str,
@@ -48,14 +59,16 @@ def merge_dim_user(ods: DataFrame, dim: DataFrame, etl_date: str,
     modify time. An updated user gets ``now`` as insert time too, unless
     ``keep_insert_time`` carries forward the time it had in the base snapshot.
     """
-    pool = _pool(partition(ods, etl_date), latest_partition(dim, before=etl_date), DIM_USER_SOURCE)
+    pool, untouched = _split(partition(ods, etl_date), latest_partition(dim, before=etl_date),
+                             DIM_USER_SOURCE)
     if keep_insert_time:
         first_seen = F.max(F.when(F.col(_SRC) == 0, F.col("dwd_insert_time")))
         pool = pool.withColumn("dwd_insert_time", first_seen.over(Window.partitionBy("id")))
     winners = latest_per_key(pool, ["id"], [F.col("operate_time").desc_nulls_last(),
                                             F.col(_SRC).desc()])
     # An ODS winner carries no insert time, so it is stamped with ``now``.
-    return audit(stamp_partition(winners, etl_date), user, now, "always").select(*DIM_USER_COLUMNS)
+    snapshot = winners.unionByName(untouched)
+    return audit(stamp_partition(snapshot, etl_date), user, now, "always").select(*DIM_USER_COLUMNS)
 
 
 def merge_dim_sku(ods: DataFrame, dim: DataFrame, etl_date: str,
@@ -64,10 +77,12 @@ def merge_dim_sku(ods: DataFrame, dim: DataFrame, etl_date: str,
 
     Audit times are kept where the winner has them and set to ``now`` only where NULL.
     """
-    pool = _pool(partition(ods, etl_date), latest_partition(dim, before=etl_date), SKU_COLUMNS)
+    pool, untouched = _split(partition(ods, etl_date), latest_partition(dim, before=etl_date),
+                             SKU_COLUMNS)
     winners = latest_per_key(pool, ["id"], [F.col("create_time").desc_nulls_last(),
                                             F.col(_SRC).desc()])
-    return audit(stamp_partition(winners, etl_date), user, now, "if_null").select(*DIM_SKU_COLUMNS)
+    snapshot = winners.unionByName(untouched)
+    return audit(stamp_partition(snapshot, etl_date), user, now, "if_null").select(*DIM_SKU_COLUMNS)
 
 
 def rebuild_dim_user(ods: DataFrame, etl_date: str, now: str | dt.datetime | None = None,
