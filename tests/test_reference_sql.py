@@ -80,6 +80,13 @@ CASES = {
 ORDERED = {"province_month_report", "median_report", "top_products_approx", "user_sku_pairs_preview"}
 
 
+def _odd(data_dir):
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the exports")
+    return folder
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_sf001(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.01")
@@ -90,7 +97,7 @@ def test_sf001(spark, data_dir, name):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_odd_rows(spark, data_dir, name):
     """The odd tables repeat rows and keys and carry NULLs."""
-    folder = os.path.join(data_dir, "odd")
+    folder = _odd(data_dir)
     job, sql = CASES[name]
     assert_same(job(spark, folder), folder, sql, ordered=name in ORDERED)
 
@@ -106,7 +113,7 @@ def _within_rank_bound(median, amounts):
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_approximate_medians_within_rank_bound(spark, data_dir, folder_name):
     import duckdb
-    folder = os.path.join(data_dir, folder_name)
+    folder = _odd(data_dir) if folder_name == "odd" else os.path.join(data_dir, folder_name)
     got = medians.province_region_median_approx_job(spark, folder).collect()
     con = duckdb.connect()
     con.execute(f"CREATE VIEW f AS SELECT * FROM read_parquet('{folder}/fact_order_detail.parquet') "
@@ -127,7 +134,7 @@ def test_approximate_medians_within_rank_bound(spark, data_dir, folder_name):
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_distinct_buyers_within_five_percent(spark, data_dir, folder_name):
     import duckdb
-    folder = os.path.join(data_dir, folder_name)
+    folder = _odd(data_dir) if folder_name == "odd" else os.path.join(data_dir, folder_name)
     got = {(r.year, r.month, r.province_id): (r.buyers, r.orders)
            for r in medians.distinct_buyers_approx_job(spark, folder).collect()}
     sql = f"""
