@@ -39,11 +39,16 @@ def upsert_current_state(spark: SparkSession, batch: DataFrame, state_path: str,
         stored = spark.read.schema(DDL["ods_user_info"] + ", bucket INT").parquet(state_path)
     except AnalysisException:
         stored = None  # the first batch finds no table yet
-    pool = incoming
-    if stored is not None:
-        touched = stored.join(incoming.select("bucket").distinct(), "bucket", "left_semi")
-        pool = incoming.unionByName(touched.select(*incoming.columns))
-    write_partitions(latest_per_key(pool, ["id"], _newest()), state_path, ["bucket"])
+    if stored is None:
+        write_partitions(incoming, state_path, ["bucket"])
+        return
+    # Only ids in the batch can change; the other rows of the touched buckets are
+    # rewritten as they are, without taking part in the ranking.
+    rows = stored.join(incoming.select("bucket").distinct(), "bucket", "left_semi").select(*incoming.columns)
+    ids = incoming.select("id")
+    pool = incoming.unionByName(rows.join(ids, "id", "left_semi"))
+    kept = rows.join(ids, "id", "left_anti")
+    write_partitions(latest_per_key(pool, ["id"], _newest()).unionByName(kept), state_path, ["bucket"])
 
 
 def stream_user_current_state(spark: SparkSession, ods_path: str, state_path: str,
