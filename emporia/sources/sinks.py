@@ -34,6 +34,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.save(path)
 
 
+def _by_keys(rows: DataFrame, batch: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Rows whose key is (``left_semi``) or is not (``left_anti``) in the batch; NULL = NULL."""
+    batch_keys = batch.select(*[F.col(k).alias(f"_key_{k}") for k in keys]).distinct()
+    cond = [rows[k].eqNullSafe(batch_keys[f"_key_{k}"]) for k in keys]
+    return rows.join(batch_keys, cond, how)
+
+
 def _order_columns(names: tuple[str, ...]) -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in names]
 
@@ -52,11 +59,14 @@ def upsert(spark: SparkSession, batch: DataFrame, spec: TableSpec, merge: bool =
     keys = part + list(spec.keys)
     cols = batch.columns
     incoming = batch.withColumn(_BATCH, F.lit(1))
+    kept = None
     if merge and table_exists(spark, spec):
         stored = read_table(spark, spec).select(*cols)
         if part:
             stored = stored.join(batch.select(*part).distinct(), part, "left_semi")
-        pool = incoming.unionByName(stored.withColumn(_BATCH, F.lit(0)))
+        # Only keys in the batch are ranked; other stored rows are rewritten as they are.
+        pool = incoming.unionByName(_by_keys(stored, batch, keys, "left_semi").withColumn(_BATCH, F.lit(0)))
+        kept = _by_keys(stored, batch, keys, "left_anti")
     else:
         pool = incoming
     if keep_newer:
@@ -64,6 +74,8 @@ def upsert(spark: SparkSession, batch: DataFrame, spec: TableSpec, merge: bool =
     else:
         order = [F.col(_BATCH).desc()] + _order_columns(spec.order_by)
     merged = latest_per_key(pool, keys, order).drop(_BATCH)
+    if kept is not None:
+        merged = merged.unionByName(kept)
     if part:
         write_partitions(merged, spec.path, part, spec.fmt)
     else:

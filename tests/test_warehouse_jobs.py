@@ -130,3 +130,13 @@ def test_merge_ignores_partial_snapshot_of_its_own_day(spark):
         assert sorted((r.id, r.operate_time) for r in out) == [(1, T(2020, 6, 1)), (2, T(2020, 6, 1)),
                                                                (3, T(2020, 12, 28))]
     assert [r.id for r in wh.read("dim_user_info").collect() if r.etl_date == "20201227"] in ([1, 2], [2, 1])
+
+
+def test_merge_upsert_with_null_keys_keeps_one_row_per_key(spark):
+    spec = TableSpec(fresh_dir(spark, "t-null-keys"), ("sku_id", "sku_name"), (), ("bucket",),
+                     "sku_id BIGINT, sku_name STRING, quantity BIGINT, bucket INT")
+    ddl = "sku_id long, sku_name string, quantity long, bucket int"
+    upsert(spark, spark.createDataFrame([(7, None, 1, 0), (7, "a", 2, 0), (8, "b", 3, 0)], ddl), spec, merge=True)
+    upsert(spark, spark.createDataFrame([(7, None, 5, 0), (9, None, 1, 0)], ddl), spec, merge=True)
+    rows = sorted(map(tuple, read_table(spark, spec).collect()), key=str)
+    assert rows == sorted([(7, None, 5, 0), (7, "a", 2, 0), (8, "b", 3, 0), (9, None, 1, 0)], key=str)
