@@ -27,3 +27,32 @@ def test_late_versions_do_not_replace_newer(spark):
     # A restart over the same checkpoint finds nothing new and changes nothing.
     stream_user_current_state(spark, f"{root}/ods", f"{root}/state", f"{root}/ck")
     assert read_current_state(spark, f"{root}/state").count() == 3
+
+
+def test_running_totals_survive_restarts_without_double_counting(spark):
+    from decimal import Decimal as D
+
+    from emporia.sources.tables import TableSpec, read_table
+    from emporia.streaming.order_lines import MONTH_TOTALS_DDL, stream_province_month_totals
+
+    root = fresh_dir(spark, "t-stream-restart")
+    ddl = DDL["fact_order_detail"]
+
+    def line(i, province, month, amount):
+        t = T(2020, month, 3)
+        return (i, i, 1, "s", 1, None, D(amount), province, 1, t, t, "app", f"2020{month:02d}03")
+
+    province = spark.createDataFrame([(1, "P1", 1, "a", "b", "20201227"), (2, "P2", 1, "a", "b", "20201227")],
+                                     DDL["dim_province"])
+    region = spark.createDataFrame([(1, "R1", "20201227")], DDL["dim_region"])
+    first = [line(1, 1, 1, "10.00"), line(2, 1, 1, "5.50"), line(3, 2, 2, "1.00")]
+    later = [line(4, 1, 1, "4.50"), line(5, 2, 2, "2.00"), line(5, 2, 2, "2.00")]  # a repeated row counts twice
+    spark.createDataFrame(first, ddl).write.parquet(f"{root}/landing/a")
+    table, ckpt = f"{root}/totals", f"{root}/ckpt"
+    stream_province_month_totals(spark, f"{root}/landing/*", province, region, table, ckpt)
+    spark.createDataFrame(later, ddl).write.parquet(f"{root}/landing/b")
+    for _ in range(2):  # a restart after new files, then one with nothing new
+        stream_province_month_totals(spark, f"{root}/landing/*", province, region, table, ckpt)
+        got = {(r.month, r.province_id): (r.amount, r.total_count)
+               for r in read_table(spark, TableSpec(table, schema=MONTH_TOTALS_DDL, partition_by=("year",))).collect()}
+        assert got == {(1, 1): (D("20.00"), 3), (2, 2): (D("5.00"), 3)}
