@@ -17,7 +17,7 @@ from emporia.operators.joins import current_dimension, with_dimension
 from emporia.operators.windows import rank_within, top_n
 from emporia.session import fresh_dir
 from emporia.sources.sinks import upsert, write_table
-from emporia.sources.tables import read_export
+from emporia.sources.tables import TableSpec, read_export, read_table, table_exists
 from emporia.sources.warehouse import Warehouse
 
 SUMMARY_TABLE = "province_consumption_day_aggr"
@@ -65,6 +65,55 @@ def province_month_consumption(fact: DataFrame, province: DataFrame, region: Dat
     return with_uuid(totals, None if random_keys else SUMMARY_KEYS).select(*SUMMARY_COLUMNS)
 
 
+LOAD_TOTALS_TABLE = "province_month_load_totals"
+LOAD_TOTALS_DDL = ("year INT, month INT, province_id INT, region_id INT, "
+                   "amount DECIMAL(26,2), total_count BIGINT, etl_date STRING")
+
+
+def load_day_totals(fact: DataFrame, etl_date: str | None = None) -> DataFrame:
+    """Monthly totals per province and region of the lines loaded on each day.
+
+    With ``etl_date`` only that load day's lines are read (a partition or row-group
+    filter). Sums and counts add up across load days, so the monthly summary can be
+    rebuilt from these small totals instead of from every order line.
+    """
+    lines = fact if etl_date is None else fact.filter(F.col("etl_date") == F.lit(etl_date))
+    month = [F.year("order_date").alias("year"), F.month("order_date").alias("month")]
+    return (totals(lines, [*month, "province_id", "region_id", "etl_date"])
+            .where(F.col("province_id").isNotNull() & F.col("region_id").isNotNull())
+            .withColumn("amount", F.col("amount").cast("decimal(26,2)"))
+            .select(*[c.split()[0] for c in LOAD_TOTALS_DDL.split(", ")]))
+
+
+def summary_from_load_totals(load_totals: DataFrame, province: DataFrame, region: DataFrame) -> DataFrame:
+    """The monthly province summary from per-load-day totals (the same rows as from lines)."""
+    groups = (load_totals.groupBy("year", "month", "province_id", "region_id")
+                         .agg(F.sum("amount").alias("_amount"),
+                              F.sum("total_count").alias("total_count")))
+    groups = (with_dimension(groups, province, "province_id", ["province_name"])
+              .transform(with_dimension, region, "region_id", ["region_name"]))
+    ranked = rank_within(groups, ["year", "month"], _amount_order("province_id", "region_id"))
+    return with_uuid(ranked.withColumn("total_amount", F.col("_amount").cast("double")),
+                     SUMMARY_KEYS).select(*SUMMARY_COLUMNS)
+
+
+def refresh_summary(wh: Warehouse, fact: DataFrame, province: DataFrame, region: DataFrame,
+                    etl_date: str) -> DataFrame:
+    """Fold one load day into the summary and rewrite the summary table; return its rows.
+
+    The load-day totals table is replaced for ``etl_date`` only (a rerun replaces it
+    again); if the table does not exist yet, it is built once from every load day.
+    """
+    spec = TableSpec(wh.path(LOAD_TOTALS_TABLE), ("year", "month", "province_id", "region_id"), (),
+                     ("etl_date",), LOAD_TOTALS_DDL)
+    if table_exists(wh.spark, spec):
+        upsert(wh.spark, load_day_totals(fact, etl_date), spec)
+    else:
+        write_table(load_day_totals(fact), spec.path, "overwrite", ["etl_date"])
+    summary = summary_from_load_totals(read_table(wh.spark, spec), province, region)
+    return write_summary(wh.spark, summary, wh.path(SUMMARY_TABLE))
+
+
 def province_day_consumption(fact: DataFrame, province: DataFrame, region: DataFrame) -> DataFrame:
     """Daily totals per province and region, ranked within the day."""
     day = [F.to_date("order_date").alias("order_day")]
@@ -151,6 +200,21 @@ def province_month_consumption_upsert_job(spark: SparkSession, export_dir: str,
     return wh.read(SUMMARY_TABLE).select(*SUMMARY_COLUMNS)
 
 
+def province_month_consumption_by_load_day_job(spark: SparkSession, export_dir: str,
+                                               first_cut: str = "20201229",
+                                               etl_date: str = "20201230") -> DataFrame:
+    """Build load-day totals up to ``first_cut``, fold in ``etl_date``, return the summary.
+
+    The first build stands for the nights before; the refresh reads only the lines
+    loaded on ``etl_date``. The result equals the summary rebuilt from all those lines.
+    """
+    wh = Warehouse(spark, fresh_dir(spark, "summary-by-load-day"))
+    fact, province, region = _inputs(spark, export_dir)
+    refresh_summary(wh, fact.filter(F.col("etl_date") <= first_cut), province, region, first_cut)
+    upto = fact.filter(F.col("etl_date") <= etl_date)
+    return refresh_summary(wh, upto, province, region, etl_date)
+
+
 def province_month_top3_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """The three best-ranked province groups of each month."""
     return province_month_top3(province_month_consumption(*_inputs(spark, export_dir)))
@@ -207,6 +271,10 @@ SELECT province_id, province_name, region_id, region_name, total_amount, total_c
        year, month, {_UUID_SQL} AS uuid
 FROM s"""
 
+# The summary over the lines loaded up to 2020-12-30.
+PROVINCE_MONTH_CONSUMPTION_BY_LOAD_DAY_SQL = PROVINCE_MONTH_CONSUMPTION_SQL.replace(
+    "  GROUP BY 1, 2, 3, 4, 5, 6)", "  WHERE f.etl_date <= '20201230'\n  GROUP BY 1, 2, 3, 4, 5, 6)", 1)
+
 PROVINCE_MONTH_TOP3_SQL = PROVINCE_MONTH_CONSUMPTION_SQL.replace(
     "\nFROM s", "\nFROM s WHERE sequence <= 3")
 

@@ -55,6 +55,8 @@ CASES = {
                                    consumption.PROVINCE_MONTH_CONSUMPTION_SQL),
     "province_month_consumption_upsert": (consumption.province_month_consumption_upsert_job,
                                           consumption.PROVINCE_MONTH_CONSUMPTION_SQL),
+    "province_month_consumption_by_load_day": (consumption.province_month_consumption_by_load_day_job,
+                                               consumption.PROVINCE_MONTH_CONSUMPTION_BY_LOAD_DAY_SQL),
     "province_month_report": (consumption.province_month_report_job,
                               consumption.PROVINCE_MONTH_REPORT_SQL),
     "province_month_top3": (consumption.province_month_top3_job, consumption.PROVINCE_MONTH_TOP3_SQL),

@@ -140,3 +140,22 @@ def test_merge_upsert_with_null_keys_keeps_one_row_per_key(spark):
     upsert(spark, spark.createDataFrame([(7, None, 5, 0), (9, None, 1, 0)], ddl), spec, merge=True)
     rows = sorted(map(tuple, read_table(spark, spec).collect()), key=str)
     assert rows == sorted([(7, None, 5, 0), (7, "a", 2, 0), (8, "b", 3, 0), (9, None, 1, 0)], key=str)
+
+
+def test_summary_refresh_is_idempotent_per_load_day(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from emporia.plans.consumption import province_month_consumption, refresh_summary
+    from emporia.sources.tables import read_export
+    folder = os.path.join(data_dir, "sf0.001")
+    fact = read_export(spark, folder, "fact_order_detail")
+    province, region = read_export(spark, folder, "dim_province"), read_export(spark, folder, "dim_region")
+    wh = Warehouse(spark, fresh_dir(spark, "t-refresh"))
+    refresh_summary(wh, fact.filter(F.col("etl_date") <= "20201228"), province, region, "20201228")
+    upto = fact.filter(F.col("etl_date") <= "20201230")
+    for day in ("20201229", "20201230", "20201230"):
+        got = refresh_summary(wh, upto, province, region, day).collect()
+    want = province_month_consumption(upto, province, region).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
