@@ -158,4 +158,4 @@ def test_summary_refresh_is_idempotent_per_load_day(spark, data_dir):
     for day in ("20201229", "20201230", "20201230"):
         got = refresh_summary(wh, upto, province, region, day).collect()
     want = province_month_consumption(upto, province, region).collect()
-    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
