@@ -16,7 +16,7 @@ from emporia.operators.aggregates import totals
 from emporia.operators.joins import current_dimension, with_dimension
 from emporia.operators.windows import rank_within, top_n
 from emporia.session import fresh_dir
-from emporia.sources.sinks import upsert, write_table
+from emporia.sources.sinks import upsert, write_partitions, write_table
 from emporia.sources.tables import TableSpec, read_export, read_table, table_exists
 from emporia.sources.warehouse import Warehouse
 
@@ -67,7 +67,7 @@ def province_month_consumption(fact: DataFrame, province: DataFrame, region: Dat
 
 LOAD_TOTALS_TABLE = "province_month_load_totals"
 LOAD_TOTALS_DDL = ("year INT, month INT, province_id INT, region_id INT, "
-                   "amount DECIMAL(26,2), total_count BIGINT, etl_date STRING")
+                   "amount DECIMAL(26,2), total_count BIGINT, etl_date STRING, load_month STRING")
 
 
 def load_day_totals(fact: DataFrame, etl_date: str | None = None) -> DataFrame:
@@ -82,6 +82,7 @@ def load_day_totals(fact: DataFrame, etl_date: str | None = None) -> DataFrame:
     return (totals(lines, [*month, "province_id", "region_id", "etl_date"])
             .where(F.col("province_id").isNotNull() & F.col("region_id").isNotNull())
             .withColumn("amount", F.col("amount").cast("decimal(26,2)"))
+            .withColumn("load_month", F.substring("etl_date", 1, 6))
             .select(*[c.split()[0] for c in LOAD_TOTALS_DDL.split(", ")]))
 
 
@@ -101,15 +102,21 @@ def refresh_summary(wh: Warehouse, fact: DataFrame, province: DataFrame, region:
                     etl_date: str) -> DataFrame:
     """Fold one load day into the summary and rewrite the summary table; return its rows.
 
-    The load-day totals table is replaced for ``etl_date`` only (a rerun replaces it
-    again); if the table does not exist yet, it is built once from every load day.
+    The load-day totals are partitioned by load month; the rows of ``etl_date`` are
+    replaced within their month (a rerun replaces them again). If the table does not
+    exist yet, it is built once from every load day.
     """
-    spec = TableSpec(wh.path(LOAD_TOTALS_TABLE), ("year", "month", "province_id", "region_id"), (),
-                     ("etl_date",), LOAD_TOTALS_DDL)
+    spec = TableSpec(wh.path(LOAD_TOTALS_TABLE), ("etl_date", "year", "month", "province_id", "region_id"),
+                     (), ("load_month",), LOAD_TOTALS_DDL)
     if table_exists(wh.spark, spec):
-        upsert(wh.spark, load_day_totals(fact, etl_date), spec)
+        same_month = read_table(wh.spark, spec).filter(
+            (F.col("load_month") == F.lit(etl_date[:6])) & (F.col("etl_date") != F.lit(etl_date)))
+        write_partitions(same_month.unionByName(load_day_totals(fact, etl_date)).repartition("load_month"),
+                         spec.path, ["load_month"])
     else:
-        write_table(load_day_totals(fact), spec.path, "overwrite", ["etl_date"])
+        # The totals are small (groups x load days): one file per load month.
+        write_table(load_day_totals(fact).repartition("load_month"), spec.path, "overwrite",
+                    ["load_month"])
     summary = summary_from_load_totals(read_table(wh.spark, spec), province, region)
     return write_summary(wh.spark, summary, wh.path(SUMMARY_TABLE))
 
