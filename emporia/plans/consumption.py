@@ -15,8 +15,8 @@ from emporia.functions.keys import stable_uuid, with_uuid
 from emporia.operators.aggregates import totals
 from emporia.operators.joins import current_dimension, with_dimension
 from emporia.operators.windows import rank_within, top_n
-from emporia.session import fresh_dir
-from emporia.sources.sinks import upsert, write_partitions, write_table
+from emporia.session import fresh_dir, materialize
+from emporia.sources.sinks import upsert, write_table
 from emporia.sources.tables import TableSpec, read_export, read_table, table_exists
 from emporia.sources.warehouse import Warehouse
 
@@ -109,10 +109,13 @@ def refresh_summary(wh: Warehouse, fact: DataFrame, province: DataFrame, region:
     spec = TableSpec(wh.path(LOAD_TOTALS_TABLE), ("etl_date", "year", "month", "province_id", "region_id"),
                      (), ("load_month",), LOAD_TOTALS_DDL)
     if table_exists(wh.spark, spec):
+        month = etl_date[:6]
         same_month = read_table(wh.spark, spec).filter(
-            (F.col("load_month") == F.lit(etl_date[:6])) & (F.col("etl_date") != F.lit(etl_date)))
-        write_partitions(same_month.unionByName(load_day_totals(fact, etl_date)).repartition("load_month"),
-                         spec.path, ["load_month"])
+            (F.col("load_month") == F.lit(month)) & (F.col("etl_date") != F.lit(etl_date)))
+        # The month's new rows are checkpointed, then replace that month's folder whole,
+        # so a month left without rows is emptied rather than keeping old totals.
+        rows = materialize(same_month.unionByName(load_day_totals(fact, etl_date)).coalesce(1))
+        rows.drop("load_month").write.mode("overwrite").parquet(f"{spec.path}/load_month={month}")
     else:
         # The totals are small (groups x load days): one file per load month.
         write_table(load_day_totals(fact).repartition("load_month"), spec.path, "overwrite",

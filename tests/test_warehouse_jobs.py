@@ -159,3 +159,22 @@ def test_summary_refresh_is_idempotent_per_load_day(spark, data_dir):
         got = refresh_summary(wh, upto, province, region, day).collect()
     want = province_month_consumption(upto, province, region).collect()
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+
+
+def test_refresh_drops_totals_of_a_load_day_that_emptied(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from emporia.plans.consumption import province_month_consumption, refresh_summary
+    from emporia.sources.tables import read_export
+    folder = os.path.join(data_dir, "sf0.001")
+    fact = read_export(spark, folder, "fact_order_detail")
+    province, region = read_export(spark, folder, "dim_province"), read_export(spark, folder, "dim_region")
+    last = fact.agg(F.max("etl_date")).first()[0]
+    wh = Warehouse(spark, fresh_dir(spark, "t-refresh-empty"))
+    refresh_summary(wh, fact, province, region, last)
+    without_last = fact.filter(F.col("etl_date") != last)
+    got = refresh_summary(wh, without_last, province, region, last).collect()
+    want = province_month_consumption(without_last, province, region).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
