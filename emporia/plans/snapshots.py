@@ -81,6 +81,13 @@ def ods_partition_list_job(spark: SparkSession, export_dir: str) -> DataFrame:
     return partition_list(spark, wh, "ods_user_info", "ods_user_info_" + root.rsplit("-", 1)[-1])
 
 
+def ods_sku_partition_list_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Register the seeded ODS SKU table and list its partitions with counts."""
+    root = fresh_dir(spark, "catalog-sku")
+    wh = Warehouse(spark, root).load_exports(export_dir, ["ods_sku_info"])
+    return partition_list(spark, wh, "ods_sku_info", "ods_sku_info_" + root.rsplit("-", 1)[-1])
+
+
 # ---- reference SQL (DuckDB and Spark) ---------------------------------------------------
 
 DIM_USER_CURRENT_SQL = """
@@ -103,3 +110,7 @@ DIM_PARTITION_COUNT_SQL = "\nUNION ALL\n".join(
 ODS_PARTITION_LIST_SQL = """
 SELECT 'etl_date=' || etl_date AS partition, count(*) AS row_count
 FROM ods_user_info GROUP BY etl_date"""
+
+ODS_SKU_PARTITION_LIST_SQL = """
+SELECT 'etl_date=' || etl_date AS partition, count(*) AS row_count
+FROM ods_sku_info GROUP BY etl_date"""

@@ -43,6 +43,7 @@ CASES = {
                                 snapshots.ODS_SKU_HIGH_WATER_MARK_SQL),
     "dim_partition_count": (snapshots.dim_partition_count_job, snapshots.DIM_PARTITION_COUNT_SQL),
     "ods_partition_list": (snapshots.ods_partition_list_job, snapshots.ODS_PARTITION_LIST_SQL),
+    "ods_sku_partition_list": (snapshots.ods_sku_partition_list_job, snapshots.ODS_SKU_PARTITION_LIST_SQL),
     "orphan_order_lines": (checks.orphan_order_lines_job, checks.ORPHAN_ORDER_LINES_SQL),
     "duplicate_order_lines": (checks.duplicate_order_lines_job, checks.DUPLICATE_ORDER_LINES_SQL),
     "missed_sku_updates": (checks.missed_sku_updates_job, checks.MISSED_SKU_UPDATES_SQL),
