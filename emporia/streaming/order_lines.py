@@ -67,7 +67,7 @@ def _run(stream: DataFrame, spec: TableSpec, checkpoint: str,
 
 def stream_province_month_totals(spark: SparkSession, fact_path: str, province: DataFrame,
                                  region: DataFrame, table_path: str, checkpoint: str,
-                                 files_per_batch: int = 4) -> None:
+                                 files_per_batch: int = 4, state_partitions: int | None = None) -> None:
     """Stream order lines into running monthly province totals (until drained)."""
     lines = (_line_stream(spark, fact_path, files_per_batch)
              .join(current_provinces(province), "province_id")
@@ -77,11 +77,12 @@ def stream_province_month_totals(spark: SparkSession, fact_path: str, province:
                    .agg(F.sum("final_total_amount").cast("decimal(26,2)").alias("amount"),
                         F.count("order_id").alias("total_count")))
     spec = TableSpec(table_path, ("month", "province_id", "region_id"), (), ("year",), MONTH_TOTALS_DDL)
-    _run(totals, spec, checkpoint)
+    _run(totals, spec, checkpoint, state_partitions)
 
 
 def stream_sku_totals(spark: SparkSession, fact_path: str, table_path: str, checkpoint: str,
-                      year: int = 2020, buckets: int = 8, files_per_batch: int = 4) -> None:
+                      year: int = 2020, buckets: int = 8, files_per_batch: int = 4,
+                      state_partitions: int | None = None) -> None:
     """Stream one year's order lines into running per-SKU totals (until drained)."""
     lines = in_year(_line_stream(spark, fact_path, files_per_batch), "order_date", year)
     totals = (product_totals(lines)
@@ -89,7 +90,7 @@ def stream_sku_totals(spark: SparkSession, fact_path: str, table_path: str, chec
               .withColumn("revenue", F.col("revenue").cast("decimal(26,2)"))
               .withColumn("bucket", F.pmod(F.col("sku_id"), F.lit(buckets)).cast("int")))
     spec = TableSpec(table_path, ("sku_id", "sku_name"), (), ("bucket",), SKU_TOTALS_DDL)
-    _run(totals, spec, checkpoint)
+    _run(totals, spec, checkpoint, state_partitions)
 
 
 def stream_province_month_consumption_job(spark: SparkSession, export_dir: str) -> DataFrame:
