@@ -106,3 +106,15 @@ def test_no_purchases_gives_empty_results(spark):
     assert r.svd_recommend(fz).count() == 0
     assert r.svd_recommend_per_user(fz).count() == 0
     assert r.item_similarity_top_n(fz).count() == 0
+
+
+def test_scorer_breaks_exact_ties_by_smaller_index(spark):
+    # Items 1..6 share one direction, item 0 points elsewhere, item 7 is a zero vector.
+    v = np.array([[0.0, 1.0]] + [[1.0, 0.0]] * 6 + [[0.0, 0.0]])
+    rows = spark.createDataFrame([(1, [1.0, 0.0], 1.0, [3]), (2, [0.0, 1.0], 1.0, [])],
+                                 "row_id long, s array<double>, c double, excluded array<long>")
+    got = {}
+    for row in r.top_items(rows, v, 5).collect():
+        got.setdefault(row.row_id, []).append((row.rank, row.sku_index))
+    assert sorted(got[1]) == [(1, 1), (2, 2), (3, 4), (4, 5), (5, 6)]
+    assert sorted(got[2]) == [(1, 0), (2, 1), (3, 2), (4, 3), (5, 4)]
