@@ -177,32 +177,35 @@ def svd_recommend(fz: Factorization, n: int = TOP) -> DataFrame:
 _TOP_SCHEMA = "row_id long, rank int, sku_index long, score double"
 
 
-def _top_of_rows(keyed: np.ndarray, m: int) -> list[np.ndarray]:
-    """Per row, the column indexes of the m greatest finite values, ties by lower index."""
-    kth = -np.partition(-keyed, m - 1, axis=1)[:, m - 1]
-    mask = keyed >= kth[:, None]
-    simple = mask.sum(axis=1) == m
-    out: list[np.ndarray] = [None] * keyed.shape[0]
-    if simple.any():
-        cand = np.nonzero(mask[simple])[1].reshape(-1, m)
-        vals = np.take_along_axis(keyed[simple], cand, axis=1)
-        cand = np.take_along_axis(cand, np.argsort(-vals, axis=1, kind="stable"), axis=1)
-        for row, picked in zip(np.flatnonzero(simple), cand):
-            out[row] = picked
-    for row in np.flatnonzero(~simple):
-        cand = np.flatnonzero(mask[row])
-        out[row] = cand[np.argsort(-keyed[row, cand], kind="stable")][:m]
-    return [c[np.isfinite(keyed[r, c])] for r, c in enumerate(out)]
-
-
-def _top_scorer(w_block, offset: int, n: int):
-    """Score rows (direction s, divisor c, excluded SKU indexes) against one item block."""
+def _top_scorer(w_block, offset: int, n: int, cells: int):
+    """Score rows (direction s, divisor c, excluded SKU indexes) against one item block.
+
+    The returned function refers only to NumPy, pandas and its own closure, so Spark
+    ships it by value and executors need nothing from this package.
+    """
+
+    def top_of_rows(keyed, m):
+        """Per row, the column indexes of the m greatest finite values, ties by lower index."""
+        kth = -np.partition(-keyed, m - 1, axis=1)[:, m - 1]
+        mask = keyed >= kth[:, None]
+        simple = mask.sum(axis=1) == m
+        out = [None] * keyed.shape[0]
+        if simple.any():
+            cand = np.nonzero(mask[simple])[1].reshape(-1, m)
+            vals = np.take_along_axis(keyed[simple], cand, axis=1)
+            cand = np.take_along_axis(cand, np.argsort(-vals, axis=1, kind="stable"), axis=1)
+            for row, picked in zip(np.flatnonzero(simple), cand):
+                out[row] = picked
+        for row in np.flatnonzero(~simple):
+            cand = np.flatnonzero(mask[row])
+            out[row] = cand[np.argsort(-keyed[row, cand], kind="stable")][:m]
+        return [c[np.isfinite(keyed[r, c])] for r, c in enumerate(out)]
 
     def run(batches):
         w = w_block.value
         valid = np.linalg.norm(w, axis=1) > 0
         m = min(n, w.shape[0])
-        chunk = max(1, SCORE_CELLS // max(1, w.shape[0]))
+        chunk = max(1, cells // max(1, w.shape[0]))
         for pdf in batches:
             for start in range(0, len(pdf), chunk):
                 part = pdf.iloc[start:start + chunk]
@@ -213,7 +216,7 @@ def _top_scorer(w_block, offset: int, n: int):
                     local = np.asarray(excluded, dtype=np.int64) - offset
                     scores[i, local[(local >= 0) & (local < w.shape[0])]] = np.nan
                 keyed = np.where(np.isnan(scores), -np.inf, np.round(scores, 9))
-                picks = _top_of_rows(keyed, m) if m > 0 else [np.empty(0, np.int64)] * len(part)
+                picks = top_of_rows(keyed, m) if m > 0 else [np.empty(0, np.int64)] * len(part)
                 ids = part["row_id"].to_numpy()
                 lengths = np.array([len(p) for p in picks], dtype=np.int64)
                 cols = np.concatenate(picks).astype(np.int64) if len(picks) else np.empty(0, np.int64)
@@ -247,7 +250,7 @@ def top_items(rows: DataFrame, v: np.ndarray, n: int = TOP, n_rows: int | None =
     parts = []
     for offset in range(0, max(1, w.shape[0]), MAX_BROADCAST_ITEMS):
         block = spark.sparkContext.broadcast(w[offset:offset + MAX_BROADCAST_ITEMS])
-        parts.append(rows.mapInPandas(_top_scorer(block, offset, n), _TOP_SCHEMA))
+        parts.append(rows.mapInPandas(_top_scorer(block, offset, n, SCORE_CELLS), _TOP_SCHEMA))
     if len(parts) == 1:
         return parts[0]
     merged = parts[0]
