@@ -15,9 +15,9 @@ from emporia.functions.keys import stable_uuid, with_uuid
 from emporia.operators.aggregates import totals
 from emporia.operators.joins import current_dimension, with_dimension
 from emporia.operators.windows import rank_within, top_n
-from emporia.session import fresh_dir, materialize
-from emporia.sources.sinks import upsert, write_table
-from emporia.sources.tables import TableSpec, read_export, read_table, table_exists
+from emporia.session import fresh_dir
+from emporia.sources.sinks import replace_partition, upsert, write_partitions, write_table
+from emporia.sources.tables import TableSpec, read_export, read_table
 from emporia.sources.warehouse import Warehouse
 
 SUMMARY_TABLE = "province_consumption_day_aggr"
@@ -67,7 +67,7 @@ def province_month_consumption(fact: DataFrame, province: DataFrame, region: Dat
 
 LOAD_TOTALS_TABLE = "province_month_load_totals"
 LOAD_TOTALS_DDL = ("year INT, month INT, province_id INT, region_id INT, "
-                   "amount DECIMAL(26,2), total_count BIGINT, etl_date STRING, load_month STRING")
+                   "amount DECIMAL(26,2), total_count BIGINT, etl_date STRING")
 
 
 def load_day_totals(fact: DataFrame, etl_date: str | None = None) -> DataFrame:
@@ -82,7 +82,6 @@ def load_day_totals(fact: DataFrame, etl_date: str | None = None) -> DataFrame:
     return (totals(lines, [*month, "province_id", "region_id", "etl_date"])
             .where(F.col("province_id").isNotNull() & F.col("region_id").isNotNull())
             .withColumn("amount", F.col("amount").cast("decimal(26,2)"))
-            .withColumn("load_month", F.substring("etl_date", 1, 6))
             .select(*[c.split()[0] for c in LOAD_TOTALS_DDL.split(", ")]))
 
 
@@ -100,26 +99,21 @@ def summary_from_load_totals(load_totals: DataFrame, province: DataFrame, region
 
 def refresh_summary(wh: Warehouse, fact: DataFrame, province: DataFrame, region: DataFrame,
                     etl_date: str) -> DataFrame:
-    """Fold one load day into the summary and rewrite the summary table; return its rows.
+    """Fold the load days not stored yet into the summary table; return its rows.
 
-    The load-day totals are partitioned by load month; the rows of ``etl_date`` are
-    replaced within their month (a rerun replaces them again). If the table does not
-    exist yet, it is built once from every load day.
+    Each load day's totals are a partition of their own. ``etl_date`` is replaced even if it
+    is stored or has no lines any more. Every other day of ``fact`` that is missing, after
+    skipped nights or a stopped first build, is added, so the summary always covers all lines.
     """
-    spec = TableSpec(wh.path(LOAD_TOTALS_TABLE), ("etl_date", "year", "month", "province_id", "region_id"),
-                     (), ("load_month",), LOAD_TOTALS_DDL)
-    if table_exists(wh.spark, spec):
-        month = etl_date[:6]
-        same_month = read_table(wh.spark, spec).filter(
-            (F.col("load_month") == F.lit(month)) & (F.col("etl_date") != F.lit(etl_date)))
-        # The month's new rows are checkpointed, then replace that month's folder whole,
-        # so a month left without rows is emptied rather than keeping old totals.
-        rows = materialize(same_month.unionByName(load_day_totals(fact, etl_date)).coalesce(1))
-        rows.drop("load_month").write.mode("overwrite").parquet(f"{spec.path}/load_month={month}")
-    else:
-        # The totals are small (groups x load days): one file per load month.
-        write_table(load_day_totals(fact).repartition("load_month"), spec.path, "overwrite",
-                    ["load_month"])
+    spec = TableSpec(wh.path(LOAD_TOTALS_TABLE), ("year", "month", "province_id", "region_id"),
+                     (), ("etl_date",), LOAD_TOTALS_DDL)
+    stored = read_table(wh.spark, spec).select("etl_date").distinct()
+    days = fact.select("etl_date").distinct().join(stored, "etl_date", "left_anti")
+    missing = [r.etl_date for r in days.where(F.col("etl_date") != etl_date).collect()]  # a list of days
+    if missing:
+        totals_by_day = load_day_totals(fact.where(F.col("etl_date").isin(missing)))
+        write_partitions(totals_by_day.repartition("etl_date"), spec.path, ["etl_date"])
+    replace_partition(load_day_totals(fact, etl_date).coalesce(1), spec, etl_date)
     summary = summary_from_load_totals(read_table(wh.spark, spec), province, region)
     return write_summary(wh.spark, summary, wh.path(SUMMARY_TABLE))
 

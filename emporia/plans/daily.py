@@ -1,9 +1,8 @@
 """The nightly run: load ODS, merge dimensions, refresh the monthly summary.
 
 Steps run in dependency order and a failing step raises, so no later step runs on
-partial input. Each step replaces only its own partition (the summary is rebuilt from
-per-load-day totals, of which only the day's partition is recomputed), so the whole
-run can simply be started again.
+partial input. Each load and merge replaces only its own partition and the summary is
+rebuilt over all order lines, so the whole run can simply be started again.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporia.functions.dates import default_etl_date
 from emporia.plans.consumption import (PROVINCE_MONTH_CONSUMPTION_SQL, SUMMARY_TABLE,
-                                       refresh_summary)
+                                       province_month_consumption, write_summary)
 from emporia.plans.dimensions import MERGE_USER, run_merge_dim_sku, run_merge_dim_user
 from emporia.plans.ingest import run_ingest_skus, run_ingest_users
 from emporia.session import fresh_dir
@@ -39,7 +38,7 @@ def daily_run(wh: Warehouse, user_source: DataFrame, sku_source: DataFrame, fact
         ("dim_user_info", etl_date, run_merge_dim_user(wh, etl_date, now, user).count()),
         ("dim_sku_info", etl_date, run_merge_dim_sku(wh, etl_date, now, user).count()),
     ]
-    summary = refresh_summary(wh, fact, province, region, etl_date)
+    summary = write_summary(wh.spark, province_month_consumption(fact, province, region), wh.path(SUMMARY_TABLE))
     counts.append((SUMMARY_TABLE, None, summary.count()))
     return wh.spark.createDataFrame(counts, REPORT_DDL)
 

@@ -19,7 +19,7 @@ from emporia.operators.partitions import latest_partition, partition, stamp_part
 from emporia.operators.windows import latest_per_key
 from emporia.session import fresh_dir
 from emporia.sources.schemas import SKU_COLUMNS, USER_COLUMNS, columns_of
-from emporia.sources.sinks import upsert
+from emporia.sources.sinks import replace_partition
 from emporia.sources.warehouse import Warehouse
 
 DIM_USER_SOURCE = [c for c in USER_COLUMNS if c != "status"]
@@ -98,11 +98,6 @@ def rebuild_dim_user(ods: DataFrame, etl_date: str, now: str | dt.datetime | Non
     return audit(stamp_partition(winners, etl_date), user, now, "always").select(*DIM_USER_COLUMNS)
 
 
-def current_snapshot(dim: DataFrame) -> DataFrame:
-    """Every row of the newest snapshot."""
-    return latest_partition(dim)
-
-
 # ---- warehouse runs ---------------------------------------------------------------------
 
 def run_merge_dim_user(wh: Warehouse, etl_date: str, now=None, user: str = MERGE_USER,
@@ -110,14 +105,14 @@ def run_merge_dim_user(wh: Warehouse, etl_date: str, now=None, user: str = MERGE
     """Write the user snapshot of ``etl_date`` into the warehouse and return it."""
     snapshot = merge_dim_user(wh.read("ods_user_info"), wh.read("dim_user_info"), etl_date, now,
                               user, keep_insert_time)
-    upsert(wh.spark, snapshot, wh.spec("dim_user_info"))
+    replace_partition(snapshot, wh.spec("dim_user_info"), etl_date)
     return partition(wh.read("dim_user_info"), etl_date)
 
 
 def run_merge_dim_sku(wh: Warehouse, etl_date: str, now=None, user: str = MERGE_USER) -> DataFrame:
     """Write the SKU snapshot of ``etl_date`` into the warehouse and return it."""
     snapshot = merge_dim_sku(wh.read("ods_sku_info"), wh.read("dim_sku_info"), etl_date, now, user)
-    upsert(wh.spark, snapshot, wh.spec("dim_sku_info"))
+    replace_partition(snapshot, wh.spec("dim_sku_info"), etl_date)
     return partition(wh.read("dim_sku_info"), etl_date)
 
 

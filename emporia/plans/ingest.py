@@ -11,12 +11,14 @@ idempotent whether an earlier run for that day stopped part way or finished.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporia.operators.incremental import backfill, bookmark, rows_after
 from emporia.operators.partitions import partition, stamp_partition
+from emporia.operators.windows import latest_per_key
 from emporia.session import fresh_dir
 from emporia.sources.schemas import SKU_COLUMNS, USER_COLUMNS
-from emporia.sources.sinks import upsert
+from emporia.sources.sinks import replace_partition
 from emporia.sources.tables import read_export
 from emporia.sources.warehouse import Warehouse
 
@@ -42,14 +44,16 @@ def sku_delta(source: DataFrame, ods: DataFrame | None, etl_date: str) -> DataFr
 def run_ingest_users(wh: Warehouse, source: DataFrame, etl_date: str) -> DataFrame:
     """Load the user delta into ``ods_user_info`` partition ``etl_date``; return it."""
     spec = wh.spec("ods_user_info")
-    upsert(wh.spark, user_delta(source, wh.read("ods_user_info"), etl_date), spec)
+    delta = user_delta(source, wh.read("ods_user_info"), etl_date)
+    replace_partition(latest_per_key(delta, ["id"], [F.col("operate_time").desc_nulls_last()]), spec, etl_date)
     return partition(wh.read("ods_user_info"), etl_date)
 
 
 def run_ingest_skus(wh: Warehouse, source: DataFrame, etl_date: str) -> DataFrame:
     """Load the SKU delta into ``ods_sku_info`` partition ``etl_date``; return it."""
     spec = wh.spec("ods_sku_info")
-    upsert(wh.spark, sku_delta(source, wh.read("ods_sku_info"), etl_date), spec)
+    delta = sku_delta(source, wh.read("ods_sku_info"), etl_date)
+    replace_partition(latest_per_key(delta, ["id"], [F.col("create_time").desc_nulls_last()]), spec, etl_date)
     return partition(wh.read("ods_sku_info"), etl_date)
 
 

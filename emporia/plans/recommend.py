@@ -1,9 +1,9 @@
 """SVD of the user-by-SKU purchase matrix and the recommendations built on it.
 
 The 0/1 purchase matrix A (one row per buyer, one column per SKU, uncentred) is built
-as sparse vectors inside Spark and factored with MLlib's distributed ``RowMatrix``:
-the Gramian is summed across the cluster and only the k leading right singular
-vectors V (SKUs x k) come back, as MLlib returns them. Everything per user stays in
+as sparse vectors inside Spark and factored with MLlib's distributed ``RowMatrix``, over as
+many tasks as the data has partitions. Only the k leading right singular vectors V
+(SKUs x k) come back, as MLlib returns them. Everything per user stays in
 Spark: profiles are a join and a sum, the global ranking is one dot product with the
 mean unit profile, and per-user top lists are scored in Arrow batches against V,
 broadcast only up to a checked size and in blocks beyond it.
@@ -15,17 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.mllib.linalg import VectorUDT
 from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from emporia.functions.vectors import cosine, norm, unit
+from emporia.functions.vectors import norm, unit
 from emporia.operators.windows import top_n, top_n_within
 from emporia.operators.indexing import apply_index, dense_index
 from emporia.plans.features import pairs_from_exports
-from emporia.session import materialize
+from emporia.session import fresh_dir, materialize
 
 RANK = 5
 TOP = 5
@@ -34,11 +34,8 @@ MAX_BROADCAST_ITEMS = 1_000_000
 # Cells of the score matrix a task holds at once, and scores one task computes in all.
 SCORE_CELLS = 4_000_000
 CELLS_PER_TASK = 2_000_000_000
-# MLlib sums a local Gramian up to this many columns and iterates on the cluster beyond.
-LOCAL_GRAMIAN_ITEMS = 15_000
-# MLlib returns V (SKUs x k) to the driver, and the encoder's vocabulary is one entry
-# per SKU; beyond this many SKUs the factorization refuses rather than exhaust it.
-MAX_FACTOR_ITEMS = 20_000_000
+# Factor rows shorter than this share of the longest are the solver's noise around zero.
+ZERO_LENGTH = 1e-9
 
 
 @dataclass
@@ -53,26 +50,19 @@ class Factorization:
 
 
 def purchase_rows(indexed: DataFrame, n_items: int) -> DataFrame:
-    """One sparse 0/1 MLlib vector per buyer, its set positions the bought SKU indexes."""
-    tokens = indexed.groupBy("user_id").agg(
-        F.collect_list(F.col("sku_index").cast("string")).alias("tokens"))
-    vocabulary = [str(i) for i in range(n_items)]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens",
-                                                   outputCol="features", binary=True)
-    return MLUtils.convertVectorColumnsFromML(encoder.transform(tokens).select("features"),
-                                              "features")
-
-
-def gramian_partitions(spark: SparkSession, work: int, n_items: int) -> int:
-    """Partitions for summing the Gramian: each holds an n x n partial sum.
-
-    Building a partial costs the sum over its rows of (non-zeros per row) squared;
-    merging costs n^2 per partition. Balancing the two gives work / n^2 partitions,
-    capped by the cluster's parallelism.
+    """One sparse 0/1 MLlib vector per buyer, its set positions the bought SKU indexes.
+
+    The vectors' parts are stored in the shared work folder and read back as vectors, so
+    they are built without Python and without a list of the SKUs.
     """
-    cap = max(spark.sparkContext.defaultParallelism,
-              int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return int(min(cap, max(1, -(-work // max(1, n_items * n_items)))))
+    spark = indexed.sparkSession
+    bought = F.sort_array(F.collect_set(F.col("sku_index").cast("int")))
+    vector = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(n_items).alias("size"), "indices",
+                      F.transform("indices", lambda _: F.lit(1.0)).alias("values"))
+    path = fresh_dir(spark, "purchase-rows")
+    (indexed.groupBy("user_id").agg(bought.alias("indices")).select(vector.alias("features"))
+            .write.parquet(path))
+    return spark.read.schema(StructType([StructField("features", VectorUDT())])).parquet(path)
 
 
 def _signed(v: np.ndarray) -> np.ndarray:
@@ -95,21 +85,11 @@ def factorize(pairs: DataFrame, k: int = RANK) -> Factorization:
     pairs = materialize(pairs.select("user_id", "sku_id"))
     sku_ids = dense_index(pairs, "sku_id", "sku_index")
     indexed = materialize(apply_index(pairs, sku_ids, "sku_id"))
-    per_user = indexed.groupBy("user_id").agg(F.count(F.lit(1)).alias("nnz"),
-                                              F.max("sku_index").alias("top_sku"))
-    sizes = per_user.agg(F.count(F.lit(1)).alias("users"),
-                         (F.max("top_sku") + 1).alias("items"),
-                         F.sum(F.col("nnz") * F.col("nnz")).alias("work")).first()
+    sizes = indexed.agg(F.count_distinct("user_id").alias("users"), (F.max("sku_index") + 1).alias("items")).first()
     n_users, n_items = int(sizes["users"] or 0), int(sizes["items"] or 0)
-    work = int(sizes["work"] or 0)
-    if n_items > MAX_FACTOR_ITEMS:
-        raise ValueError(f"{n_items} SKUs exceed the {MAX_FACTOR_ITEMS} a driver-side V can hold")
     if n_items == 0:
         return _empty(spark, indexed, k)
-    rows = purchase_rows(indexed, n_items)
-    if n_items <= LOCAL_GRAMIAN_ITEMS:
-        rows = rows.coalesce(gramian_partitions(spark, work, n_items))
-    rows = rows.persist()
+    rows = purchase_rows(indexed, n_items).persist()
     svd = RowMatrix(rows, n_users, n_items).computeSVD(min(k, n_items), computeU=False)
     rows.unpersist()
     s = list(np.asarray(svd.s.toArray(), dtype=float))
@@ -117,6 +97,8 @@ def factorize(pairs: DataFrame, k: int = RANK) -> Factorization:
     r = len(s)
     s += [0.0] * (k - r)
     v = np.hstack([_signed(v[:, :r]), np.zeros((n_items, k - r))])
+    lengths = np.linalg.norm(v, axis=1)
+    v[lengths < ZERO_LENGTH * lengths.max()] = 0.0
     table = pd.DataFrame({"sku_index": np.arange(n_items, dtype=np.int64),
                           "factors": v.tolist()})
     vectors = spark.createDataFrame(table, "sku_index long, factors array<double>")
@@ -260,15 +242,20 @@ def top_items(rows: DataFrame, v: np.ndarray, n: int = TOP, n_rows: int | None =
                         [F.round("score", 9).desc(), F.col("sku_index").asc()], n, "rank")
 
 
-def svd_recommend_per_user(fz: Factorization, n: int = TOP) -> DataFrame:
+def svd_recommend_per_user(fz: Factorization, n: int = TOP, users: DataFrame | None = None) -> DataFrame:
     """Per buyer, the n unbought SKUs with the greatest mean cosine to the SKUs it bought.
 
+    With ``users (user_id)`` only these buyers are scored.
+
     The mean over bought i of cos(V_i, V_j) is (sum of unit V_i) . unit(V_j) / count,
     so each user is one direction, scored against the item factors in batches.
     """
     k = len(fz.singular_values)
     units = fz.factors.select("sku_index", unit(F.col("factors")).alias("u"))
-    per_user = (fz.indexed.select("user_id", "sku_index").join(units, "sku_index", "left")
+    bought = fz.indexed.select("user_id", "sku_index")
+    if users is not None:
+        bought = bought.join(users.select("user_id"), "user_id", "left_semi")
+    per_user = (bought.join(units, "sku_index", "left")
                 .groupBy("user_id")
                 .agg(F.array(*[F.sum(F.element_at("u", i + 1)) for i in range(k)]).alias("s"),
                      F.count("u").cast("double").alias("c"),
@@ -293,11 +280,6 @@ def item_similarity_top_n(fz: Factorization, n: int = TOP) -> DataFrame:
     return named.select("sku_id", "rank", "similar_sku_id", F.col("score").alias("similarity"))
 
 
-def pairwise_cosine(df: DataFrame, a: str, b: str, name: str = "cosine") -> DataFrame:
-    """Cosine similarity of two vector columns of the same rows (NULL for a zero norm)."""
-    return df.withColumn(name, cosine(F.col(a), F.col(b)))
-
-
 # ---- jobs over an export folder -------------------------------------------------------
 
 def factorize_exports(spark: SparkSession, export_dir: str, k: int = RANK) -> Factorization:

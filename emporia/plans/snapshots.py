@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emporia.operators.aggregates import high_water_mark
 from emporia.operators.partitions import key_range, latest_partition, partition_counts
-from emporia.session import fresh_dir
+from emporia.session import fresh_dir, materialize
 from emporia.sources.sinks import register_table
 from emporia.sources.tables import read_export
 from emporia.sources.warehouse import Warehouse
@@ -31,13 +31,20 @@ def dim_partition_count(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def partition_list(spark: SparkSession, wh: Warehouse, name: str, table: str | None = None) -> DataFrame:
-    """Register a table partitioned by etl_date, discover its partitions, count each."""
+    """Register a table partitioned by etl_date, discover its partitions, count each.
+
+    A catalog entry that did not exist before is removed once the list is made.
+    """
     table = table or name
+    known = spark.catalog.tableExists(table)
     shown = register_table(spark, table, wh.spec(name))
     counts = partition_counts(spark.table(table)).select(
         F.concat(F.lit("etl_date="), F.col("etl_date")).alias("partition"), "row_count")
-    return shown.join(counts, "partition", "left").select(
-        "partition", F.coalesce("row_count", F.lit(0)).alias("row_count"))
+    listed = materialize(shown.join(counts, "partition", "left").select(
+        "partition", F.coalesce("row_count", F.lit(0)).alias("row_count")))
+    if not known:
+        spark.sql(f"DROP TABLE {table}")  # the catalog entry of this run; the folder stays
+    return listed
 
 
 # ---- jobs over an export folder -------------------------------------------------------
@@ -78,14 +85,14 @@ def ods_partition_list_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """Register the seeded ODS user table and list its partitions with counts."""
     root = fresh_dir(spark, "catalog")
     wh = Warehouse(spark, root).load_exports(export_dir, ["ods_user_info"])
-    return partition_list(spark, wh, "ods_user_info", "ods_user_info_" + root.rsplit("-", 1)[-1])
+    return partition_list(spark, wh, "ods_user_info")
 
 
 def ods_sku_partition_list_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """Register the seeded ODS SKU table and list its partitions with counts."""
     root = fresh_dir(spark, "catalog-sku")
     wh = Warehouse(spark, root).load_exports(export_dir, ["ods_sku_info"])
-    return partition_list(spark, wh, "ods_sku_info", "ods_sku_info_" + root.rsplit("-", 1)[-1])
+    return partition_list(spark, wh, "ods_sku_info")
 
 
 # ---- reference SQL (DuckDB and Spark) ---------------------------------------------------

@@ -7,6 +7,8 @@ interrupted run are only committed at job end, and a finished run is simply repl
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,15 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple[s
        .partitionBy(*partition_by).save(path))
 
 
+def replace_partition(rows: DataFrame, spec: TableSpec, value: str) -> None:
+    """Make ``rows`` the whole content of one partition, also when there are none.
+
+    The rows are written as they are: a batch that can repeat a key is ranked before.
+    """
+    (column,) = spec.partition_by
+    rows.drop(column).write.format(spec.fmt).mode("overwrite").save(f"{spec.path}/{column}={value}")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | tuple[str, ...] = (), fmt: str = "parquet") -> None:
     """Append to or replace a summary table."""
@@ -58,9 +69,12 @@ def upsert(spark: SparkSession, batch: DataFrame, spec: TableSpec, merge: bool =
     part = list(spec.partition_by)
     keys = part + list(spec.keys)
     cols = batch.columns
-    incoming = batch.withColumn(_BATCH, F.lit(1))
     kept = None
-    if merge and table_exists(spark, spec):
+    stored_before = merge and table_exists(spark, spec)
+    if stored_before:
+        batch = materialize(batch)  # it is read for its rows, its keys and its partitions
+    incoming = batch.withColumn(_BATCH, F.lit(1))
+    if stored_before:
         stored = read_table(spark, spec).select(*cols)
         if part:
             stored = stored.join(batch.select(*part).distinct(), part, "left_semi")
@@ -95,15 +109,22 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
     df.write.jdbc(url, table, mode=mode, properties=dict(properties or {}))
 
 
+def _plain(path: str) -> str:
+    return re.sub("^file:/+", "/", path).rstrip("/")
+
+
 def register_table(spark: SparkSession, name: str, spec: TableSpec) -> DataFrame:
     """Register a partitioned table over its folder, discover its partitions, list them.
 
-    An existing table of that name is left as it is (never dropped); its partitions
-    are repaired from storage and listed.
+    An existing table of that name must have the same folder; it is never dropped. Its
+    partitions are brought in line with storage and listed.
     """
     ddl = spec.schema
     parts = ", ".join(spec.partition_by)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {spec.fmt} "
               f"PARTITIONED BY ({parts}) LOCATION '{spec.path}'")
-    spark.sql(f"MSCK REPAIR TABLE {name}")
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+    if _plain(found) != _plain(spec.path):
+        raise ValueError(f"table {name} already belongs to {found}")
+    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
     return spark.sql(f"SHOW PARTITIONS {name}")

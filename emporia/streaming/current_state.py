@@ -1,14 +1,12 @@
 """A current-state table of users, fed by the ODS deltas as a stream.
 
-The state table is partitioned into hash buckets of ``id``. A micro-batch keeps its
-newest version per id, pools it with the stored rows of the buckets it touches and
-keeps the newest again, so an older version that arrives late never replaces a newer
-one, and replaying a batch leaves the same table.
+A micro-batch stores its newest version per id in a folder of its own and rewrites nothing
+else. Reading the table keeps the newest version over all batches, so an older version that
+arrives late never replaces a newer one.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +14,9 @@ from emporia.operators.aggregates import change_time
 from emporia.operators.windows import latest_per_key
 from emporia.session import fresh_dir
 from emporia.sources.schemas import DDL, columns_of
-from emporia.sources.sinks import write_partitions
 from emporia.sources.warehouse import Warehouse
+from emporia.streaming.batches import newest_rows, write_batch
 
-BUCKETS = 16
 STATE_COLUMNS = columns_of("ods_user_info")
 
 
@@ -27,28 +24,9 @@ def _newest():
     return [change_time(("operate_time", "create_time")).desc_nulls_last(), F.col("etl_date").desc()]
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-
-
-def upsert_current_state(spark: SparkSession, batch: DataFrame, state_path: str,
-                         buckets: int = BUCKETS) -> None:
-    """Fold one batch of user versions into the bucketed state table."""
-    incoming = latest_per_key(batch.select(*STATE_COLUMNS), ["id"], _newest()).withColumn("bucket", _bucket(buckets))
-    try:
-        stored = spark.read.schema(DDL["ods_user_info"] + ", bucket INT").parquet(state_path)
-    except AnalysisException:
-        stored = None  # the first batch finds no table yet
-    if stored is None:
-        write_partitions(incoming, state_path, ["bucket"])
-        return
-    # Only ids in the batch can change; the other rows of the touched buckets are
-    # rewritten as they are, without taking part in the ranking.
-    rows = stored.join(incoming.select("bucket").distinct(), "bucket", "left_semi").select(*incoming.columns)
-    ids = incoming.select("id")
-    pool = incoming.unionByName(rows.join(ids, "id", "left_semi"))
-    kept = rows.join(ids, "id", "left_anti")
-    write_partitions(latest_per_key(pool, ["id"], _newest()).unionByName(kept), state_path, ["bucket"])
+def store_versions(batch: DataFrame, batch_id: int, state_path: str) -> None:
+    """Store the newest version of each user in a batch."""
+    write_batch(latest_per_key(batch.select(*STATE_COLUMNS), ["id"], _newest()), state_path, batch_id)
 
 
 def stream_user_current_state(spark: SparkSession, ods_path: str, state_path: str,
@@ -60,7 +38,7 @@ def stream_user_current_state(spark: SparkSession, ods_path: str, state_path: st
               .option("latestFirst", str(newest_files_first).lower())
               .parquet(ods_path))
     query = (source.writeStream
-             .foreachBatch(lambda df, _batch_id: upsert_current_state(df.sparkSession, df, state_path))
+             .foreachBatch(lambda df, batch_id: store_versions(df, batch_id, state_path))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -68,8 +46,8 @@ def stream_user_current_state(spark: SparkSession, ods_path: str, state_path: st
 
 
 def read_current_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The rows of a current-state table, bucket column dropped."""
-    return spark.read.schema(DDL["ods_user_info"] + ", bucket INT").parquet(state_path).select(*STATE_COLUMNS)
+    """The newest version of every user in a current-state table."""
+    return newest_rows(spark, state_path, DDL["ods_user_info"], ["id"], _newest()).select(*STATE_COLUMNS)
 
 
 def stream_user_current_state_job(spark: SparkSession, export_dir: str) -> DataFrame:

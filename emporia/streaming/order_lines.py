@@ -3,8 +3,8 @@
 Both streams aggregate in Spark's state store without a watermark, so every line
 counts however late it arrives; the number of groups (months x provinces x regions,
 or SKUs of one year) bounds the state. In update mode each micro-batch emits the new
-running totals of the groups it touched, and ``foreachBatch`` upserts them by key,
-which is idempotent when a batch is replayed after a restart.
+running totals of the groups it touched into a folder of its own, and readers take each
+group's latest totals, so replaying a batch after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -17,23 +17,14 @@ from emporia.plans.consumption import current_provinces, current_regions
 from emporia.plans.products import product_totals, stack_top_products
 from emporia.session import fresh_dir
 from emporia.sources.schemas import DDL
-from emporia.sources.sinks import upsert
-from emporia.sources.tables import TableSpec, read_export, read_table
+from emporia.sources.tables import read_export
+from emporia.streaming.batches import newest_rows, write_batch
 
 MONTH_TOTALS_DDL = ("year INT, month INT, province_id INT, province_name STRING, region_id INT, "
                     "region_name STRING, amount DECIMAL(26,2), total_count BIGINT")
-SKU_TOTALS_DDL = "sku_id BIGINT, sku_name STRING, quantity BIGINT, revenue DECIMAL(26,2), bucket INT"
-# Files the order lines land in for the stream jobs; each micro-batch reads a few.
-LANDING_FILES = 12
-
-
-def land_files(df: DataFrame, path: str, files: int, key: str = "etl_date") -> str:
-    """Write rows as ``files`` Parquet files, each load day whole in one file.
-
-    This is the landing folder a stream consumes; files carry no useful order.
-    """
-    df.repartition(files, key).write.parquet(path)
-    return path
+SKU_TOTALS_DDL = "sku_id BIGINT, sku_name STRING, quantity BIGINT, revenue DECIMAL(26,2)"
+MONTH_KEYS = ("year", "month", "province_id", "region_id")
+SKU_KEYS = ("sku_id", "sku_name")
 
 
 def _line_stream(spark: SparkSession, fact_path: str, files_per_batch: int) -> DataFrame:
@@ -41,9 +32,9 @@ def _line_stream(spark: SparkSession, fact_path: str, files_per_batch: int) -> D
             .option("maxFilesPerTrigger", files_per_batch).parquet(fact_path))
 
 
-def _run(stream: DataFrame, spec: TableSpec, checkpoint: str,
+def _run(stream: DataFrame, table_path: str, checkpoint: str,
          state_partitions: int | None = None) -> None:
-    """Run an update-mode aggregation until drained, upserting each batch by key.
+    """Run an update-mode aggregation until drained, one folder per batch.
 
     A stateful stream keeps the shuffle partition count it first started with, so it
     is set for the start only: by default the smaller of the session's setting and the
@@ -56,7 +47,7 @@ def _run(stream: DataFrame, spec: TableSpec, checkpoint: str,
     spark.conf.set(key, str(parts))
     try:
         query = (stream.writeStream.outputMode("update")
-                 .foreachBatch(lambda df, _batch_id: upsert(df.sparkSession, df, spec, merge=True))
+                 .foreachBatch(lambda df, batch_id: write_batch(df, table_path, batch_id))
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True)
                  .start())
@@ -76,34 +67,34 @@ def stream_province_month_totals(spark: SparkSession, fact_path: str, province:
                             "province_id", "province_name", "region_id", "region_name")
                    .agg(F.sum("final_total_amount").cast("decimal(26,2)").alias("amount"),
                         F.count("order_id").alias("total_count")))
-    spec = TableSpec(table_path, ("month", "province_id", "region_id"), (), ("year",), MONTH_TOTALS_DDL)
-    _run(totals, spec, checkpoint, state_partitions)
+    _run(totals, table_path, checkpoint, state_partitions)
 
 
 def stream_sku_totals(spark: SparkSession, fact_path: str, table_path: str, checkpoint: str,
-                      year: int = 2020, buckets: int = 8, files_per_batch: int = 4,
+                      year: int = 2020, files_per_batch: int = 4,
                       state_partitions: int | None = None) -> None:
     """Stream one year's order lines into running per-SKU totals (until drained)."""
     lines = in_year(_line_stream(spark, fact_path, files_per_batch), "order_date", year)
     totals = (product_totals(lines)
               .withColumn("quantity", F.col("quantity").cast("bigint"))
-              .withColumn("revenue", F.col("revenue").cast("decimal(26,2)"))
-              .withColumn("bucket", F.pmod(F.col("sku_id"), F.lit(buckets)).cast("int")))
-    spec = TableSpec(table_path, ("sku_id", "sku_name"), (), ("bucket",), SKU_TOTALS_DDL)
-    _run(totals, spec, checkpoint, state_partitions)
+              .withColumn("revenue", F.col("revenue").cast("decimal(26,2)")))
+    _run(totals, table_path, checkpoint, state_partitions)
+
+
+def exported_lines(export_dir: str) -> str:
+    """The exported order lines as a pattern: a stream reads a single file only by one."""
+    return f"{export_dir}/fact_order_detail.parque[t]"
 
 
 def stream_province_month_consumption_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """Running monthly province totals fed by the order lines as a stream."""
     root = fresh_dir(spark, "stream-consumption")
-    landing = land_files(read_export(spark, export_dir, "fact_order_detail"), f"{root}/landing",
-                         LANDING_FILES)
     table = f"{root}/province_month_totals"
-    stream_province_month_totals(spark, landing,
+    stream_province_month_totals(spark, exported_lines(export_dir),
                                  read_export(spark, export_dir, "dim_province"),
                                  read_export(spark, export_dir, "dim_region"), table,
                                  f"{root}/_checkpoint")
-    totals = read_table(spark, TableSpec(table, schema=MONTH_TOTALS_DDL, partition_by=("year",)))
+    totals = newest_rows(spark, table, MONTH_TOTALS_DDL, MONTH_KEYS)
     return totals.select("year", "month", "province_id", "province_name", "region_id", "region_name",
                          F.col("amount").cast("double").alias("total_amount"), "total_count")
 
@@ -111,12 +102,10 @@ def stream_province_month_consumption_job(spark: SparkSession, export_dir: str)
 def stream_top_products_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """The year's ten best SKUs kept by a stream over the order lines."""
     root = fresh_dir(spark, "stream-top")
-    landing = land_files(read_export(spark, export_dir, "fact_order_detail"), f"{root}/landing",
-                         LANDING_FILES)
     table = f"{root}/sku_totals"
-    stream_sku_totals(spark, landing, table, f"{root}/_checkpoint")
-    totals = read_table(spark, TableSpec(table, schema=SKU_TOTALS_DDL, partition_by=("bucket",)))
-    return stack_top_products(totals.drop("bucket"))
+    stream_sku_totals(spark, exported_lines(export_dir), table, f"{root}/_checkpoint")
+    totals = newest_rows(spark, table, SKU_TOTALS_DDL, SKU_KEYS)
+    return stack_top_products(totals)
 
 
 STREAM_PROVINCE_MONTH_CONSUMPTION_SQL = """

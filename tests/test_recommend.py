@@ -118,3 +118,17 @@ def test_scorer_breaks_exact_ties_by_smaller_index(spark):
         got.setdefault(row.row_id, []).append((row.rank, row.sku_index))
     assert sorted(got[1]) == [(1, 1), (2, 2), (3, 4), (4, 5), (5, 6)]
     assert sorted(got[2]) == [(1, 0), (2, 1), (3, 2), (4, 3), (5, 4)]
+
+
+def test_skus_of_otherwise_inactive_buyers_have_zero_factors_and_no_rows(spark):
+    """Two separate groups of purchases: with rank 1 the smaller group's factors are zero."""
+    for items in (6, 120):  # the solver works on one machine below 100 columns and on the cluster above
+        pairs = [(u, i) for u in range(8) for i in range(items)] + [(100, 900), (101, 901)]
+        fz = r.factorize(spark.createDataFrame(pairs, "user_id long, sku_id long"), k=1)
+        lonely = {row.sku_id: row.factors for row in fz.factors.collect() if row.sku_id >= 900}
+        assert lonely == {900: [0.0], 901: [0.0]}
+        similar = r.item_similarity_top_n(fz).collect()
+        assert similar and not {row.sku_id for row in similar} & {900, 901}
+        assert not {row.similar_sku_id for row in similar} & {900, 901}
+        users = spark.createDataFrame([(0,), (100,)], "user_id long")
+        assert not {row.user_id for row in r.svd_recommend_per_user(fz, users=users).collect()} - {0}

@@ -32,8 +32,8 @@ def test_late_versions_do_not_replace_newer(spark):
 def test_running_totals_survive_restarts_without_double_counting(spark):
     from decimal import Decimal as D
 
-    from emporia.sources.tables import TableSpec, read_table
-    from emporia.streaming.order_lines import MONTH_TOTALS_DDL, stream_province_month_totals
+    from emporia.streaming.batches import newest_rows
+    from emporia.streaming.order_lines import MONTH_KEYS, MONTH_TOTALS_DDL, stream_province_month_totals
 
     root = fresh_dir(spark, "t-stream-restart")
     ddl = DDL["fact_order_detail"]
@@ -54,5 +54,16 @@ def test_running_totals_survive_restarts_without_double_counting(spark):
     for _ in range(2):  # a restart after new files, then one with nothing new
         stream_province_month_totals(spark, f"{root}/landing/*", province, region, table, ckpt)
         got = {(r.month, r.province_id): (r.amount, r.total_count)
-               for r in read_table(spark, TableSpec(table, schema=MONTH_TOTALS_DDL, partition_by=("year",))).collect()}
+               for r in newest_rows(spark, table, MONTH_TOTALS_DDL, MONTH_KEYS).collect()}
         assert got == {(1, 1): (D("20.00"), 3), (2, 2): (D("5.00"), 3)}
+
+
+def test_a_batch_that_failed_part_way_is_replaced_by_its_replay(spark):
+    from emporia.streaming.batches import newest_rows, write_batch
+
+    path, ddl = fresh_dir(spark, "t-batches"), "id INT, total INT"
+    write_batch(spark.createDataFrame([(1, 10), (2, 20)], ddl), path, 0)
+    # Made up: the first attempt at batch 1 got only one of its two rows written.
+    write_batch(spark.createDataFrame([(1, 15)], ddl), path, 1)
+    write_batch(spark.createDataFrame([(1, 15), (3, 30)], ddl), path, 1)
+    assert {tuple(r) for r in newest_rows(spark, path, ddl, ["id"]).collect()} == {(1, 15), (2, 20), (3, 30)}

@@ -161,6 +161,35 @@ def test_summary_refresh_is_idempotent_per_load_day(spark, data_dir):
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
 
 
+def test_refresh_catches_up_after_skipped_nights_and_a_stopped_first_build(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from emporia.plans.consumption import LOAD_TOTALS_TABLE, province_month_consumption, refresh_summary
+    from emporia.sources.tables import read_export
+    folder = os.path.join(data_dir, "sf0.001")
+    fact = read_export(spark, folder, "fact_order_detail")
+    province, region = read_export(spark, folder, "dim_province"), read_export(spark, folder, "dim_region")
+    wh = Warehouse(spark, fresh_dir(spark, "t-refresh-skipped"))
+    # Made up: what a first build leaves that stopped before its commit.
+    spark.range(3).write.parquet(wh.path(LOAD_TOTALS_TABLE) + "/_temporary/0")
+    refresh_summary(wh, fact.filter(F.col("etl_date") <= "20201226"), province, region, "20201226")
+    got = refresh_summary(wh, fact, province, region, "20201230").collect()
+    want = province_month_consumption(fact, province, region).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+
+
+def test_a_rerun_that_loads_nothing_empties_the_partition(spark):
+    wh = Warehouse(spark, fresh_dir(spark, "t-empty-load"))
+    stored = spark.createDataFrame([_user(1, T(2020, 1, 1, 10), T(2020, 1, 1), "20200101")], DDL["ods_user_info"])
+    stored.write.partitionBy("etl_date").parquet(wh.path("ods_user_info"))
+    changed = spark.createDataFrame([_user(2, T(2020, 1, 2), T(2020, 1, 1))], DDL["user_info"])
+    assert run_ingest_users(wh, changed, "20200102").count() == 1
+    assert run_ingest_users(wh, changed.limit(0), "20200102").count() == 0
+    assert wh.read("ods_user_info").count() == 1
+
+
 def test_refresh_drops_totals_of_a_load_day_that_emptied(spark, data_dir):
     import os
 
