@@ -234,18 +234,18 @@ def remove_repeated(docs: DataFrame, length: int = 200, most_segments: int = MOS
     spark = docs.sparkSession
     work = fresh_dir(spark, "repeated-passages")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text"))
-    docs.mapInArrow(_find_segments(length), "doc_id long, text_key long, start int, end int, anchor long").write.parquet(f"{work}/anchors")
+    docs.mapInArrow(_find_segments(length), "doc_id long, text_key long, start int, end int, anchor long").write.option("compression", "zstd").parquet(f"{work}/anchors")
     anchors = spark.read.parquet(f"{work}/anchors")
     again = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     listed = (anchors.join(again, "anchor").groupBy("doc_id", "text_key")
                      .agg(F.collect_set(F.struct("start", "end", "anchor")).alias("listed")))
     (_with(docs, listed, "inner").select("doc_id", "text_key", "text", "listed")
          .mapInArrow(_cut_segments, "doc_id long, text_key long, start int, anchor long, segment binary, bytes binary")
-         .write.parquet(f"{work}/segments"))
+         .write.option("compression", "zstd").parquet(f"{work}/segments"))
     found = spark.read.parquet(f"{work}/segments")
 
     distinct = found.groupBy("anchor", "segment").agg(F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("copies"))
-    distinct.write.parquet(f"{work}/distinct")
+    distinct.write.option("compression", "zstd").parquet(f"{work}/distinct")
     distinct = spark.read.parquet(f"{work}/distinct")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.length("bytes").cast("int").alias("end")))
     ranges = distinct.where("copies > 1").select("segment", whole.cast(_LISTED).alias("ranges"))
