@@ -145,10 +145,32 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                   .select("doc_id", "n_shingles", "component_id", "kept", "text_key"))
 
 
+def _singles(sets: DataFrame) -> DataFrame:
+    """``node, singles``: how many shingles of each of ``sets (node, shingles)`` no other set has.
+
+    Shingles are counted by half their hash. Where two halves meet, a shingle counts as
+    shared, so the number is never too high.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, shingles in zip(batch.column(0).to_pylist(), batch.column(1)):
+                half = np.frombuffer(shingles.as_buffer(), np.uint64).astype(np.uint32).view(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(half), pa.array(np.full(len(half), node))], ["half", "node"])
+
+    seen = sets.select("node", "shingles").mapInArrow(run, "half int, node long")
+    return (seen.groupBy("half").agg(F.count(F.lit(1)).alias("times"), F.min("node").alias("node"))
+                .where("times = 1").groupBy("node").agg(F.count(F.lit(1)).alias("singles")))
+
+
 def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, work: str, size: int,
            percent: int) -> DataFrame:
-    """``node, root`` of all nodes that confirmed links join, by rounds of pivots."""
-    met = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    """``node, root`` of all nodes that confirmed links join, by rounds of pivots.
+
+    After the first round, the shingles that only one of the remaining nodes has are counted.
+    They are in no intersection, so a pair whose other shingles cannot reach the threshold is
+    no link and is not compared. The first pivot is the node with the fewest such shingles.
+    """
+    met = nodes.select("node", "n_shingles", F.col("n_shingles").alias("common"), F.explode("bands").alias("bucket"))
     shared = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     met.join(shared.select("bucket"), "bucket").write.parquet(f"{work}/buckets-0")
     buckets = spark.read.parquet(f"{work}/buckets-0")
@@ -164,26 +186,35 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, work: str, si
         turn += 1
         # Only buckets that still hold several groups go on.
         placed = buckets.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        typical = F.struct((-F.col("common") / F.col("n_shingles")).alias("rank"), "node")
         open_ = (placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                              F.count(F.lit(1)).alias("members"), F.min("node").alias("first"))
+                                              F.count(F.lit(1)).alias("members"), F.min(typical)["node"].alias("first"))
                        .where("low != high").select("bucket", "members", "first"))
-        chosen = (F.col("node") == F.col("first")) | (
-            F.pmod(F.xxhash64("node", F.lit(turn)), F.col("members")) < pivots - 1)
+        # A node's draw is the same in all its buckets, so they mostly name the same pivots.
+        draw = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 30)) / (1 << 30)
+        chosen = (F.col("node") == F.col("first")) | (draw * F.col("members") < pivots - 1)
         (placed.join(open_, "bucket").withColumn("pivot", chosen).drop("members", "first")
                .write.parquet(f"{work}/buckets-{turn}"))
         buckets = spark.read.parquet(f"{work}/buckets-{turn}")
         if buckets.isEmpty():
             return groups
         a, b = buckets.where("pivot").alias("a"), buckets.alias("b")
-        small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
+        # The most that both can share, and the least that their union then holds.
+        most = F.least("a.common", "b.common")
+        least = F.col("a.n_shingles") + F.col("b.n_shingles") - most
         pairs = (a.join(b, F.col("a.bucket") == F.col("b.bucket"))
-                  .where((F.col("a.root") != F.col("b.root")) & (100 * small >= percent * large))
+                  .where((F.col("a.root") != F.col("b.root")) & (100 * most >= percent * least))
                   .select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b"))
                   .distinct())
         found = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
                       .select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long"))
         groups = components(found.unionByName(groups.toDF("a", "b")))
-        buckets = buckets.where("not pivot").select("node", "n_shingles", "bucket")
+        buckets = buckets.where("not pivot").select("node", "n_shingles", "common", "bucket")
+        if turn == 1:
+            left = sets.join(buckets.select("node").distinct(), "node", "left_semi")
+            _singles(left).write.parquet(f"{work}/singles")
+            buckets = (buckets.join(spark.read.parquet(f"{work}/singles"), "node", "left")
+                              .withColumn("common", F.col("n_shingles") - F.coalesce("singles", F.lit(0))).drop("singles"))
         pivots *= 8
 
 
