@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,9 +154,12 @@ def _singles(sets: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, shingles in zip(batch.column(0).to_pylist(), batch.column(1)):
-                half = np.frombuffer(shingles.as_buffer(), np.uint64).astype(np.uint32).view(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(half), pa.array(np.full(len(half), node))], ["half", "node"])
+            nodes, sizes = batch.column(0).to_numpy(), pc.binary_length(batch.column(1)).to_numpy() // 8
+            for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(np.cumsum(sizes) >> 18)) + 1):
+                halves = [np.frombuffer(batch.column(1)[i].as_buffer(), np.uint64).astype(np.uint32) for i in rows.tolist()]
+                if halves:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(halves).view(np.int32)),
+                                                      pa.array(np.repeat(nodes[rows], sizes[rows]))], ["half", "node"])
 
     seen = sets.select("node", "shingles").mapInArrow(run, "half int, node long")
     return (seen.groupBy("half").agg(F.count(F.lit(1)).alias("times"), F.min("node").alias("node"))
@@ -166,11 +170,13 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, work: str, si
            percent: int) -> DataFrame:
     """``node, root`` of all nodes that confirmed links join, by rounds of pivots.
 
-    After the first round, the shingles that only one of the remaining nodes has are counted.
-    They are in no intersection, so a pair whose other shingles cannot reach the threshold is
-    no link and is not compared. The first pivot is the node with the fewest such shingles.
+    Shingles that only one node has are in no intersection. What a node has besides them
+    (``common``) bounds its similarity to any other, so pairs that cannot reach the threshold
+    are not compared, and nodes that reach it with no member of a bucket leave the bucket.
+    The first pivot is the node with the smallest share of such shingles: in a group of edited
+    copies that is the one closest to their original, which most of the others are linked to.
     """
-    met = nodes.select("node", "n_shingles", F.col("n_shingles").alias("common"), F.explode("bands").alias("bucket"))
+    met = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = met.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     met.join(shared.select("bucket"), "bucket").write.parquet(f"{work}/buckets-0")
     buckets = spark.read.parquet(f"{work}/buckets-0")
@@ -179,6 +185,9 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, work: str, si
            .mapInArrow(_full_sets(size), "node long, shingles binary").dropDuplicates(["node"])
            .write.parquet(f"{work}/sets"))
     sets = spark.read.parquet(f"{work}/sets")
+    _singles(sets).write.parquet(f"{work}/singles")
+    buckets = (buckets.join(spark.read.parquet(f"{work}/singles"), "node", "left")
+                      .withColumn("common", F.col("n_shingles") - F.coalesce("singles", F.lit(0))).drop("singles"))
 
     groups = spark.createDataFrame([], "node long, root long")
     pivots, turn = 1, 0
@@ -188,12 +197,15 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, work: str, si
         placed = buckets.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
         typical = F.struct((-F.col("common") / F.col("n_shingles")).alias("rank"), "node")
         open_ = (placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                              F.count(F.lit(1)).alias("members"), F.min(typical)["node"].alias("first"))
-                       .where("low != high").select("bucket", "members", "first"))
+                                              F.count(F.lit(1)).alias("members"), F.min("n_shingles").alias("shortest"),
+                                              F.min(typical)["node"].alias("first"))
+                       .where("low != high").drop("low", "high"))
+        joint = F.col("n_shingles") + F.greatest(F.col("shortest") - F.col("common"), F.lit(0))
         # A node's draw is the same in all its buckets, so they mostly name the same pivots.
         draw = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 30)) / (1 << 30)
         chosen = (F.col("node") == F.col("first")) | (draw * F.col("members") < pivots - 1)
-        (placed.join(open_, "bucket").withColumn("pivot", chosen).drop("members", "first")
+        (placed.join(open_, "bucket").where(100 * F.col("common") >= percent * joint)
+               .withColumn("pivot", chosen).drop("members", "shortest", "first")
                .write.parquet(f"{work}/buckets-{turn}"))
         buckets = spark.read.parquet(f"{work}/buckets-{turn}")
         if buckets.isEmpty():
@@ -210,11 +222,6 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, work: str, si
                       .select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long"))
         groups = components(found.unionByName(groups.toDF("a", "b")))
         buckets = buckets.where("not pivot").select("node", "n_shingles", "common", "bucket")
-        if turn == 1:
-            left = sets.join(buckets.select("node").distinct(), "node", "left_semi")
-            _singles(left).write.parquet(f"{work}/singles")
-            buckets = (buckets.join(spark.read.parquet(f"{work}/singles"), "node", "left")
-                              .withColumn("common", F.col("n_shingles") - F.coalesce("singles", F.lit(0))).drop("singles"))
         pivots *= 8
 
 
