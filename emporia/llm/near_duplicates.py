@@ -31,6 +31,8 @@ from emporia.session import fresh_dir
 # of 5e-6, sets with 0.2 share one with 3e-3. The length must be a prime for the permutations.
 BANDS, BAND_ROWS, SIGNATURE = 40, 6, 241
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# Words of 64 bits in a set's parity sketch; it tells sets of up to about 1,300 shingles apart well.
+PARITY_WORDS = 16
 
 
 def superminhash(sets: list[np.ndarray], length: int = SIGNATURE) -> np.ndarray:
@@ -86,6 +88,17 @@ def _sign(size: int):
     return run
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls into each of 1,024 classes, as 64-bit words.
+
+    Shingles that two sets share cancel out, so their sketches differ in at most as many bits
+    as the sets differ in shingles.
+    """
+    classes = PARITY_WORDS * 64
+    counts = np.bincount((shingles % np.uint64(classes)).astype(np.int64), minlength=classes)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _full_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,7 +107,8 @@ def _full_sets(size: int):
                 same = [i for i, s in enumerate(sets) if _set_key(s) == keys[i]]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, len(sets)).take(pa.array(same, pa.int64())),
-                    pa.array([sets[i].tobytes() for i in same], pa.binary())], ["node", "shingles"])
+                    pa.array([sets[i].tobytes() for i in same], pa.binary()),
+                    pa.array([parity_sketch(sets[i]) for i in same], pa.list_(pa.int64()))], ["node", "shingles", "parity"])
     return run
 
 
@@ -173,6 +187,7 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, work: str, si
     Shingles that only one node has are in no intersection. What a node has besides them
     (``common``) bounds its similarity to any other, so pairs that cannot reach the threshold
     are not compared, and nodes that reach it with no member of a bucket leave the bucket.
+    Neither are pairs whose parity sketches differ in more bits than linked sets do in shingles.
     The first pivot is the node with the smallest share of such shingles: in a group of edited
     copies that is the one closest to their original, which most of the others are linked to.
     """
@@ -182,7 +197,7 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, work: str, si
     buckets = spark.read.parquet(f"{work}/buckets-0")
     wanted = buckets.select("node").distinct().join(nodes.select("node", "set_key", "doc_id"), "node")
     (wanted.join(docs, "doc_id").select("node", "set_key", "text")
-           .mapInArrow(_full_sets(size), "node long, shingles binary").dropDuplicates(["node"])
+           .mapInArrow(_full_sets(size), "node long, shingles binary, parity array<long>").dropDuplicates(["node"])
            .write.parquet(f"{work}/sets"))
     sets = spark.read.parquet(f"{work}/sets")
     _singles(sets).write.parquet(f"{work}/singles")
@@ -210,15 +225,19 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, work: str, si
         buckets = spark.read.parquet(f"{work}/buckets-{turn}")
         if buckets.isEmpty():
             return groups
-        a, b = buckets.where("pivot").alias("a"), buckets.alias("b")
+        sketched = buckets.join(sets.select("node", "parity"), "node")
+        a, b = sketched.where("pivot").alias("a"), sketched.alias("b")
         # The most that both can share, and the least that their union then holds.
         most = F.least("a.common", "b.common")
         least = F.col("a.n_shingles") + F.col("b.n_shingles") - most
+        apart = sum(F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_WORDS))
+        near = (100 + percent) * apart <= (100 - percent) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
         pairs = (a.join(b, F.col("a.bucket") == F.col("b.bucket"))
-                  .where((F.col("a.root") != F.col("b.root")) & (100 * most >= percent * least))
+                  .where((F.col("a.root") != F.col("b.root")) & (100 * most >= percent * least) & near)
                   .select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b"))
                   .distinct())
-        found = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+        full = sets.select("node", "shingles")
+        found = (pairs.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
                       .select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long"))
         groups = components(found.unionByName(groups.toDF("a", "b")))
         buckets = buckets.where("not pivot").select("node", "n_shingles", "common", "bucket")

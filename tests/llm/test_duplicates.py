@@ -4,12 +4,13 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from emporia.llm.decisions import keep_rows
 from emporia.llm.exact_duplicates import exact_duplicates
 from emporia.llm.grouping import components
-from emporia.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from emporia.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, parity_sketch
 from emporia.llm.repeated_passages import remove_repeated
 
 DDL = "doc_id long, text string, kept string, root string"
@@ -116,3 +117,13 @@ def test_repeated_passages_equal_brute_force(spark, most_segments):
 def test_empty_tables(spark):
     none = _frame(spark, ODD).limit(0)
     assert near_duplicate_groups(none).count() == exact_duplicates(none).count() == remove_repeated(none).count() == 0
+
+
+def test_parity_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    random = np.random.default_rng(3)
+    for size in (0, 1, 50, 3000):
+        a, b = random.integers(0, 1 << 63, (2, size), dtype=np.uint64)
+        b[:size // 2] = a[:size // 2]
+        bits = np.bitwise_count(parity_sketch(a) ^ parity_sketch(b)).sum()
+        assert bits <= len(np.setxor1d(a, b))
+        assert size != 50 or bits > 25
