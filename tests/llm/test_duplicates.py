@@ -124,6 +124,6 @@ def test_parity_sketches_differ_in_no_more_bits_than_sets_in_shingles():
     for size in (0, 1, 50, 3000):
         a, b = random.integers(0, 1 << 63, (2, size), dtype=np.uint64)
         b[:size // 2] = a[:size // 2]
-        bits = np.bitwise_count(parity_sketch(a) ^ parity_sketch(b)).sum()
+        bits = np.bitwise_count((parity_sketch(a) ^ parity_sketch(b)).view(np.uint64)).sum()
         assert bits <= len(np.setxor1d(a, b))
         assert size != 50 or bits > 25
