@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES, SLICE_ROWS = 1 << 20, 1 << 11
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -41,7 +41,7 @@ def _power(base: np.uint64, name: str, n: int) -> np.ndarray:
 
 
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into row ranges of about ``slice_bytes`` of text.
+    """Cut a string column into ranges of up to SLICE_ROWS rows and about ``slice_bytes`` of text.
 
     Yields ``first row, end row, bytes, offsets`` with offsets relative to the bytes. A
     longer text is a slice of its own; NULL counts as empty.
@@ -53,6 +53,7 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + slice_bytes, "right")) - 1)
+        end = min(end, row + SLICE_ROWS)
         yield row, end, data[bounds[row]:bounds[end]], bounds[row:end + 1] - bounds[row]
         row = end
 
