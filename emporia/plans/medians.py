@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.functions.dates import in_year
-from emporia.operators.aggregates import median_of_counts, value_counts
+from emporia.operators.aggregates import exact_median, median_of_counts, value_counts
 from emporia.operators.joins import with_dimension
 from emporia.session import fresh_dir
 from emporia.sources.sinks import write_table
@@ -63,6 +63,14 @@ def province_region_median(fact: DataFrame, province: DataFrame, region: DataFra
                   .select(*MEDIAN_COLUMNS))
 
 
+def region_medians(fact: DataFrame, region: DataFrame, year: int = 2020) -> DataFrame:
+    """Median line amount of each current region that has lines in the year."""
+    lines = in_year(fact, "order_date", year).where(F.col("region_id").isNotNull())
+    medians = exact_median(lines, ["region_id"], "final_total_amount", "regionmedian")
+    return (with_dimension(medians, region, "region_id", ["region_name"])
+            .select("region_id", "region_name", "regionmedian"))
+
+
 def median_report(medians: DataFrame, n: int = 5) -> DataFrame:
     """The first n median rows by region (NULL last) and province."""
     return medians.orderBy(F.col("region_id").asc_nulls_last(), F.col("province_id")).limit(n)
@@ -101,6 +109,12 @@ def median_report_job(spark: SparkSession, export_dir: str) -> DataFrame:
     return median_report(province_region_median(*_inputs(spark, export_dir)))
 
 
+def region_median_report_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Exact median line amount of every region for 2020."""
+    return region_medians(read_export(spark, export_dir, "fact_order_detail"),
+                          read_export(spark, export_dir, "dim_region"))
+
+
 def province_region_median_approx_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """Approximate province and region medians within a rank bound."""
     return province_region_median(*_inputs(spark, export_dir), exact=False)
@@ -129,6 +143,14 @@ SELECT pm.province_id, pm.province_name, pm.region_id, rm.region_name, pm.provin
        rm.regionmedian
 FROM pm LEFT JOIN rm ON pm.region_id = rm.region_id"""
 
+REGION_MEDIAN_REPORT_SQL = """
+SELECT f.region_id, r.region_name, median(CAST(f.final_total_amount AS DOUBLE)) AS regionmedian
+FROM fact_order_detail f JOIN dim_region r ON f.region_id = r.id
+WHERE r.etl_date = (SELECT max(etl_date) FROM dim_region)
+  AND f.order_date >= TIMESTAMP '2020-01-01 00:00:00'
+  AND f.order_date < TIMESTAMP '2021-01-01 00:00:00'
+GROUP BY 1, 2"""
+
 MEDIAN_REPORT_SQL = PROVINCE_REGION_MEDIAN_SQL + """
 ORDER BY pm.region_id NULLS LAST, pm.province_id
 LIMIT 5"""

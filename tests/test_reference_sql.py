@@ -74,6 +74,7 @@ CASES = {
     "sku_revenue_median": (products.sku_revenue_median_job, products.SKU_REVENUE_MEDIAN_SQL),
     "province_region_median": (medians.province_region_median_job, medians.PROVINCE_REGION_MEDIAN_SQL),
     "median_report": (medians.median_report_job, medians.MEDIAN_REPORT_SQL),
+    "region_median_report": (medians.region_median_report_job, medians.REGION_MEDIAN_REPORT_SQL),
     "stream_user_current_state": (current_state.stream_user_current_state_job,
                                   current_state.STREAM_USER_CURRENT_STATE_SQL),
     "stream_province_month_consumption": (order_lines.stream_province_month_consumption_job,
