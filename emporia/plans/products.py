@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from emporia.functions.dates import in_year
 from emporia.operators.aggregates import exact_median
+from emporia.operators.indexing import ordinal
 from emporia.operators.joins import with_dimension
-from emporia.operators.windows import rank_within, top_n, top_n_within
+from emporia.operators.windows import top_n, top_n_within
 from emporia.session import fresh_dir
 from emporia.sources.sinks import write_table
 from emporia.sources.tables import read_export
@@ -79,14 +80,22 @@ def top_products_by_region(fact: DataFrame, region: DataFrame, year: int = 2020,
 
 
 def sku_month_sales(fact: DataFrame) -> DataFrame:
-    """Monthly lines, units and revenue per SKU, ranked by revenue within the month."""
+    """Monthly lines, units and revenue per SKU, ranked by revenue within the month.
+
+    Ranks come from global positions, so a month with many SKUs is spread over tasks.
+    """
     groups = (fact.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"),
                            "sku_id")
                   .agg(F.count(F.lit(1)).alias("lines"), F.sum("sku_num").alias("units"),
                        F.sum("final_total_amount").alias("revenue")))
-    ranked = rank_within(groups, ["year", "month"],
-                         [F.col("revenue").desc_nulls_last(), F.col("sku_id")])
-    return ranked.select("year", "month", "sku_id", "lines", "units", "revenue", "sequence")
+    placed = ordinal(groups, [F.col("year"), F.col("month"), F.col("revenue").desc_nulls_last(),
+                              F.col("sku_id")], "position")
+    # One row per calendar month, so it is always small enough to broadcast.
+    firsts = placed.groupBy(F.col("year").alias("y"), F.col("month").alias("m")).agg(F.min("position").alias("first"))
+    same_month = F.col("year").eqNullSafe(F.col("y")) & F.col("month").eqNullSafe(F.col("m"))
+    return (placed.join(F.broadcast(firsts), same_month)
+                  .select("year", "month", "sku_id", "lines", "units", "revenue",
+                          (F.col("position") - F.col("first") + 1).cast("int").alias("sequence")))
 
 
 def _buyers(orders: DataFrame) -> DataFrame:
