@@ -3,7 +3,9 @@
 A document's words are hashed in shingles of five. A passage that is similar enough to an
 item shares most shingles with it, so a look at every few words already finds all documents
 that can contain one. In those, wherever a shingle also occurs in an item, the window of the
-item's size that lines up with it is cut out. Distinct windows get a SimHash
+item's size that lines up with it is cut out. A window that would reach over the text's
+beginning or end is moved inside; a text shorter than the item is one window. Distinct
+windows get a SimHash
 fingerprint and meet the items through a multi-index: both fingerprints are cut into eight
 blocks, and two that differ in at most ``RADIUS`` bits must differ in at most two bits of
 some block. Every pair found is then decided by its exact weighted shingle similarity.
@@ -57,7 +59,8 @@ def widest_step(counts: list[int], percent: int) -> int:
     """How far apart shingles may be looked at without passing over a similar window.
 
     Two windows of ``n`` shingles with the similarity ``p`` differ in at most ``n (1-p) / (1+p)``
-    of them, so a window needs more places looked at than that.
+    of them, so a window needs more places looked at than that. Each shingle that a shorter text
+    lacks leaves it ``1 / (1+p)`` fewer to differ in, but at most half a place fewer looked at.
     """
     step = 1
     while all(n // (step + 1) > n * (100 - percent) // (100 + percent) for n in counts):
@@ -68,9 +71,9 @@ def widest_step(counts: list[int], percent: int) -> int:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, item_id, start_word, n_words, similarity``: items that documents contain.
 
-    One row per document and item, for the best window: the item's number of words from
-    ``start_word`` on, whose shingles, counted with their repetitions, share at least
-    ``percent`` hundredths of the joint count. Items with fewer than five words are compared
+    One row per document and item, for the best window: ``n_words`` words from ``start_word``
+    on, as many as the item has or the whole of a shorter text, whose shingles, counted with
+    their repetitions, share at least ``percent`` hundredths of the joint count. Items with fewer than five words are compared
     as a whole. NULL and blank texts match nothing. Rows that repeat an id are judged
     together. Other columns of either input are ignored.
     """
@@ -82,11 +85,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 80)
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, start_word int, n_words int, similarity double")
 
     def window(first: Column) -> Column:
-        """The shingles of a window of n_words words; short items fix the shingle size."""
+        """The shingles of a window of n_words words, or all there are; short items fix the shingle size."""
         cases = F.when(F.lit(False), F.array().cast("array<bigint>"))
         for k in sizes:
             own = F.col("n_words") >= k if k == SHINGLE_WORDS else F.col("n_words") == k
-            cases = cases.when(own, _shingles(first, F.col("n_words") - k + 1, k))
+            cases = cases.when(own, _shingles(first, F.least("n_words", F.size("words")) - k + 1, k))
         return cases
 
     items = materialize(items.withColumn("shingles", window(F.lit(0))).drop("words")
@@ -110,8 +113,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 80)
         own = F.greatest(F.col("size") - k + 1, F.lit(0))
         at = F.when((F.col("place") >= before) & (F.col("place") < before + own), F.col("place") - before)
         start, before = (at if start is None else F.coalesce(start, at)), before + own
-    windows = (places.join(known, "shingle").select("doc_id", "n_words", "size", (start - F.col("offset")).alias("start"))
-                     .where("start >= 0 and start + n_words <= size")
+    last = F.greatest(F.col("size") - F.col("n_words"), F.lit(0))
+    inside = F.least(F.greatest(start - F.col("offset"), F.lit(0)), last)
+    windows = (places.join(known, "shingle").select("doc_id", "n_words", inside.alias("start"))
                      .groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_words")).alias("windows"))
                      .withColumnRenamed("doc_id", "found_id"))
     # The texts are joined, not their words, which take several times the room.
@@ -119,17 +123,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 80)
                           .select("doc_id", _words("text").alias("words"), "windows")
                           .select("doc_id", "words", F.explode("windows").alias("window"))
                           .select("doc_id", "words", "window.*")
-                          .where("start + n_words <= size(words)")
-                          .select("doc_id", "start", "n_words", window(F.col("start")).alias("shingles")))
+                          .where("start <= greatest(size(words) - n_words, 0)")
+                          .select("doc_id", "start", "n_words", F.least("n_words", F.size("words")).alias("width"),
+                                  window(F.col("start")).alias("shingles")))
 
     fingerprints = cut.select("n_words", "shingles").distinct().withColumn("fingerprint", F.expr(_SIMHASH))
     matched = _near_items(fingerprints, items).withColumn("shared", F.expr(_SHARED))
     joint = F.size("shingles") + F.size("item_shingles") - F.col("shared")
     matched = (matched.where(100 * F.col("shared") >= percent * joint)
                       .select("n_words", "shingles", "item_id", (F.col("shared") / joint).alias("similarity")))
-    best = F.max(F.struct("similarity", -F.col("start"), "n_words")).alias("best")
+    best = F.max(F.struct("similarity", -F.col("start"), "width")).alias("best")
     return (cut.join(matched, ["n_words", "shingles"]).groupBy("doc_id", "item_id").agg(best)
-               .select("doc_id", "item_id", (-F.col("best.col2")).alias("start_word"), "best.n_words", "best.similarity"))
+               .select("doc_id", "item_id", (-F.col("best.col2")).alias("start_word"), F.col("best.width").alias("n_words"), "best.similarity"))
 
 
 def _near_items(windows: DataFrame, items: DataFrame) -> DataFrame:

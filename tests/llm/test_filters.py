@@ -48,6 +48,18 @@ def test_benchmark_items_are_found_wherever_they_lie(spark):
     assert benchmark_matches(docs, bench.limit(0)).count() == benchmark_matches(docs.limit(0), bench).count() == 0
 
 
+def test_items_cut_off_by_the_edge_of_a_text_are_found(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(500)]
+    item, other = rng.choices(words, k=40), rng.choices(words, k=30)
+    texts = [item[1:] + other, other + item[:-1], item[1:], item[:20] + item[21:], item[:30], item[:4]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(70, " ".join(item))], "item_id long, text string")
+    got = [tuple(r) for r in benchmark_matches(docs, bench).orderBy("doc_id").collect()]
+    assert got == [(0, 70, 0, 40, 35 / 37), (1, 70, 29, 40, 35 / 37), (2, 70, 0, 39, 35 / 36)]
+    assert [r.doc_id for r in clean_documents(docs, bench).orderBy("doc_id").collect()] == [3, 4, 5]
+
+
 def test_looked_at_places_never_pass_over_a_similar_window():
     assert widest_step([11, 46], 80) == 5
     assert widest_step([1], 80) == 1
