@@ -1,6 +1,7 @@
 """SentencePiece encoding with the best few segmentations, and decoding.
 
-No piece spans a space, so a text's lattice falls apart into one small lattice per word.
+No piece has a space after another character, so a text's lattice falls apart into one small
+lattice per word, together with all spaces before it.
 For each word the forward Viterbi pass gives the best score up to every position. These
 scores are an exact heuristic for an A* search that walks back from the word's end, which
 therefore pops its segmentations in order of their scores. The document's own ranking then
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from bisect import insort
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -132,6 +134,17 @@ class Pieces:
         return out
 
 
+def words(text: str) -> list[str]:
+    """The words of ``text``, each with the spaces before it but for one, which every word has.
+
+    The first word gets that space too. A literal U+2581 is a space, as it is in the pieces.
+    """
+    text = text.replace(SPACE, " ")
+    if "  " not in text and text[:1] != " ":
+        return text.split(" ")
+    return re.findall(" ( *[^ ]*)", " " + text)
+
+
 def combine(losses: list[float], ranked: Callable[[int], Sequence], n: int) -> list[tuple[float, list[tuple[int, int]]]]:
     """The ``n`` best choices of one segmentation per word, as (loss, [(word, choice), ...]).
 
@@ -175,7 +188,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, n_best: int = 2) -> DataFr
         known: dict[str, tuple] = {}
 
         def look_up(word: str) -> tuple:
-            ranked = tuple(pieces.segmentations(SPACE + word, n_best))
+            ranked = tuple(pieces.segmentations(SPACE + word.replace(" ", SPACE), n_best))
             loss = ranked[0][0] - ranked[1][0] if len(ranked) > 1 else float("inf")
             found = (ranked[0][1], ranked[0][0], loss, ranked)
             if len(known) < REMEMBERED_WORDS and len(word) < 64:
@@ -183,13 +196,13 @@ def encode_documents(docs: DataFrame, pieces: Pieces, n_best: int = 2) -> DataFr
             return found
 
         def encode(text: str) -> tuple[list[int], float, list[dict]]:
-            words = [known.get(word) or look_up(word) for word in text.split(" ")]
-            score, others = sum(map(score_of, words)), []
-            for lost, changes in combine(list(map(loss_of, words)), lambda w: words[w][3], n_best)[1:]:
+            found = [known.get(word) or look_up(word) for word in words(text)]
+            score, others = sum(map(score_of, found)), []
+            for lost, changes in combine(list(map(loss_of, found)), lambda w: found[w][3], n_best)[1:]:
                 others.append({"score": score - lost, "changes": [
-                    {"at": sum(map(len, map(ids_of, words[:w]))), "length": len(words[w][0]), "ids": words[w][3][c][1]}
+                    {"at": sum(map(len, map(ids_of, found[:w]))), "length": len(found[w][0]), "ids": found[w][3][c][1]}
                     for w, c in changes]})
-            return list(chain.from_iterable(map(ids_of, words))), score, others
+            return list(chain.from_iterable(map(ids_of, found))), score, others
 
         for batch in batches:
             for row, end, _, _ in text_slices(batch.column(1)):

@@ -56,6 +56,11 @@ def test_segmentations_are_the_best_of_all_and_decode_to_the_text(spark):
     for word in ("hello", "", "x😀y", "aaaaaa"):
         best = sorted(every(SPACE + word), reverse=True)[:4]
         assert [s for s, _ in pieces.segmentations(SPACE + word, 4)] == pytest.approx(best)
+    spaced = ["if x:", "a   b", "    is  it", "  ", "x ▁ y "]
+    table = spark.createDataFrame(list(enumerate(spaced)), "doc_id long, text string")
+    for row in encode_documents(table, pieces, n_best=3).collect():
+        best = sorted(every((SPACE + spaced[row.doc_id]).replace(" ", SPACE)), reverse=True)[:3]
+        assert [row.score, *[o.score for o in row.others]] == pytest.approx(best, rel=0, abs=1e-3)
     encoded = encode_documents(_documents(spark), pieces, n_best=3)
     decoded = {r.doc_id: r.text for r in decode_documents(encoded, pieces).collect()}
     assert decoded == {r.doc_id: r.text or "" for r in _documents(spark).collect()}
