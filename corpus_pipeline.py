@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporia.llm.decontamination import clean_documents
 from emporia.llm.exact_duplicates import drop_exact_duplicates
 from emporia.llm.near_duplicates import drop_near_duplicates
-from emporia.llm.pieces import Pieces, default_model, encode_documents
+from emporia.llm.pieces import Pieces, default_model, encode_and_decode
 from emporia.llm.quality import keep_good
 from emporia.session import fresh_dir
 
@@ -37,8 +37,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of every remaining document, with the next best segmentation."""
-    return encode_documents(docs, Pieces.load(default_model()))
+    """Piece ids of every remaining document, with the next best segmentations and the decoded text."""
+    return encode_and_decode(docs, Pieces.load(default_model()))
 
 
 STAGES = [

@@ -24,13 +24,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from emporia.llm.hashing import text_slices
 
 SPACE = "▁"
 # What an unknown character costs beyond the worst piece, as in SentencePiece's unigram models.
 UNKNOWN_PENALTY = 10.0
-# Words whose segmentations a task remembers (about 100 MB).
+# Words whose segmentations a task remembers (about 200 MB with five segmentations each).
 REMEMBERED_WORDS = 250_000
 
 
@@ -170,7 +171,7 @@ _ENCODED = ("ids array<int>, score double, "
             "others array<struct<score:double,changes:array<struct<at:int,length:int,ids:array<int>>>>>")
 
 
-def encode_documents(docs: DataFrame, pieces: Pieces, n_best: int = 2) -> DataFrame:
+def encode_documents(docs: DataFrame, pieces: Pieces, n_best: int = 5) -> DataFrame:
     """``doc_id, ids, score, others``: every text's best segmentation and the next ones.
 
     ``others`` holds up to ``n_best - 1`` further segmentations, each as its score and its
@@ -219,18 +220,25 @@ def encode_documents(docs: DataFrame, pieces: Pieces, n_best: int = 2) -> DataFr
 
 
 def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
-    """``doc_id, text`` from ``doc_id, ids``; NULL ids give an empty text.
+    """All columns of ``encoded`` and ``text``, decoded from ``ids``; NULL ids give an empty text.
 
     The text equals the encoded one, except that a literal U+2581 comes back as a space.
     """
+    at_ids = encoded.columns.index("ids")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 100):
                 part = batch.slice(at, 100)
-                texts = [pieces.decode(ids) if ids else "" for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+                texts = [pieces.decode(ids) if ids else "" for ids in part.column(at_ids).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
+
+    return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("text", StringType())]))
+
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+def encode_and_decode(docs: DataFrame, pieces: Pieces) -> DataFrame:
+    """The five best segmentations of every text, and the text that the best one gives back."""
+    return decode_documents(encode_documents(docs, pieces), pieces)
 
 
 def default_model() -> str:
@@ -239,5 +247,5 @@ def default_model() -> str:
 
 
 def encode_documents_job(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The exported documents' two best segmentations."""
-    return encode_documents(spark.read.parquet(f"{export_dir}/documents.parquet"), Pieces.load(default_model()))
+    """The exported documents' five best segmentations and their decoded texts."""
+    return encode_and_decode(spark.read.parquet(f"{export_dir}/documents.parquet"), Pieces.load(default_model()))

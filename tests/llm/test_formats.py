@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
-from emporia.llm.pieces import SPACE, Pieces, decode_documents, default_model, encode_documents
+from emporia.llm.pieces import SPACE, Pieces, decode_documents, default_model, encode_documents, encode_documents_job
 from emporia.llm.preferences import format_preferences
 from emporia.llm.token_files import TokenFile, read_token_files, write_token_files
 from emporia.llm.warc import LoserTree, merge_runs, read_captures, read_index, write_archives
@@ -72,6 +72,15 @@ def test_segmentations_are_the_best_of_all_and_decode_to_the_text(spark):
         assert pieces.decode(ids) == decoded[row.doc_id]
 
 
+def test_exported_documents_come_back_from_their_pieces(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("doc_id", "coalesce(text, '') as text")
+    encoded = encode_documents_job(spark, folder).persist()
+    back = encoded.select("doc_id", "text")
+    assert back.exceptAll(docs).count() == docs.exceptAll(back).count() == 0
+    assert encoded.selectExpr("max(size(others))").first()[0] == 4
+
+
 def test_archives_return_every_page_and_one_ordered_index(spark):
     rows = [(i, f"http://h{i % 7}.org/p{i % 3}", "<p>é</p>" * (i % 5)) for i in range(60)] + [(90, None, None), (91, "x y", "\r\n\r\n")]
     pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id long, url string, html string, response string").repartition(5)
