@@ -111,5 +111,17 @@ def test_preferences_share_one_prompt_and_train_on_answers_only(spark):
     got = format_preferences(turns).orderBy("pair_id", "part", "turn").collect()
     assert [(r.pair_id, r.part, r.turn, r.text[r.loss_start:r.loss_end]) for r in got] == [
         (1, "chosen", 3, "good<|end|>\n"), (1, "prompt", 0, ""), (1, "prompt", 1, ""), (1, "prompt", 2, ""),
-        (1, "rejected", 3, "bad<|end|>\n"), (1, "rejected", 4, ""), (2, "prompt", 0, "")]
+        (1, "rejected", 3, "bad<|end|>\n"), (1, "rejected", 4, ""), (2, "prompt", 0, ""),
+        (3, "chosen", None, "")]
     assert format_preferences(turns.limit(0)).count() == 0
+
+
+def test_every_message_of_a_turn_is_compared_and_rendered(spark):
+    # Made-up conversations.
+    both = [(0, "user", None), (0, "user", "hi"), (1, "assistant", "a"), (None, "user", "bye")]
+    rows = [(1, side, *t) for side, last in (("chosen", "b"), ("rejected", "c")) for t in [*both, (1, "assistant", last)]]
+    turns = spark.createDataFrame(rows + rows[:2], "pair_id long, side string, turn long, role string, text string")
+    got = format_preferences(turns).selectExpr("part", "turn", "split(text, '\n|<.end')[1] as said").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        ("prompt", 0, ""), ("prompt", 0, "hi"), ("prompt", 1, "a"), ("chosen", 1, "b"), ("rejected", 1, "c"),
+        ("chosen", None, "bye"), ("rejected", None, "bye")], key=str)
