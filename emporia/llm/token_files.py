@@ -81,7 +81,8 @@ class WordwiseEncoder:
 
     Such a tokenizer never merges across the start of a space that follows other characters,
     so a text may be cut there. Texts with other white space next to a space are cut only
-    where no white space comes before the space.
+    where no white space comes before the space. The text of an added token, such as
+    ``<|endoftext|>``, gets that token's id.
     """
 
     def __init__(self, definition: str):
@@ -89,7 +90,6 @@ class WordwiseEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
     @staticmethod

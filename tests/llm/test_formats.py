@@ -8,7 +8,7 @@ import pytest
 
 from emporia.llm.pieces import SPACE, Pieces, decode_documents, default_model, encode_documents, encode_documents_job
 from emporia.llm.preferences import format_preferences
-from emporia.llm.token_files import TokenFile, read_token_files, write_token_files
+from emporia.llm.token_files import TokenFile, WordwiseEncoder, read_token_files, write_token_files
 from emporia.llm.warc import LoserTree, merge_runs, read_captures, read_index, write_archives
 from emporia.session import fresh_dir
 
@@ -24,7 +24,6 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     folder = fresh_dir(spark, "t-tokens")
     write_token_files(_documents(spark), folder, path, 2).write.parquet(f"{folder}-list")
     files, start, want = spark.read.parquet(f"{folder}-list"), 0, []
@@ -43,6 +42,19 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
         TokenFile(damaged)[0]
 
 
+def test_added_tokens_get_their_own_id_wherever_they_stand():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    whole, mark = Tokenizer.from_str(definition), "<|endoftext|>"
+    texts = [mark, f"one{mark}two", f"a  {mark}  b", f"a {mark} b\n {mark}\n", f"{mark}{mark} "]
+    for text, ids in zip(texts, WordwiseEncoder(definition).encode(texts)):
+        ids = np.frombuffer(ids, "<u4").tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids
+        assert ids.count(whole.token_to_id(mark)) == text.count(mark)
+
+
 def test_segmentations_are_the_best_of_all_and_decode_to_the_text(spark):
     pieces = Pieces.load(default_model())
 
