@@ -18,6 +18,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.llm.decisions import text_key
 from emporia.session import materialize
 
 SHINGLE_WORDS = 5
@@ -69,20 +70,22 @@ def widest_step(counts: list[int], percent: int) -> int:
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
-    """``doc_id, item_id, start_word, n_words, similarity``: items that documents contain.
+    """``doc_id, text_key, item_id, start_word, n_words, similarity``: items that documents contain.
 
     One row per document and item, for the best window: ``n_words`` words from ``start_word``
     on, as many as the item has or the whole of a shorter text, whose shingles, counted with
     their repetitions, share at least ``percent`` hundredths of the joint count. Items with fewer than five words are compared
-    as a whole. NULL and blank texts match nothing. Rows that repeat an id are judged
-    together. Other columns of either input are ignored.
+    as a whole. NULL and blank texts match nothing. Documents that repeat a doc_id are
+    judged by their own texts, items that repeat an item_id together. Other columns of either
+    input are ignored.
     """
     items = benchmark.select("item_id", _words("text").alias("words")).where("size(words) > 0")
     items = items.withColumn("n_words", F.size("words"))
     lengths = [r.n_words for r in items.select("n_words").distinct().collect()]
     sizes = sorted({min(n, SHINGLE_WORDS) for n in lengths})
     if not sizes:
-        return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, start_word int, n_words int, similarity double")
+        return docs.sparkSession.createDataFrame([], "doc_id long, text_key long, item_id long, start_word int, "
+                                                      "n_words int, similarity double")
 
     def window(first: Column) -> Column:
         """The shingles of a window of n_words words, or all there are; short items fix the shingle size."""
@@ -100,13 +103,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 80)
 
     steps = {k: widest_step([n - k + 1 for n in lengths if min(n, SHINGLE_WORDS) == k], percent) for k in sizes}
     seen = F.concat(*[_shingles(F.lit(0), F.size("words") - k + 1, k, steps[k]) for k in sizes])
-    suspects = (docs.select("doc_id", _words("text").alias("words")).select("doc_id", F.explode(seen).alias("shingle"))
-                    .join(known, "shingle", "left_semi").select(F.col("doc_id").alias("suspect")).distinct())
-    docs = materialize(docs.select("doc_id", "text").join(suspects, docs.doc_id.eqNullSafe(F.col("suspect")), "left_semi"))
-
-    texts = docs.select("doc_id", _words("text").alias("words"))
+    docs = docs.select("doc_id", text_key().alias("text_key"), "text")
+    suspects = (docs.select("doc_id", "text_key", _words("text").alias("words"))
+                    .select("doc_id", "text_key", F.explode(seen).alias("shingle"))
+                    .join(known, "shingle", "left_semi").select("doc_id", "text_key").distinct().toDF("found_id", "found_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
+    docs = materialize(docs.join(suspects, same, "left_semi"))
+
+    texts = docs.select("doc_id", "text_key", _words("text").alias("words"))
     hashed = F.concat(*[_shingles(F.lit(0), F.size("words") - k + 1, k) for k in sizes])
-    places = texts.select("doc_id", F.size("words").alias("size"), F.posexplode(hashed).alias("place", "shingle"))
+    places = texts.select("doc_id", "text_key", F.size("words").alias("size"), F.posexplode(hashed).alias("place", "shingle"))
     # With several shingle sizes the places of one follow those of the other.
     start, before = None, F.lit(0)
     for k in sizes:
@@ -115,16 +121,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 80)
         start, before = (at if start is None else F.coalesce(start, at)), before + own
     last = F.greatest(F.col("size") - F.col("n_words"), F.lit(0))
     inside = F.least(F.greatest(start - F.col("offset"), F.lit(0)), last)
-    windows = (places.join(known, "shingle").select("doc_id", "n_words", inside.alias("start"))
-                     .groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_words")).alias("windows"))
-                     .withColumnRenamed("doc_id", "found_id"))
+    windows = (places.join(known, "shingle").select("doc_id", "text_key", "n_words", inside.alias("start"))
+                     .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "n_words")).alias("windows"))
+                     .toDF("found_id", "found_key", "windows"))
     # The texts are joined, not their words, which take several times the room.
-    cut = materialize(docs.join(windows, docs.doc_id.eqNullSafe(F.col("found_id")))
-                          .select("doc_id", _words("text").alias("words"), "windows")
-                          .select("doc_id", "words", F.explode("windows").alias("window"))
-                          .select("doc_id", "words", "window.*")
-                          .where("start <= greatest(size(words) - n_words, 0)")
-                          .select("doc_id", "start", "n_words", F.least("n_words", F.size("words")).alias("width"),
+    cut = materialize(docs.join(windows, same)
+                          .select("doc_id", "text_key", _words("text").alias("words"), "windows")
+                          .select("doc_id", "text_key", "words", F.explode("windows").alias("window"))
+                          .select("doc_id", "text_key", "words", "window.*")
+                          .select("doc_id", "text_key", "start", "n_words", F.least("n_words", F.size("words")).alias("width"),
                                   window(F.col("start")).alias("shingles")))
 
     fingerprints = cut.select("n_words", "shingles").distinct().withColumn("fingerprint", F.expr(_SIMHASH))
@@ -133,8 +138,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 80)
     matched = (matched.where(100 * F.col("shared") >= percent * joint)
                       .select("n_words", "shingles", "item_id", (F.col("shared") / joint).alias("similarity")))
     best = F.max(F.struct("similarity", -F.col("start"), "width")).alias("best")
-    return (cut.join(matched, ["n_words", "shingles"]).groupBy("doc_id", "item_id").agg(best)
-               .select("doc_id", "item_id", (-F.col("best.col2")).alias("start_word"), F.col("best.width").alias("n_words"), "best.similarity"))
+    return (cut.join(matched, ["n_words", "shingles"]).groupBy("doc_id", "text_key", "item_id").agg(best)
+               .select("doc_id", "text_key", "item_id", (-F.col("best.col2")).alias("start_word"), F.col("best.width").alias("n_words"), "best.similarity"))
 
 
 def _near_items(windows: DataFrame, items: DataFrame) -> DataFrame:
@@ -152,12 +157,13 @@ def _near_items(windows: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, all columns, whose doc_id has no match in the benchmark."""
-    found = benchmark_matches(docs, benchmark, percent).select(F.col("doc_id").alias("_matched_id")).distinct()
-    return docs.join(found, docs.doc_id.eqNullSafe(F.col("_matched_id")), "left_anti")
+    """The rows of ``docs``, all columns, whose text has no match in the benchmark."""
+    found = benchmark_matches(docs, benchmark, percent).select("doc_id", "text_key").distinct().toDF("_matched_id", "_matched_key")
+    same = docs.doc_id.eqNullSafe(F.col("_matched_id")) & (text_key() == F.col("_matched_key"))
+    return docs.join(found, same, "left_anti")
 
 
 def benchmark_matches_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """Benchmark items contained in the exported documents."""
     return benchmark_matches(spark.read.parquet(f"{export_dir}/documents.parquet"),
-                             spark.read.parquet(f"{export_dir}/benchmark.parquet"))
+                             spark.read.parquet(f"{export_dir}/benchmark.parquet")).drop("text_key")

@@ -55,11 +55,19 @@ def test_items_cut_off_by_the_edge_of_a_text_are_found(spark):
     texts = [item[1:] + other, other + item[:-1], item[1:], item[:20] + item[21:], item[:30], item[:4]]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     bench = spark.createDataFrame([(70, " ".join(item))], "item_id long, text string")
-    got = [tuple(r) for r in benchmark_matches(docs, bench).orderBy("doc_id").collect()]
+    got = [tuple(r) for r in benchmark_matches(docs, bench).drop("text_key").orderBy("doc_id").collect()]
     assert got == [(0, 70, 0, 40, 35 / 37), (1, 70, 29, 40, 35 / 37), (2, 70, 0, 39, 35 / 36)]
     assert [r.doc_id for r in clean_documents(docs, bench).orderBy("doc_id").collect()] == [3, 4, 5]
 
 
+def test_clean_texts_stay_when_a_matching_one_shares_their_id(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    rows = [(None, item), (None, "clean"), (None, None), (1, item), (1, "a clean text of more than five words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = clean_documents(docs, spark.createDataFrame([(70, item)], "item_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[2], rows[4]], key=str)
+
+
 def test_looked_at_places_never_pass_over_a_similar_window():
     assert widest_step([11, 46], 80) == 5
     assert widest_step([1], 80) == 1
