@@ -201,8 +201,8 @@ def merge_runs(runs: DataFrame, folder: str, ranges: int, fan_in: int = FAN_IN)
     """
     spark = runs.sparkSession
     while (count := runs.select("run").distinct().count()) > fan_in:
-        group = F.pmod(F.xxhash64("run"), F.lit(-(-count // fan_in) + 1))
-        runs = _merged(runs, [(None, None)], group, folder)
+        groups = -(-count // fan_in) + 1
+        runs = _merged(runs, [(None, None)], F.pmod(F.xxhash64("run"), F.lit(groups)), folder, groups)
     # Sparse lines stand for equal numbers of captures, so ranges of them are even.
     firsts = (runs.repartitionByRange(ranges, "first_key").groupBy(F.spark_partition_id())
                   .agg(F.min("first_key").alias("cut")).orderBy("cut").collect())
@@ -210,7 +210,7 @@ def merge_runs(runs: DataFrame, folder: str, ranges: int, fan_in: int = FAN_IN)
     return _merged(runs, list(zip([None, *cuts], [*cuts, None])), F.lit(0), folder)
 
 
-def _merged(runs: DataFrame, limits: list[tuple[str | None, str | None]], group, folder: str) -> DataFrame:
+def _merged(runs: DataFrame, limits: list[tuple[str | None, str | None]], group, folder: str, groups: int = 1) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for job in batch.to_pylist():
@@ -224,6 +224,8 @@ def _merged(runs: DataFrame, limits: list[tuple[str | None, str | None]], group,
     offset = F.expr("coalesce(array_max(transform(filter(marks, m -> m.first_key < low), m -> m.offset)), 0L)")
     jobs = (marks.select("run", "marks", group.alias("group"), limit.alias("limit")).select("run", "marks", "group", "limit.*")
                  .groupBy("group", "low", "high").agg(F.collect_list(F.struct("run", offset.alias("offset"))).alias("runs")))
+    # The jobs are tiny rows, which adaptive execution would put into one task without a fixed number.
+    jobs = jobs.repartitionByRange(len(limits) * groups, "group", "low")
     out = fresh_dir(runs.sparkSession, "capture-runs")
     jobs.select("low", "high", "runs").mapInArrow(merge, _RUN).write.parquet(out)
     return runs.sparkSession.read.parquet(out)

@@ -103,7 +103,10 @@ def test_archives_return_every_page_and_one_ordered_index(spark):
         last[html or ""] = max(page_id, last.get(html or "", 0))
     want = sorted((p, len((h or "").encode()), None if last[h or ""] == p else last[h or ""]) for p, _, h in rows)
     for fan_in in (256, 2):  # with two files at a time the runs are merged in several passes
-        index = read_index(merge_runs(spark.read.parquet(f"{folder}-runs"), f"{folder}-{fan_in}", 3, fan_in))
+        merged = merge_runs(spark.read.parquet(f"{folder}-runs"), f"{folder}-{fan_in}", 3, fan_in)
+        tasks = merged.selectExpr("input_file_name() as task").distinct().count()  # each task writes a file
+        assert tasks == merged.select("run").distinct().count() > 1
+        index = read_index(merged)
         assert sorted((r.page_id, r.payload_bytes, r.refers_to) for r in read_captures(index).collect()) == want
 
 
