@@ -9,15 +9,13 @@ import os
 
 import duckdb
 
-TABLES = ["user_info", "ods_user_info", "dim_user_info", "sku_info", "ods_sku_info",
-          "dim_sku_info", "dim_province", "dim_region", "fact_order_info", "fact_order_detail"]
-
 
 def duck_rows(export_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(export_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in os.listdir(export_dir):
+        table, kind = os.path.splitext(name)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(export_dir, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
