@@ -1,7 +1,7 @@
 """Vectorised word and shingle hashing over the raw bytes of Arrow string columns.
 
 Words are runs of bytes other than the six ASCII white-space characters; A-Z count as
-a-z. A word's hash is a polynomial in its bytes, read off one running sum over the whole
+a-z unless asked otherwise. A word's hash is a polynomial in its bytes, read off one running sum over the whole
 batch, so no Python string is made for a word.
 """
 
@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from emporia.llm.workers import kept
+
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SLICE_BYTES, SLICE_ROWS = 1 << 20, 1 << 11
 
@@ -21,7 +23,6 @@ _IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
 _LETTER = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE = _LETTER.copy()
 _LETTER[ord("A"):ord("Z") + 1] = _LETTER[ord("a"):ord("z") + 1]
-_powers: dict[str, np.ndarray] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -31,13 +32,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _power(base: np.uint64, name: str, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept for the next call."""
-    if name not in _powers or len(_powers[name]) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
-        steps[0] = 1
-        _powers[name] = np.multiply.accumulate(steps)
-    return _powers[name][:n]
+def _power(base: np.uint64, n: int) -> np.ndarray:
+    """base**0 .. base**(n-1) modulo 2**64; those that a usual slice needs are kept."""
+    def powers(count: int) -> np.ndarray:
+        steps = np.full(count, base, dtype=np.uint64)
+        steps[:1] = 1
+        return np.multiply.accumulate(steps)
+
+    return powers(n) if n > SLICE_BYTES + 1 else kept(("powers", int(base)), lambda: powers(SLICE_BYTES + 1))[:n]
 
 
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -58,14 +60,14 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of a slice, and for each row the index of its first word.
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word of a slice, and for each row the index of its first word.
 
-    The second array has one more entry than there are rows.
+    The last array has one more entry than there are rows.
     """
     n = len(data)
     if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     letter = ~_IS_SPACE[data]
     cut = np.zeros(n + 1, bool)
     cut[offsets] = True
@@ -74,10 +76,17 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = letter.copy()
     ends[:-1] &= ~letter[1:] | cut[1:n]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of a slice, and for each row the index of its first word."""
+    n = len(data)
+    starts, ends, first = word_bounds(data, offsets)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_LETTER[data] * _power(_BASE, "up", n), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power(_INVERSE, "down", n)[starts]
-    return mix(hashes + (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
+    np.cumsum((_LETTER if fold_case else _BYTE)[data] * _power(_BASE, n), out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * _power(_INVERSE, n)[starts]
+    return mix(hashes + (ends - starts).astype(np.uint64)), first
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -112,5 +121,5 @@ def rolling_hashes(data: bytes | np.ndarray, window: int) -> np.ndarray:
     if n < window:
         return np.zeros(0, np.uint64)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _power(_BASE, "up", n), out=sums[1:])
-    return mix((sums[window:] - sums[:-window]) * _power(_INVERSE, "down", n)[:n - window + 1])
+    np.cumsum(_BYTE[data] * _power(_BASE, n), out=sums[1:])
+    return mix((sums[window:] - sums[:-window]) * _power(_INVERSE, n)[:n - window + 1])

@@ -10,6 +10,7 @@ combines the words' rankings. A segmentation's score is the sum of its pieces' s
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import os
 import re
@@ -27,11 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from emporia.llm.hashing import text_slices
+from emporia.llm.workers import kept
 
 SPACE = "▁"
 # What an unknown character costs beyond the worst piece, as in SentencePiece's unigram models.
 UNKNOWN_PENALTY = 10.0
-# Words whose segmentations a task remembers (about 200 MB with five segmentations each).
+# Words whose segmentations a Python worker remembers from one task to the next (about 200 MB with five segmentations each).
 REMEMBERED_WORDS = 250_000
 
 
@@ -182,11 +184,12 @@ def encode_documents(docs: DataFrame, pieces: Pieces, n_best: int = 5) -> DataFr
         "others", pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.struct(
             [("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])))])))])
 
+    fingerprint = hashlib.sha256(repr((pieces.names, pieces.scores)).encode()).hexdigest()
     # A word is kept as (ids, score, what its second choice loses, all choices).
     ids_of, score_of, loss_of = itemgetter(0), itemgetter(1), itemgetter(2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple] = {}
+        known: dict[str, tuple] = kept(("segmented words", n_best, fingerprint), dict)
 
         def look_up(word: str) -> tuple:
             ranked = tuple(pieces.segmentations(SPACE + word.replace(" ", SPACE), n_best))

@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from emporia.llm.files import store, write_whole
 from emporia.llm.hashing import text_slices
+from emporia.llm.workers import kept
 from emporia.session import fresh_dir
 
 # The seekable format's marks: a skippable frame's first bytes, and the file's last bytes.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 NO_ID = -(1 << 63)
-# Words whose ids a task remembers (about 100 MB).
+# Words whose ids a Python worker remembers from one task to the next (about 100 MB).
 REMEMBERED_WORDS = 500_000
 
 
@@ -130,7 +131,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, encoder, total = TaskContext.get().partitionId(), WordwiseEncoder(definition), 0
+        part, total = TaskContext.get().partitionId(), 0
+        encoder = kept(("words of a tokenizer", definition), lambda: WordwiseEncoder(definition))
 
         def documents() -> Iterator[tuple[int | None, bytes]]:
             nonlocal total
