@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.operators.aggregates import high_water_mark
-from emporia.operators.partitions import key_range, latest_partition, partition_counts
+from emporia.operators.partitions import (key_range, latest_partition, partition, partition_counts,
+                                         partitions_other_than)
 from emporia.session import fresh_dir, materialize
-from emporia.sources.sinks import register_table
+from emporia.sources.sinks import attach_partition, in_folder, register_table, write_table
 from emporia.sources.tables import read_export
 from emporia.sources.warehouse import Warehouse
 
@@ -47,6 +48,24 @@ def partition_list(spark: SparkSession, wh: Warehouse, name: str, table: str | N
     return listed
 
 
+def attached_partition_list(spark: SparkSession, wh: Warehouse, name: str, etl_date: str, location: str,
+                            table: str) -> DataFrame:
+    """Attach a day that was delivered to ``location`` to a registered table and list all partitions.
+
+    ``attached`` tells the partitions that lie outside the table's own folder. Partitions
+    without rows are not listed. A catalog entry that did not exist before is removed again.
+    """
+    known = spark.catalog.tableExists(table)
+    register_table(spark, table, wh.spec(name))
+    attach_partition(spark, table, "etl_date", etl_date, location)
+    listed = materialize(spark.table(table).select("etl_date", (~in_folder(wh.path(name))).alias("attached"))
+                              .groupBy("etl_date").agg(F.count(F.lit(1)).alias("row_count"), F.max("attached").alias("attached"))
+                              .select(F.concat(F.lit("etl_date="), "etl_date").alias("partition"), "row_count", "attached"))
+    if not known:
+        spark.sql(f"DROP TABLE {table}")  # the catalog entry of this run; both folders stay
+    return listed
+
+
 # ---- jobs over an export folder -------------------------------------------------------
 
 def dim_user_current_job(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -95,6 +114,17 @@ def ods_sku_partition_list_job(spark: SparkSession, export_dir: str) -> DataFram
     return partition_list(spark, wh, "ods_sku_info")
 
 
+def ods_attach_partition_job(spark: SparkSession, export_dir: str, etl_date: str = "20201230") -> DataFrame:
+    """Attach a day's user delta, delivered to a folder of its own, to the ODS user table."""
+    root = fresh_dir(spark, "attached")
+    wh, ods = Warehouse(spark, root), read_export(spark, export_dir, "ods_user_info")
+    write_table(partitions_other_than(ods, etl_date), wh.path("ods_user_info"), partition_by=["etl_date"])
+    delivered = f"{root}/delivered/{etl_date}"
+    write_table(partition(ods, etl_date).drop("etl_date"), delivered)
+    table = "ods_user_info_" + root.rpartition("-")[2]
+    return attached_partition_list(spark, wh, "ods_user_info", etl_date, delivered, table)
+
+
 # ---- reference SQL (DuckDB and Spark) ---------------------------------------------------
 
 DIM_USER_CURRENT_SQL = """
@@ -121,3 +151,7 @@ FROM ods_user_info GROUP BY etl_date"""
 ODS_SKU_PARTITION_LIST_SQL = """
 SELECT 'etl_date=' || etl_date AS partition, count(*) AS row_count
 FROM ods_sku_info GROUP BY etl_date"""
+
+ODS_ATTACH_PARTITION_SQL = """
+SELECT 'etl_date=' || etl_date AS partition, count(*) AS row_count, etl_date = '20201230' AS attached
+FROM ods_user_info GROUP BY etl_date"""

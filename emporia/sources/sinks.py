@@ -128,3 +128,21 @@ def register_table(spark: SparkSession, name: str, spec: TableSpec) -> DataFrame
         raise ValueError(f"table {name} already belongs to {found}")
     spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
     return spark.sql(f"SHOW PARTITIONS {name}")
+
+
+def attach_partition(spark: SparkSession, name: str, column: str, value: str, location: str) -> None:
+    """Add one partition to a registered table where its files lie; no row is moved or copied.
+
+    Attaching the same folder again changes nothing. A partition that lies elsewhere is left
+    as it is and raises an error.
+    """
+    part = f"PARTITION ({column} = '{value}')"
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} LOCATION '{location}'")
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {name} {part}").where("col_name = 'Location'").first().data_type
+    if _plain(found) != _plain(location):
+        raise ValueError(f"partition {value} of {name} already lies in {found}")
+
+
+def in_folder(path: str) -> Column:
+    """Whether a scanned row's file lies below ``path``."""
+    return F.col("_metadata.file_path").contains(_plain(path) + "/")

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from emporia.plans import (checks, consumption, daily, dimensions, features, ingest, medians,
-                           products, snapshots)
+from emporia.plans import (baskets, checks, cohorts, consumption, daily, dimensions, features, history,
+                           ingest, medians, products, snapshots, wide_lines)
 from emporia.streaming import current_state, order_lines
 from tests.compare import assert_same
 
@@ -44,6 +44,11 @@ CASES = {
     "dim_partition_count": (snapshots.dim_partition_count_job, snapshots.DIM_PARTITION_COUNT_SQL),
     "ods_partition_list": (snapshots.ods_partition_list_job, snapshots.ODS_PARTITION_LIST_SQL),
     "ods_sku_partition_list": (snapshots.ods_sku_partition_list_job, snapshots.ODS_SKU_PARTITION_LIST_SQL),
+    "ods_attach_partition": (snapshots.ods_attach_partition_job, snapshots.ODS_ATTACH_PARTITION_SQL),
+    "dim_user_history": (history.dim_user_history_job, history.DIM_USER_HISTORY_SQL),
+    "bought_together": (baskets.bought_together_job, baskets.BOUGHT_TOGETHER_SQL),
+    "order_line_wide_table": (wide_lines.order_line_wide_table_job, wide_lines.ORDER_LINE_WIDE_TABLE_SQL),
+    "buyer_month_retention": (cohorts.buyer_month_retention_job, cohorts.BUYER_MONTH_RETENTION_SQL),
     "orphan_order_lines": (checks.orphan_order_lines_job, checks.ORPHAN_ORDER_LINES_SQL),
     "duplicate_order_lines": (checks.duplicate_order_lines_job, checks.DUPLICATE_ORDER_LINES_SQL),
     "missed_sku_updates": (checks.missed_sku_updates_job, checks.MISSED_SKU_UPDATES_SQL),
