@@ -24,8 +24,10 @@ from pyspark.sql.types import StructField, StructType
 from emporia.functions.vectors import norm, unit
 from emporia.operators.windows import top_n, top_n_within
 from emporia.operators.indexing import apply_index, dense_index
+from emporia.operators.partitions import latest_partition
 from emporia.plans.features import pairs_from_exports
 from emporia.session import fresh_dir, materialize
+from emporia.sources.tables import read_export
 
 RANK = 5
 TOP = 5
@@ -312,6 +314,13 @@ def svd_recommend_per_user_job(spark: SparkSession, export_dir: str) -> DataFram
     return svd_recommend_per_user(factorize_exports(spark, export_dir))
 
 
+def svd_recommend_for_users_job(spark: SparkSession, export_dir: str) -> DataFrame:
+    """As ``svd_recommend_per_user_job``, only for the buyers whose orders came with the newest load."""
+    newest = latest_partition(read_export(spark, export_dir, "fact_order_info"))
+    buyers = newest.where("user_id is not null").select("user_id").distinct()
+    return svd_recommend_per_user(factorize_exports(spark, export_dir), users=buyers)
+
+
 def item_similarity_top_n_job(spark: SparkSession, export_dir: str) -> DataFrame:
     """Per SKU, the five most similar other SKUs."""
     return item_similarity_top_n(factorize_exports(spark, export_dir))

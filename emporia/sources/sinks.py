@@ -137,7 +137,9 @@ def attach_partition(spark: SparkSession, name: str, column: str, value: str, lo
     as it is and raises an error.
     """
     part = f"PARTITION ({column} = '{value}')"
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} LOCATION '{location}'")
+    if spark.sql(f"SHOW PARTITIONS {name} {part}").isEmpty():
+        spark.sql(f"ALTER TABLE {name} ADD {part} LOCATION '{location}'")
+        return
     found = spark.sql(f"DESCRIBE TABLE EXTENDED {name} {part}").where("col_name = 'Location'").first().data_type
     if _plain(found) != _plain(location):
         raise ValueError(f"partition {value} of {name} already lies in {found}")
