@@ -81,12 +81,17 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of a slice, and for each row the index of its first word."""
-    n = len(data)
     starts, ends, first = word_bounds(data, offsets)
+    return range_hashes(data, starts, ends, fold_case), first
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """The hash of the bytes from each start to its end."""
+    n = len(data)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((_LETTER if fold_case else _BYTE)[data] * _power(_BASE, n), out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * _power(_INVERSE, n)[starts]
-    return mix(hashes + (ends - starts).astype(np.uint64)), first
+    return mix(hashes + (ends - starts).astype(np.uint64))
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, list[np.ndarray]]]:

@@ -13,6 +13,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.files import store, write_whole
-from emporia.llm.hashing import text_slices
+from emporia.llm.hashing import range_hashes, text_slices
 from emporia.llm.workers import kept
 from emporia.session import fresh_dir
 
 # The seekable format's marks: a skippable frame's first bytes, and the file's last bytes.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 NO_ID = -(1 << 63)
-# Words whose ids a Python worker remembers from one task to the next (about 100 MB).
-REMEMBERED_WORDS = 500_000
+# Words whose ids a Python worker remembers from one task to the next (about 60 MB).
+REMEMBERED_WORDS = 2_000_000
 
 
 def frames_with_table(documents: Iterable[tuple[int | None, bytes]]) -> Iterator[bytes]:
@@ -80,10 +81,10 @@ class TokenFile:
 class WordwiseEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
-    Such a tokenizer never merges across the start of a space that follows other characters,
-    so a text may be cut there. Texts with other white space next to a space are cut only
-    where no white space comes before the space. The text of an added token, such as
-    ``<|endoftext|>``, gets that token's id.
+    Such a tokenizer never merges across the start of a space that follows another character
+    than white space, so a text may be cut there. Words are told apart by 64-bit hashes, which
+    are computed and looked up for a whole slice of texts at once. The text of an added token,
+    such as ``<|endoftext|>``, gets that token's id.
     """
 
     def __init__(self, definition: str):
@@ -91,31 +92,75 @@ class WordwiseEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        # A token is written with one character for each of its bytes.
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
+        # The hashes of known words, sorted, and where each one's ids lie in ``ids``.
+        self.hashes, self.begins, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
 
     @staticmethod
-    def words(text: str) -> list[str]:
-        parts = text.split(" ")
-        if "" not in parts and not any(p[-1].isspace() for p in parts):
-            return [parts[0], *[" " + p for p in parts[1:]]]
-        out = [parts[0]]
-        for part in parts[1:]:
-            if out[-1] and not out[-1][-1].isspace():
-                out.append(" " + part)
-            else:
-                out[-1] += " " + part
-        return out
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self.words(t) for t in texts]
-        new = list(set().union(*cut) - self.known.keys())
-        ids = [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            known = self.known | dict(zip(new, ids))
-        else:
-            self.known.update(zip(new, ids))
-            known = self.known
-        return [b"".join(map(known.__getitem__, words)) for words in cut]
+    def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where words begin: at every text and at spaces after a character that is surely not white space."""
+        cut = np.zeros(len(data), bool)
+        if len(data) > 2:
+            # Beyond ASCII, white space is found below U+00C0 and among characters of three bytes.
+            letter = (data[1:-1] > 32) & (data[1:-1] < 127) | (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)
+            cut[2:] = (data[2:] == 32) & letter
+        cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        return np.flatnonzero(cut)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a slice of texts, and for each text the index of its first id (and the end)."""
+        starts = self.cuts(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        words, first, which = np.unique(range_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        place = np.minimum(np.searchsorted(self.hashes, words), max(0, len(self.hashes) - 1))
+        new = self.hashes[place] != words if len(self.hashes) else np.ones(len(words), bool)
+        ids, sizes = self._tokenized(data, starts[first[new]], ends[first[new]])
+        begins, lengths = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        begins[~new], lengths[~new] = self.begins[place[~new]], self.lengths[place[~new]]
+        begins[new], lengths[new] = self.used + np.cumsum(sizes) - sizes, sizes
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate((self.ids[:self.used], np.zeros(self.used + len(ids), np.uint32)))
+        self.ids[self.used:self.used + len(ids)] = ids
+        if len(self.hashes) + len(sizes) <= REMEMBERED_WORDS:
+            self.used += len(ids)
+            order = np.argsort(every := np.concatenate((self.hashes, words[new])), kind="stable")
+            self.hashes = every[order]
+            self.begins = np.concatenate((self.begins, begins[new]))[order]
+            self.lengths = np.concatenate((self.lengths, lengths[new]))[order]
+        out = self.ids[_ranges(begins[which], lengths[which])]
+        return out, np.append(0, np.cumsum(lengths[which]))[np.searchsorted(starts, offsets)]
+
+    def _tokenized(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and how many each has.
+
+        Words between whose neighbours a text may be cut are joined to one text, as a call for
+        each is slow; the ids' bytes tell where each word ends.
+        """
+        def ids_of(texts: list[bytes]) -> list[list[int]]:
+            found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+            return [e.ids for e in found]
+
+        joins = (data[starts] == 32) & (data[ends - 1] > 32) & (data[ends - 1] < 127)
+        single = ids_of([data[a:b].tobytes() for a, b in zip(starts[~joins].tolist(), ends[~joins].tolist())])
+        lengths = (ends - starts)[joins]
+        joined = np.array(ids_of([data[_ranges(starts[joins], lengths)].tobytes()])[0], np.uint32)
+        last = np.searchsorted(np.cumsum(self.token_bytes[joined]), np.cumsum(lengths)) + 1
+        sizes = np.empty(len(starts), np.int64)
+        sizes[joins], sizes[~joins] = np.diff(last, prepend=0), [len(s) for s in single]
+        begins = np.empty(len(starts), np.int64)
+        begins[joins] = last - sizes[joins]
+        begins[~joins] = len(joined) + np.cumsum(sizes[~joins]) - sizes[~joins]
+        every = np.concatenate((joined, np.fromiter(chain.from_iterable(single), np.uint32)))
+        return every[_ranges(begins, sizes)], sizes
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers ``start .. start + length - 1`` of all ranges, one after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -137,12 +182,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         def documents() -> Iterator[tuple[int | None, bytes]]:
             nonlocal total
             for batch in batches:
-                for row, stop, _, _ in text_slices(batch.column(1)):
-                    rows = batch.slice(row, stop - row)
-                    texts = [t or "" for t in rows.column(1).to_pylist()]
-                    for doc_id, ids in zip(rows.column(0).to_pylist(), encoder.encode(texts)):
-                        total += len(ids) // 4 + 1
-                        yield doc_id, ids + end
+                for row, stop, data, offsets in text_slices(batch.column(1)):
+                    ids, bounds = encoder.encode(data, offsets)
+                    total += len(ids) + stop - row
+                    for doc_id, a, b in zip(batch.column(0).slice(row, stop - row).to_pylist(), bounds.tolist(), bounds[1:].tolist()):
+                        yield doc_id, ids[a:b].astype("<u4").tobytes() + end
 
         name = f"{folder}/part-{part:06d}.{os.urandom(8).hex()}.zst"
         write_whole(name, frames_with_table(documents()))
