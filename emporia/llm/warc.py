@@ -33,6 +33,8 @@ from emporia.session import fresh_dir
 
 FAN_IN = 256
 SPARSE_LINES = 512
+# What one task reads of an archive at least.
+STRETCH_BYTES = 1 << 26
 _EPOCH = datetime(2020, 1, 1, tzinfo=timezone.utc)
 _RUN = "run string, first_key string, offset long, size long"
 
@@ -271,7 +273,10 @@ def read_captures(captures: DataFrame) -> DataFrame:
                 columns, (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()))],
                 ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return (captures.select("archive", "offset", "length").repartition("archive").sortWithinPartitions("archive", "offset")
+    # Index rows are tiny, so the number of tasks is given; a large archive is read by several.
+    parts = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretch = F.floor(F.col("offset") / STRETCH_BYTES)
+    return (captures.select("archive", "offset", "length").repartition(parts, "archive", stretch).sortWithinPartitions("archive", "offset")
                     .mapInArrow(run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"))
 
 
@@ -282,13 +287,3 @@ def archive_pages_job(spark: SparkSession, export_dir: str) -> DataFrame:
     write_archives(spark.read.parquet(f"{export_dir}/pages.parquet"), folder).write.parquet(written)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return read_captures(read_index(merge_runs(spark.read.parquet(written), folder, ranges)))
-
-
-ARCHIVE_PAGES_SQL = """
-WITH payloads AS (SELECT page_id, coalesce(html, '') AS html FROM pages),
-     best AS (SELECT page_id, html, max(page_id) OVER (PARTITION BY html) AS response FROM payloads)
-SELECT page_id, strlen(html) AS payload_bytes,
-       CASE WHEN page_id = response THEN 'response' ELSE 'revisit' END AS record_type,
-       CASE WHEN page_id <> response THEN response END AS refers_to
-FROM best
-"""
