@@ -237,8 +237,10 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, work: str, si
                   .select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b"))
                   .distinct())
         full = sets.select("node", "shingles")
-        found = (pairs.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
-                      .select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long"))
+        (pairs.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
+              .select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long").write.parquet(f"{work}/links-{turn}"))
+        # Stored links keep a task from running two Python processes, one to confirm and one to group.
+        found = spark.read.parquet(f"{work}/links-{turn}")
         groups = components(found.unionByName(groups.toDF("a", "b")))
         buckets = buckets.where("not pivot").select("node", "n_shingles", "common", "bucket")
         pivots *= 8
