@@ -1,11 +1,17 @@
 """Token files, piece encoding, web archives and preference pairs: exact round trips."""
 
+import base64
+import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from emporia.llm.hashing import text_slices
 from emporia.llm.pieces import SPACE, Pieces, decode_documents, default_model, encode_documents, encode_documents_job
 from emporia.llm.preferences import format_preferences
 from emporia.llm.token_files import TokenFile, WordwiseEncoder, read_token_files, write_token_files
@@ -49,12 +55,31 @@ def test_added_tokens_get_their_own_id_wherever_they_stand():
         definition = f.read()
     whole, mark = Tokenizer.from_str(definition), "<|endoftext|>"
     texts = [mark, f"one{mark}two", f"a  {mark}  b", f"a {mark} b\n {mark}\n", f"{mark}{mark} "]
-    for text, ids in zip(texts, WordwiseEncoder(definition).encode(texts)):
-        ids = np.frombuffer(ids, "<u4").tolist()
+    for text, ids in zip(texts, _encoded(WordwiseEncoder(definition), texts)):
         assert ids == whole.encode(text, add_special_tokens=False).ids
         assert ids.count(whole.token_to_id(mark)) == text.count(mark)
 
 
+def _encoded(encoder, texts):
+    out = []
+    for _, _, data, offsets in text_slices(pa.array(texts, pa.string())):
+        ids, bounds = encoder.encode(data, offsets)
+        out += [ids[a:b].tolist() for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+    return out
+
+
+def test_words_next_to_any_white_space_are_encoded_as_in_the_whole_text():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    encoder, whole, rng = WordwiseEncoder(definition), Tokenizer.from_str(definition), random.Random(3)
+    parts = [" ", " ", "  ", "\n", " \n ", "a", "be", "é", "à", "\xa0", "\x85", "\u2003", "\u3000", "\u2019", "字", "1", "'s", "\t", "\x1c", "😀", "."]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(4000)]
+    for _ in range(2):  # the second time all words are known
+        assert _encoded(encoder, texts) == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_segmentations_are_the_best_of_all_and_decode_to_the_text(spark):
     pieces = Pieces.load(default_model())
 
@@ -93,7 +118,17 @@ def test_exported_documents_come_back_from_their_pieces(spark, data_dir):
     assert encoded.selectExpr("max(size(others))").first()[0] == 4
 
 
-def test_archives_return_every_page_and_one_ordered_index(spark):
+@pytest.fixture
+def several_tasks(spark):
+    """Keeps small shuffles apart, so that few rows make several archives."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_archives_return_every_page_and_one_ordered_index(spark, several_tasks):
     rows = [(i, f"http://h{i % 7}.org/p{i % 3}", "<p>é</p>" * (i % 5)) for i in range(60)] + [(90, None, None), (91, "x y", "\r\n\r\n")]
     pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id long, url string, html string, response string").repartition(5)
     folder = fresh_dir(spark, "t-warc")
@@ -101,13 +136,26 @@ def test_archives_return_every_page_and_one_ordered_index(spark):
     last = {}
     for page_id, _, html in rows:
         last[html or ""] = max(page_id, last.get(html or "", 0))
-    want = sorted((p, len((h or "").encode()), None if last[h or ""] == p else last[h or ""]) for p, _, h in rows)
+    want = []
+    for page_id, _, html in rows:
+        payload, response = (html or "").encode(), last[html or ""]
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        want.append((page_id, len(payload), digest, *(("response", -1) if response == page_id else ("revisit", response))))
     for fan_in in (256, 2):  # with two files at a time the runs are merged in several passes
         merged = merge_runs(spark.read.parquet(f"{folder}-runs"), f"{folder}-{fan_in}", 3, fan_in)
         tasks = merged.selectExpr("input_file_name() as task").distinct().count()  # each task writes a file
         assert tasks == merged.select("run").distinct().count() > 1
         index = read_index(merged)
-        assert sorted((r.page_id, r.payload_bytes, r.refers_to) for r in read_captures(index).collect()) == want
+        captures = read_captures(index)
+        assert sorted(map(tuple, captures.fillna(-1, "refers_to").collect())) == sorted(want)
+        assert captures.select(F.spark_partition_id()).distinct().count() > 1  # several tasks read
+
+
+def test_no_pages_make_no_captures(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    folder = fresh_dir(spark, "t-warc")
+    write_archives(pages, folder).write.parquet(f"{folder}-runs")
+    assert read_captures(read_index(merge_runs(spark.read.parquet(f"{folder}-runs"), folder, 3))).isEmpty()
 
 
 def test_loser_tree_merges_any_number_of_runs():
