@@ -36,11 +36,6 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return df.groupBy(*keys, value).agg(F.count(value).alias("_c"), F.count(F.lit(1)).alias("_r"))
 
 
-# Distinct values a single task may walk for one group's median; larger groups are
-# split across range partitions.
-MAX_VALUES_PER_TASK = 2_000_000
-
-
 def _middle_ranks() -> tuple[Column, Column]:
     return F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
 
@@ -52,26 +47,8 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _walk_groups(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The middle values found by a running count over each group's values in one task."""
-    v = F.col(value)
-    by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy(v.asc_nulls_first()).rowsBetween(Window.unboundedPreceding,
-                                                                 Window.currentRow)
-    counts = (counts.withColumn("_cum", F.sum("_c").over(running))
-                    .withColumn("_n", F.sum("_c").over(by_group)))
-    lower, upper = _middle_ranks()
-
-    def holds(rank: Column) -> Column:
-        return (F.col("_cum") - F.col("_c") < rank) & (rank <= F.col("_cum"))
-
-    return counts.groupBy(*keys).agg(F.max(F.when(holds(lower), v)).alias("_lo"),
-                                     F.max(F.when(holds(upper), v)).alias("_hi"),
-                                     F.sum("_r").alias("_rows"))
-
-
-def _split_groups(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The middle values of groups too large for one task.
+def _middle_values(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The one or two middle values of each group (``_lo``, ``_hi``) and its rows.
 
     The (group, value) counts are range-partitioned and checkpointed so that a large
     group spans several partitions. Per group and partition the counts are summed; a
@@ -111,38 +88,26 @@ def _split_groups(counts: DataFrame, keys: Sequence[str], value: str) -> DataFra
 
 
 def median_of_counts(counts: DataFrame, keys: Sequence[str], value: str, name: str = "median",
-                     rows_name: str | None = None,
-                     max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
+                     rows_name: str | None = None) -> DataFrame:
     """Exact median per group from ``value_counts`` rows: the mean of the two middle values.
 
-    Only distinct values with their counts are ordered, never raw rows. The counts are
-    checkpointed once; when every group has at most ``max_values_per_task`` distinct
-    values (checked on the checkpoint), a running count walks each group in one task,
-    otherwise groups are split over range partitions. Groups whose values are all NULL
-    get a NULL median.
+    Only distinct values with their counts are ordered, never raw rows, and no task needs
+    to hold a whole group. Groups whose values are all NULL get a NULL median.
     """
-    counts = materialize(counts)
-    widest = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is not None and widest > max_values_per_task:
-        out = _split_groups(counts, keys, value)
-    else:
-        out = _walk_groups(counts, keys, value)
     median = ((F.col("_lo") + F.col("_hi")) / F.lit(2)).cast("double")
-    out = out.withColumn(name, median)
+    out = _middle_values(counts, keys, value).withColumn(name, median)
     if rows_name:
         out = out.withColumnRenamed("_rows", rows_name)
     return out.drop("_lo", "_hi", "_rows")
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median",
-                 rows_name: str | None = None,
-                 max_values_per_task: int = MAX_VALUES_PER_TASK) -> DataFrame:
+                 rows_name: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group (one row per group, NULL when no values).
 
     With ``rows_name`` the group's row count (NULL values included) is returned too.
     """
-    return median_of_counts(value_counts(df, keys, value), keys, value, name, rows_name,
-                            max_values_per_task)
+    return median_of_counts(value_counts(df, keys, value), keys, value, name, rows_name)
 
 
 def baskets(pairs: DataFrame, key: str, item: str, name: str = "items") -> DataFrame:

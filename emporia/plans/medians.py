@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from emporia.functions.dates import in_year
 from emporia.operators.aggregates import exact_median, median_of_counts, value_counts
 from emporia.operators.joins import with_dimension
-from emporia.session import fresh_dir
+from emporia.session import fresh_dir, materialize
 from emporia.sources.sinks import write_table
 from emporia.sources.tables import read_export
 
@@ -33,24 +33,24 @@ def province_region_median(fact: DataFrame, province: DataFrame, region: DataFra
                            year: int = 2020, exact: bool = True) -> DataFrame:
     """Median line amount per province group beside the median of its line's region.
 
-    One scan and one shuffle of the lines: each line counts towards its province group
-    (province_id, the line's region_id) and towards its region, as two group levels of
-    one aggregation. A window over the few groups of each region then attaches the
-    region median to its province rows. Province groups need a current province; the
-    region median needs a current region, else it stays NULL.
+    Each line counts towards its province group (province_id, the line's region_id) and
+    towards its region. Exact medians scan and shuffle the lines once: they are counted per
+    province group and amount, and the regions' counts are sums of these. A window over the
+    few groups of each region then attaches the region median to its province rows. Province
+    groups need a current province; the region median needs a current region, else it stays
+    NULL.
     """
-    amount = "final_total_amount"
-    levels = F.explode(F.array(
-        F.struct(F.lit("province").alias("level"), F.col("province_id").alias("pid")),
-        F.struct(F.lit("region").alias("level"), F.lit(None).cast("int").alias("pid"))))
-    lines = (in_year(fact, "order_date", year)
-             .select(levels.alias("g"), F.col("region_id").alias("rid"), amount)
-             .select("g.level", "g.pid", "rid", amount))
-    keys = ["level", "pid", "rid"]
+    amount, keys = "final_total_amount", ["level", "pid", "rid"]
+    lines = in_year(fact, "order_date", year).select(F.lit("province").alias("level"), F.col("province_id").alias("pid"),
+                                                     F.col("region_id").alias("rid"), amount)
     if exact:
-        medians = median_of_counts(value_counts(lines, keys, amount), keys, amount, "median")
+        provinces = materialize(value_counts(lines, keys, amount))
+        regions = (provinces.groupBy("rid", amount).agg(F.sum("_c").alias("_c"), F.sum("_r").alias("_r"))
+                            .withColumn("level", F.lit("region")))
+        medians = median_of_counts(provinces.unionByName(regions, allowMissingColumns=True), keys, amount, "median")
     else:
-        medians = _approx_median(lines, keys, amount, "median")
+        medians = _approx_median(lines, keys, amount, "median").unionByName(
+            _approx_median(lines.withColumn("level", F.lit("region")), ["level", "rid"], amount, "median"), allowMissingColumns=True)
     of_region = F.max(F.when(F.col("level") == "region", F.col("median"))).over(Window.partitionBy("rid"))
     groups = (medians.withColumn("_region_median", of_region)
                      .where(F.col("level") == "province")

@@ -81,7 +81,7 @@ def test_top_n_breaks_ties_by_id(spark):
     assert [(r.sku, r.sequence) for r in out] == [(3, 1)]
 
 
-def test_split_median_matches_walk_with_null_groups(spark):
+def test_median_of_groups_spread_over_partitions(spark):
     import numpy as np
     rng = np.random.default_rng(11)
     rows = []
@@ -91,11 +91,8 @@ def test_split_median_matches_walk_with_null_groups(spark):
         rows.append((g, v))
     rows += [(7, None), (7, None)]  # a group with no values at all
     df = spark.createDataFrame(rows, "g int, v double")
-    walked = {r.g: (r.median, r.n) for r in exact_median(df, ["g"], "v", rows_name="n").collect()}
-    split = {r.g: (r.median, r.n) for r in
-             exact_median(df, ["g"], "v", rows_name="n", max_values_per_task=0).collect()}
-    assert walked == split
+    got = {r.g: (r.median, r.n) for r in exact_median(df, ["g"], "v", rows_name="n").collect()}
     for g in (None, 0, 1, 2):
         vals = [v for k, v in rows if k == g and v is not None]
-        assert split[g][0] == float(np.median(vals))
-    assert split[7] == (None, 2)
+        assert got[g] == (float(np.median(vals)), sum(k == g for k, _ in rows))
+    assert got[7] == (None, 2)

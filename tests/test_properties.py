@@ -16,10 +16,10 @@ values = st.one_of(st.none(), st.integers(-5, 30))
 
 
 @FAST
-@given(rows=st.lists(st.tuples(groups, values), min_size=1, max_size=60), split=st.booleans())
-def test_exact_median_matches_statistics(spark, rows, split):
+@given(rows=st.lists(st.tuples(groups, values), min_size=1, max_size=60))
+def test_exact_median_matches_statistics(spark, rows):
     df = spark.createDataFrame(rows, "g int, v int")
-    got = {r.g: r.median for r in exact_median(df, ["g"], "v", max_values_per_task=0 if split else 10**6).collect()}
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
     for g in {g for g, _ in rows}:
         vals = [v for k, v in rows if k == g and v is not None]
         assert got[g] == (float(statistics.median(vals)) if vals else None)
