@@ -48,6 +48,7 @@ CASES = {
     "dim_user_history": (history.dim_user_history_job, history.DIM_USER_HISTORY_SQL),
     "bought_together": (baskets.bought_together_job, baskets.BOUGHT_TOGETHER_SQL),
     "order_line_wide_table": (wide_lines.order_line_wide_table_job, wide_lines.ORDER_LINE_WIDE_TABLE_SQL),
+    "growing_spend_streaks": (cohorts.growing_spend_streaks_job, cohorts.GROWING_SPEND_STREAKS_SQL),
     "buyer_month_retention": (cohorts.buyer_month_retention_job, cohorts.BUYER_MONTH_RETENTION_SQL),
     "orphan_order_lines": (checks.orphan_order_lines_job, checks.ORPHAN_ORDER_LINES_SQL),
     "duplicate_order_lines": (checks.duplicate_order_lines_job, checks.DUPLICATE_ORDER_LINES_SQL),
