@@ -1,8 +1,8 @@
 """Vectorised word and shingle hashing over the raw bytes of Arrow string columns.
 
 Words are runs of bytes other than the six ASCII white-space characters; A-Z count as
-a-z unless asked otherwise. A word's hash is a polynomial in its bytes, read off one running sum over the whole
-batch, so no Python string is made for a word.
+a-z unless asked otherwise. A word's hash is a polynomial in its bytes, read off one
+running sum over the whole batch, so no Python string is made for a word.
 """
 
 from __future__ import annotations

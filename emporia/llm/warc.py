@@ -20,7 +20,6 @@ import io
 import re
 import uuid
 import zlib
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta, timezone
 
