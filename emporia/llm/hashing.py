@@ -42,6 +42,11 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
     return powers(n) if n > SLICE_BYTES + 1 else kept(("powers", int(base)), lambda: powers(SLICE_BYTES + 1))[:n]
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers ``start .. start + length - 1`` of all ranges, one after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into ranges of up to SLICE_ROWS rows and about ``slice_bytes`` of text.
 

@@ -2,10 +2,9 @@
 
 No piece has a space after another character, so a text's lattice falls apart into one small
 lattice per word, together with all spaces before it.
-For each word the forward Viterbi pass gives the best score up to every position. These
-scores are an exact heuristic for an A* search that walks back from the word's end, which
-therefore pops its segmentations in order of their scores. The document's own ranking then
-combines the words' rankings. A segmentation's score is the sum of its pieces' scores.
+All new words of a slice of texts are searched at once: a forward Viterbi pass gives exact
+heuristics for an A* search that walks back from each word's end. The document's own ranking
+then combines the words' rankings. A segmentation's score is the sum of its pieces' scores.
 """
 
 from __future__ import annotations
@@ -13,12 +12,10 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from bisect import insort
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, chain
-from operator import itemgetter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from emporia.llm.hashing import text_slices
+from emporia.llm.hashing import ranges, text_slices
+from emporia.llm.lattices import PrefixTree, Segmentations, segment
 
 SPACE = "▁"
 # What an unknown character costs beyond the worst piece, as in SentencePiece's unigram models.
 UNKNOWN_PENALTY = 10.0
-# Words whose segmentations a task remembers (about 200 MB with five segmentations each).
-REMEMBERED_WORDS = 250_000
+# A task forgets its words when their segmentations have more ids than this (with the words about 150 MB).
+REMEMBERED_IDS = 6_000_000
 
 
 @dataclass(frozen=True)
@@ -57,75 +55,35 @@ class Pieces:
         return cls([model.id_to_piece(i) for i in ids], [model.get_score(i) for i in ids], text, byte_ids)
 
     @cached_property
-    def prefixes(self) -> dict[str, tuple[int, float] | None]:
-        """Every piece with its id and score, and every proper prefix of one with None."""
-        known: dict[str, tuple[int, float] | None] = {}
-        for i in self.text_ids:
-            for end in range(1, len(self.names[i])):
-                known.setdefault(self.names[i][:end], None)
-            known[self.names[i]] = (i, self.scores[i])
-        return known
+    def tree(self) -> PrefixTree:
+        return PrefixTree.of({self.names[i]: i for i in self.text_ids})
 
     @cached_property
     def unknown(self) -> float:
         return min((self.scores[i] for i in self.text_ids if self.scores[i] > -1e8), default=0.0) - UNKNOWN_PENALTY
 
-    def segmentations(self, text: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of ``text`` as (score, ids), the best first."""
-        known, size = self.prefixes, len(text)
-        best = [0.0] + [float("-inf")] * size
-        into: list[list[tuple[int, int, float]]] = [[] for _ in range(size + 1)]
-        for start in range(size):
-            here, single = best[start], False
-            for end in range(start + 1, size + 1):
-                found = known.get(text[start:end], False)
-                if found is False:
-                    break
-                if found:
-                    piece, score = found
-                    into[end].append((start, piece, score))
-                    if here + score > best[end]:
-                        best[end] = here + score
-                    single |= end == start + 1
-            if not single:  # spelled in bytes, noted as a negative code point until the end
-                into[start + 1].append((start, -ord(text[start]) - 1, self.unknown))
-                best[start + 1] = max(best[start + 1], here + self.unknown)
-        # Every bound is the score of a whole path, so only the best n are ever needed.
-        out, frontier = [], [(-best[size], size, 0.0, ())]
-        while frontier and len(out) < n:
-            bound, at, behind, path = frontier.pop(0)
-            if not at:
-                out.append((-bound, self._spelled(path)))
-                continue
-            room = n - len(out)
-            limit = frontier[room - 1][0] if len(frontier) >= room else float("inf")
-            for start, piece, score in into[at]:
-                bound = -(behind + score + best[start])
-                if bound < limit:
-                    insort(frontier, (bound, start, behind + score, (piece, path)))
-                    if len(frontier) >= room:
-                        limit = frontier[room - 1][0]
-        return out
+    def segmentations(self, texts: list[str], n: int) -> Segmentations:
+        """The ``n`` best segmentations of every text as piece ids; no text may be empty.
 
-    def _spelled(self, path: tuple) -> tuple[int, ...]:
-        ids = []
-        while path:
-            piece, path = path
-            ids.extend([piece] if piece >= 0 else [self.byte_ids[b] for b in chr(-piece - 1).encode()])
-        return tuple(ids)
+        A character that is no piece is spelled in the ids of its bytes.
+        """
+        found = segment(texts, self.tree, np.array(self.scores), self.unknown, n)
+        spelled = found.pieces < 0
+        if not spelled.any():
+            return found
+        characters = [chr(-p - 1).encode() for p in found.pieces[spelled].tolist()]
+        widths = np.ones(len(spelled), np.int64)
+        widths[spelled] = [len(c) for c in characters]
+        ids = np.repeat(found.pieces, widths)
+        ids[ids < 0] = np.array(self.byte_ids)[np.frombuffer(b"".join(characters), np.uint8)]
+        place = np.append(0, np.cumsum(widths))
+        begins = place[found.begins]
+        return Segmentations(ids, begins, place[found.begins + found.lengths] - begins, found.scores)
 
     def decode(self, ids: list[int]) -> str:
         """The text of a piece sequence; the first piece's leading space goes."""
-        if not self._bytes.isdisjoint(ids):
-            spelled = b"".join(self._spelling[i] for i in ids)
-            text = spelled.decode("utf-8", "replace")
-        else:
-            text = "".join(map(self.names.__getitem__, ids))
-        return text.replace(SPACE, " ")[1:]
-
-    @cached_property
-    def _bytes(self) -> frozenset[int]:
-        return frozenset(self.byte_ids)
+        spelled = b"".join(map(self._spelling.__getitem__, ids))
+        return spelled.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
     @cached_property
     def _spelling(self) -> list[bytes]:
@@ -146,24 +104,58 @@ def words(text: str) -> list[str]:
     return re.findall(" ( *[^ ]*)", " " + text)
 
 
-def combine(losses: list[float], ranked: Callable[[int], Sequence], n: int) -> list[tuple[float, list[tuple[int, int]]]]:
+class KnownWords:
+    """The ``n`` best segmentations of all words met so far, under the words' numbers."""
+
+    def __init__(self, pieces: Pieces, n: int):
+        self.pieces, self.n = pieces, n
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids = np.zeros(0, np.int32)
+        self.begins, self.lengths = np.zeros((2, 0, self.n), np.int64)
+        self.scores = np.zeros((0, self.n))
+
+    def look_up(self, words: list[str]) -> np.ndarray:
+        """The words' numbers, which hold until the next call."""
+        if len(self.ids) > REMEMBERED_IDS:
+            self._forget()
+        new = list(set(words).difference(self.numbers))
+        if new:
+            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+            found = self.pieces.segmentations([SPACE + w.replace(" ", SPACE) for w in new], self.n)
+            self.begins = np.concatenate((self.begins, found.begins + len(self.ids)))
+            self.lengths = np.concatenate((self.lengths, found.lengths))
+            self.scores = np.concatenate((self.scores, found.scores))
+            self.ids = np.concatenate((self.ids, found.pieces.astype(np.int32)))
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+
+    def ids_of(self, word: int, choice: int) -> np.ndarray:
+        begin = self.begins[word, choice]
+        return self.ids[begin:begin + self.lengths[word, choice]]
+
+
+def combine(scores: np.ndarray, n: int) -> list[tuple[float, list[tuple[int, int]]]]:
     """The ``n`` best choices of one segmentation per word, as (loss, [(word, choice), ...]).
 
-    ``losses`` has what each word's second choice loses (infinite without one), and
-    ``ranked(word)`` its choices as (score, ids). Only choices other than a word's best are
-    listed. A word that is not among the ``n - 1`` cheapest to change is in none of them.
+    ``scores`` has a row for each word, with its segmentations' scores from the best down and
+    -inf for missing ones. Only choices other than a word's best are listed. A word that is not
+    among the ``n - 1`` cheapest to change is in none of them.
     """
-    cheapest = heapq.nsmallest(n - 1, zip(losses, range(len(losses))))
-    words = [i for loss, i in cheapest if loss < float("inf")]
+    if n == 1:
+        return [(0.0, [])]
+    words = np.argsort(scores[:, 0] - scores[:, 1], kind="stable")[:n - 1]
+    losses = (scores[words, :1] - scores[words]).tolist()
     out, heap, seen = [], [(0.0, (0,) * len(words))], set()
     while heap and len(out) < n:
         lost, choice = heapq.heappop(heap)
-        out.append((lost, [(w, c) for w, c in zip(words, choice) if c]))
-        for k, w in enumerate(words):
+        out.append((lost, [(w, c) for w, c in zip(words.tolist(), choice) if c]))
+        for k, loss in enumerate(losses):
             step = (*choice[:k], choice[k] + 1, *choice[k + 1:])
-            if step[k] < len(ranked(w)) and step not in seen:
+            if step[k] < n and loss[step[k]] < float("inf") and step not in seen:
                 seen.add(step)
-                heapq.heappush(heap, (lost + ranked(w)[choice[k]][0] - ranked(w)[step[k]][0], step))
+                heapq.heappush(heap, (lost + loss[step[k]] - loss[choice[k]], step))
     return out
 
 
@@ -182,39 +174,31 @@ def encode_documents(docs: DataFrame, pieces: Pieces, n_best: int = 5) -> DataFr
         "others", pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.struct(
             [("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])))])))])
 
-    # A word is kept as (ids, score, what its second choice loses, all choices).
-    ids_of, score_of, loss_of = itemgetter(0), itemgetter(1), itemgetter(2)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple] = {}
-
-        def look_up(word: str) -> tuple:
-            ranked = tuple(pieces.segmentations(SPACE + word.replace(" ", SPACE), n_best))
-            loss = ranked[0][0] - ranked[1][0] if len(ranked) > 1 else float("inf")
-            found = (ranked[0][1], ranked[0][0], loss, ranked)
-            if len(known) < REMEMBERED_WORDS and len(word) < 64:
-                known[word] = found
-            return found
+        known = KnownWords(pieces, n_best)
 
-        def encode(text: str) -> tuple[list[int], float, list[dict]]:
-            found = [known.get(word) or look_up(word) for word in words(text)]
-            score, others = sum(map(score_of, found)), []
-            for lost, changes in combine(list(map(loss_of, found)), lambda w: found[w][3], n_best)[1:]:
-                others.append({"score": score - lost, "changes": [
-                    {"at": sum(map(len, map(ids_of, found[:w]))), "length": len(found[w][0]), "ids": found[w][3][c][1]}
-                    for w, c in changes]})
-            return list(chain.from_iterable(map(ids_of, found))), score, others
+        def others(found: np.ndarray) -> tuple[float, list[dict]]:
+            """A text's best score and its next segmentations."""
+            scores = known.scores[found]
+            best, place = float(scores[:, 0].sum()), np.cumsum(known.lengths[found, 0])
+            return best, [{"score": best - lost, "changes": [
+                {"at": place[w] - known.lengths[found[w], 0], "length": known.lengths[found[w], 0], "ids": known.ids_of(found[w], c)}
+                for w, c in changes]} for lost, changes in combine(scores, n_best)[1:]]
 
         for batch in batches:
             for row, end, _, _ in text_slices(batch.column(1)):
                 part = batch.slice(row, end - row)
-                rows = [encode(t) if t else ([], 0.0, []) for t in part.column(1).to_pylist()]
-                ids, scores, others = zip(*rows)
-                offsets = pa.array([0, *accumulate(map(len, ids))], pa.int32())
-                flat = pa.array(np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1].as_py()))
+                texts = [words(t) if t else [] for t in part.column(1).to_pylist()]
+                bounds = np.cumsum([0, *map(len, texts)])
+                found = known.look_up(list(chain.from_iterable(texts)))
+                lengths = known.lengths[found, 0]
+                ids = known.ids[ranges(known.begins[found, 0], lengths)]
+                offsets = np.append(0, np.cumsum(lengths))[bounds]
+                rows = [others(found[a:b]) if b > a else (0.0, []) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.ListArray.from_arrays(offsets, flat), pa.array(scores, pa.float64()),
-                    pa.array(others, arrow.field("others").type)], schema=arrow)
+                    part.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)),
+                    pa.array([score for score, _ in rows], pa.float64()),
+                    pa.array([more for _, more in rows], arrow.field("others").type)], schema=arrow)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, " + _ENCODED)
 
@@ -230,7 +214,9 @@ def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 100):
                 part = batch.slice(at, 100)
-                texts = [pieces.decode(ids) if ids else "" for ids in part.column(at_ids).to_pylist()]
+                listed = part.column(at_ids)
+                ids, ends = listed.flatten().to_numpy().tolist(), np.cumsum(listed.value_lengths().fill_null(0)).tolist()
+                texts = [pieces.decode(ids[a:b]) for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("text", StringType())]))

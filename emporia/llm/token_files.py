@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.files import store, write_whole
-from emporia.llm.hashing import range_hashes, text_slices
+from emporia.llm.hashing import range_hashes, ranges, text_slices
 from emporia.llm.workers import kept
 from emporia.session import fresh_dir
 
@@ -131,7 +131,7 @@ class WordwiseEncoder:
             self.hashes = every[order]
             self.begins = np.concatenate((self.begins, begins[new]))[order]
             self.lengths = np.concatenate((self.lengths, lengths[new]))[order]
-        out = self.ids[_ranges(begins[which], lengths[which])]
+        out = self.ids[ranges(begins[which], lengths[which])]
         return out, np.append(0, np.cumsum(lengths[which]))[np.searchsorted(starts, offsets)]
 
     def _tokenized(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +147,7 @@ class WordwiseEncoder:
         joins = (data[starts] == 32) & (data[ends - 1] > 32) & (data[ends - 1] < 127)
         single = ids_of([data[a:b].tobytes() for a, b in zip(starts[~joins].tolist(), ends[~joins].tolist())])
         lengths = (ends - starts)[joins]
-        joined = np.array(ids_of([data[_ranges(starts[joins], lengths)].tobytes()])[0], np.uint32)
+        joined = np.array(ids_of([data[ranges(starts[joins], lengths)].tobytes()])[0], np.uint32)
         last = np.searchsorted(np.cumsum(self.token_bytes[joined]), np.cumsum(lengths)) + 1
         sizes = np.empty(len(starts), np.int64)
         sizes[joins], sizes[~joins] = np.diff(last, prepend=0), [len(s) for s in single]
@@ -155,12 +155,7 @@ class WordwiseEncoder:
         begins[joins] = last - sizes[joins]
         begins[~joins] = len(joined) + np.cumsum(sizes[~joins]) - sizes[~joins]
         every = np.concatenate((joined, np.fromiter(chain.from_iterable(single), np.uint32)))
-        return every[_ranges(begins, sizes)], sizes
-
-
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers ``start .. start + length - 1`` of all ranges, one after the other."""
-    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+        return every[ranges(begins, sizes)], sizes
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:

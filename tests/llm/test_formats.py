@@ -82,17 +82,23 @@ def test_words_next_to_any_white_space_are_encoded_as_in_the_whole_text():
 
 def test_segmentations_are_the_best_of_all_and_decode_to_the_text(spark):
     pieces = Pieces.load(default_model())
+    scores = {pieces.names[i]: pieces.scores[i] for i in pieces.text_ids}
 
     def every(text):
         if not text:
             return [0.0]
-        ends = [e for e in range(1, len(text) + 1) if pieces.prefixes.get(text[:e])]
-        out = [pieces.prefixes[text[:e]][1] + s for e in ends for s in every(text[e:])]
+        ends = [e for e in range(1, len(text) + 1) if text[:e] in scores]
+        out = [scores[text[:e]] + s for e in ends for s in every(text[e:])]
         return out if 1 in ends else out + [pieces.unknown + s for s in every(text[1:])]
 
-    for word in ("hello", "", "x😀y", "aaaaaa"):
-        best = sorted(every(SPACE + word), reverse=True)[:4]
-        assert [s for s, _ in pieces.segmentations(SPACE + word, 4)] == pytest.approx(best)
+    texts = [SPACE + word for word in ("hello", "", "x😀y", "aaaaaa", "😀" * 5, "the.the", "$$$$")]
+    found = pieces.segmentations(texts, 4)
+    for i, text in enumerate(texts):
+        best = sorted(every(text), reverse=True)[:4]
+        assert found.scores[i].tolist() == pytest.approx(best + [float("-inf")] * (4 - len(best)))
+        ways = [tuple(found.pieces[b:b + n]) for b, n in zip(found.begins[i], found.lengths[i])][:len(best)]
+        assert len(set(ways)) == len(best)
+        assert {pieces.decode(way) for way in ways} == {text[1:]}
     spaced = ["if x:", "a   b", "    is  it", "  ", "x ▁ y "]
     table = spark.createDataFrame(list(enumerate(spaced)), "doc_id long, text string")
     for row in encode_documents(table, pieces, n_best=3).collect():
@@ -109,6 +115,15 @@ def test_segmentations_are_the_best_of_all_and_decode_to_the_text(spark):
         assert pieces.decode(ids) == decoded[row.doc_id]
 
 
+def test_long_texts_without_spaces_are_encoded_whole(spark):
+    long = "字😀ab" * 5_000
+    table = spark.createDataFrame([(1, long), (2, long[:-1] + " " + long), (3, "ab")], "doc_id long, text string")
+    pieces = Pieces.load(default_model())
+    got = {r.doc_id: r for r in decode_documents(encode_documents(table, pieces), pieces).collect()}
+    assert {k: r.text for k, r in got.items()} == {r.doc_id: r.text for r in table.collect()}
+    assert all(len(got[k].others) == 4 for k in (1, 2))
+
+
 def test_exported_documents_come_back_from_their_pieces(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("doc_id", "coalesce(text, '') as text")
