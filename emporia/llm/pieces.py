@@ -31,6 +31,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 # A task forgets its words when their segmentations have more ids than this (with the words about 150 MB).
 REMEMBERED_IDS = 6_000_000
+# Words searched together; more of them need more memory.
+WORDS_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,7 @@ class KnownWords:
     def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.ids = np.zeros(0, np.int32)
-        self.begins, self.lengths = np.zeros((2, 0, self.n), np.int64)
+        self.begins, self.lengths = np.zeros((2, 0, self.n), np.int32)
         self.scores = np.zeros((0, self.n))
 
     def look_up(self, words: list[str]) -> np.ndarray:
@@ -124,11 +126,13 @@ class KnownWords:
         new = list(set(words).difference(self.numbers))
         if new:
             self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-            found = self.pieces.segmentations([SPACE + w.replace(" ", SPACE) for w in new], self.n)
-            self.begins = np.concatenate((self.begins, found.begins + len(self.ids)))
-            self.lengths = np.concatenate((self.lengths, found.lengths))
-            self.scores = np.concatenate((self.scores, found.scores))
-            self.ids = np.concatenate((self.ids, found.pieces.astype(np.int32)))
+            found = [self.pieces.segmentations([SPACE + w.replace(" ", SPACE) for w in new[i:i + WORDS_AT_ONCE]], self.n)
+                     for i in range(0, len(new), WORDS_AT_ONCE)]
+            before = np.cumsum([len(self.ids), *(len(f.pieces) for f in found)])
+            self.begins = np.concatenate((self.begins, *(f.begins + n for f, n in zip(found, before))), dtype=np.int32, casting="same_kind")
+            self.lengths = np.concatenate((self.lengths, *(f.lengths for f in found)), dtype=np.int32, casting="same_kind")
+            self.scores = np.concatenate((self.scores, *(f.scores for f in found)))
+            self.ids = np.concatenate((self.ids, *(f.pieces for f in found)), dtype=np.int32, casting="same_kind")
         return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
     def ids_of(self, word: int, choice: int) -> np.ndarray:
