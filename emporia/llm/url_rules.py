@@ -10,6 +10,7 @@ as its size follows the list and its few mistakes, and travels with the task fun
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from emporia.session import fresh_dir
 
 BITS_PER_KEY, HASHES, LEAST_BITS = 16, 8, 1 << 12
-# A level larger than this (256 MB) is refused rather than sent to every task.
+# Keys that would need a larger filter than this (256 MB) are split into parts, judged one after the other.
 MOST_BITS = 1 << 31
 
 # Host, path and verdict; a rule also fits all subdomains and all longer paths.
@@ -66,8 +67,6 @@ def _in_filter(words: np.ndarray, first: np.ndarray, second: np.ndarray, level:
 def _filter_of(keys: DataFrame, level: int) -> np.ndarray:
     """The Bloom filter of ``keys (first, second)``; tasks send single words of bits, merged by OR."""
     bits = max(LEAST_BITS, -(-keys.count() * BITS_PER_KEY // 64) * 64)
-    if bits > MOST_BITS:
-        raise ValueError(f"a filter of {bits} bits is too large to send to every task")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,13 +127,16 @@ def _hashes(key: Column) -> tuple[Column, Column]:
     return F.xxhash64(key), F.xxhash64(key, F.lit(1))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", most_bits: int = MOST_BITS) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every page.
 
     ``rules`` has ``host, path, verdict`` (allow or block). The longest rule that fits
     decides (of equally long ones that with the longer host) and is returned as host and path
     in one string; without any, ``rule`` is NULL and the verdict is ``default``. A rule listed
     with both verdicts blocks. Other columns of ``pages`` are ignored.
+
+    Lists of any length are judged: when a filter would need more than ``most_bits``, the keys
+    are split by their hash and every part gets cascades of its own, one part after the other.
     """
     spark = pages.sparkSession
     host, path = host_and_path()
@@ -143,36 +145,47 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     lengths = sorted(r.n for r in rules.select("n").distinct().collect())
     if not lengths:
         return parsed.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
-    asked = parsed.withColumn("keys", _keys(lengths))
-
     work = fresh_dir(spark, "url-keys")
-    universe = asked.select(F.explode("keys").alias("key")).distinct()
+    universe = parsed.select(F.explode(_keys(lengths)).alias("key")).distinct()
     verdicts = rules.groupBy("key").agg(F.max("verdict").alias("verdict"))
     first, second = _hashes(F.col("key"))
     (universe.join(verdicts, "key", "left").select(first.alias("first"), second.alias("second"), "verdict")
              .write.parquet(work))
     known = spark.read.parquet(work)
-    cascades = [(v, build_cascade(known.where(F.col("verdict") == v), known.where(~F.col("verdict").eqNullSafe(v))))
-                for v in ("allow", "block")]
-
+    every, listed = known.agg(F.count(F.lit(1)), F.count("verdict")).first()
+    # A filter takes fewer than one in a thousand of the other keys for listed ones; parts differ a little in size.
+    parts = max(1, math.ceil(1.1 * BITS_PER_KEY * max(listed, every / 1000) / most_bits))
+
+    judged = parsed.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
+    hashed = F.transform(_keys(lengths), lambda k: F.struct(k.alias("key"), F.xxhash64(k).alias("first"), F.xxhash64(k, F.lit(1)).alias("second")))
+    for part in range(parts):
+        own = known.where(F.pmod("first", F.lit(parts)) == part)
+        cascades = [(v, build_cascade(own.where(F.col("verdict") == v), own.where(~F.col("verdict").eqNullSafe(v))))
+                    for v in ("allow", "block")]
+        keys = F.filter(hashed, lambda k: F.pmod(k["first"], F.lit(parts)) == part) if parts > 1 else hashed
+        judged = judged.withColumn("keys", keys).mapInArrow(_judge(cascades), judged.schema)
+        if part < parts - 1:
+            judged.write.parquet(f"{work}-{part}")
+            judged = spark.read.parquet(f"{work}-{part}")
+    return judged
+
+
+def _judge(cascades: list[tuple[str, Cascade]]):
+    """Gives a page another rule and verdict when one of its ``keys`` is a longer rule."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(3)
+            keys = batch.column(5)
             flat, lists = keys.flatten(), np.repeat(np.arange(len(keys)), keys.value_lengths().to_numpy())
             first, second = flat.field(1).to_numpy(), flat.field(2).to_numpy()
-            rule: list[str | None] = [None] * len(keys)
-            verdict = [default] * len(keys)
+            rule, verdict = batch.column(3).to_pylist(), batch.column(4).to_pylist()
             for name, cascade in cascades:
                 for i in np.flatnonzero(cascade.holds(first, second)).tolist():
                     row, key = int(lists[i]), flat.field(0)[i].as_py()
                     if rule[row] is None or _rank(key) > _rank(rule[row]):
                         rule[row], verdict[row] = key, name
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(rule, pa.string()), pa.array(verdict, pa.string())],
-                                             ["page_id", "host", "path", "rule", "verdict"])
-
-    hashed = F.transform("keys", lambda k: F.struct(k.alias("key"), F.xxhash64(k).alias("first"), F.xxhash64(k, F.lit(1)).alias("second")))
-    return asked.withColumn("keys", hashed).mapInArrow(
-        run, f"page_id {parsed.schema['page_id'].dataType.simpleString()}, host string, path string, rule string, verdict string")
+                                             batch.schema.names[:5])
+    return run
 
 
 def _rank(rule: str) -> tuple[int, int]:

@@ -24,8 +24,23 @@ def test_many_rules_are_told_apart_exactly(spark):
     listed = [(f"h{i}.org", "/", "block") for i in range(0, 3000, 3)]
     pages = spark.range(3000).selectExpr("id as page_id", "concat('http://h', id, '.org/') as url")
     rules = spark.createDataFrame(listed, "host string, path string, verdict string")
-    got = judge_urls(pages, rules).where("verdict = 'block'").collect()
-    assert {r.page_id for r in got} == set(range(0, 3000, 3))
+    for most_bits in (1 << 31, 6000):  # the small limit splits the keys into three parts
+        got = judge_urls(pages, rules, most_bits=most_bits).where("verdict = 'block'").collect()
+        assert {r.page_id for r in got} == set(range(0, 3000, 3))
+
+
+def test_parts_of_a_long_list_agree_on_the_longest_rule(spark):
+    pages = spark.range(200).selectExpr("id as page_id", "concat('http://a.h', id % 50, '.org/p', id % 7, '/x') as url")
+    listed = [(f"h{i}.org", "/", "block") for i in range(40)] + [(f"h{i}.org", f"/p{i % 7}/", "allow") for i in range(0, 50, 2)]
+    listed += [(f"a.h{i}.org", "/p", "block") for i in range(0, 50, 3)]
+    rules = spark.createDataFrame(listed, "host string, path string, verdict string")
+    whole, parts = (sorted(map(tuple, judge_urls(pages, rules, most_bits=n).collect())) for n in (1 << 31, 600))
+    want = []
+    for i in range(200):
+        host, path = f"a.h{i % 50}.org", f"/p{i % 7}/x"
+        fit = [(len(h + p), len(h), h + p, v) for h, p, v in listed if ("." + host).endswith("." + h) and path.startswith(p)]
+        want.append((i, host, path, *(max(fit)[2:] if fit else (None, "allow"))))
+    assert whole == parts == want
 
 
 def test_benchmark_items_are_found_wherever_they_lie(spark):
