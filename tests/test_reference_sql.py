@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from emporia.plans import (baskets, checks, cohorts, consumption, daily, dimensions, features, history,
-                           ingest, medians, products, snapshots, wide_lines)
+from emporia.plans import (baskets, checks, cohorts, consumption, daily, dimensions, features, forecasts,
+                           history, ingest, medians, products, repairs, snapshots, wide_lines)
 from emporia.streaming import current_state, order_lines
 from tests.compare import assert_same
 
@@ -50,6 +50,8 @@ CASES = {
     "order_line_wide_table": (wide_lines.order_line_wide_table_job, wide_lines.ORDER_LINE_WIDE_TABLE_SQL),
     "growing_spend_streaks": (cohorts.growing_spend_streaks_job, cohorts.GROWING_SPEND_STREAKS_SQL),
     "buyer_month_retention": (cohorts.buyer_month_retention_job, cohorts.BUYER_MONTH_RETENTION_SQL),
+    "repair_missed_changes": (repairs.repair_missed_changes_job, repairs.REPAIR_MISSED_CHANGES_SQL),
+    "sku_demand_forecast": (forecasts.sku_demand_forecast_job, forecasts.SKU_DEMAND_FORECAST_SQL),
     "orphan_order_lines": (checks.orphan_order_lines_job, checks.ORPHAN_ORDER_LINES_SQL),
     "duplicate_order_lines": (checks.duplicate_order_lines_job, checks.DUPLICATE_ORDER_LINES_SQL),
     "missed_sku_updates": (checks.missed_sku_updates_job, checks.MISSED_SKU_UPDATES_SQL),

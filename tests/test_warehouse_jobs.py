@@ -1,13 +1,15 @@
 """Loads, merges and the partition-replacing upsert on hand-sized tables."""
 
 import datetime as dt
+import os
 
+from emporia.plans import repairs
 from emporia.plans.dimensions import merge_dim_sku, merge_dim_user
 from emporia.plans.ingest import run_ingest_users
 from emporia.session import fresh_dir
 from emporia.sources.schemas import DDL
 from emporia.sources.sinks import upsert
-from emporia.sources.tables import TableSpec, read_table
+from emporia.sources.tables import TableSpec, read_export, read_table
 from emporia.sources.warehouse import Warehouse
 
 T = dt.datetime
@@ -207,3 +209,26 @@ def test_refresh_drops_totals_of_a_load_day_that_emptied(spark, data_dir):
     got = refresh_summary(wh, without_last, province, region, last).collect()
     want = province_month_consumption(without_last, province, region).collect()
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+
+
+def test_repair_finds_nothing_the_second_time_and_keeps_other_rows(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    wh = Warehouse(spark, fresh_dir(spark, "t-repair")).load_exports(folder, ["ods_user_info", "ods_sku_info"])
+    sources = {name: read_export(spark, folder, name) for name in ("user_info", "sku_info")}
+    before = {t: set(wh.read(t).collect()) for t in ("ods_user_info", "ods_sku_info")}
+    found = repairs.repair_missed_changes(wh, sources, "20201231", "2021-01-01 01:00:00").collect()
+    assert {r.table_name for r in found} == set(sources)
+    after = {t: set(wh.read(t).collect()) for t in before}
+    for source in sources:
+        ids = {r.id for r in found if r.table_name == source}
+        ods, dim = f"ods_{source}", f"dim_{source}"
+        assert after[ods] >= {r for r in before[ods] if r.etl_date != "20201231" or r.id not in ids}
+        assert {r.id for r in after[ods] - before[ods]} == ids
+        snapshot = wh.read(dim).collect()
+        assert sorted(r.id for r in snapshot) == sorted({r.id for r in after[ods]})
+        newest = {}
+        for r in after[ods]:
+            newest[r.id] = max(newest.get(r.id, r.create_time), r.operate_time or r.create_time)
+        assert {r.id: r.operate_time or r.create_time for r in snapshot} == newest
+    assert repairs.repair_missed_changes(wh, sources, "20201231", "2021-01-01 01:00:00").isEmpty()
+    assert {t: set(wh.read(t).collect()) for t in before} == after
