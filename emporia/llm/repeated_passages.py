@@ -3,7 +3,9 @@
 Every string of ``length`` bytes has an anchor: the 32 bytes in it with the smallest hash.
 Neighbouring strings with one anchor form a segment, and equal strings have equal anchors, so
 copies can only be found among segments with one anchor. Segments whose anchor occurs once
-are settled at once; equal segments are collapsed and count as repeated.
+are settled at once; equal segments, told by a hash beside their anchor's, are collapsed and
+count as repeated. Up to here only places and hashes are stored. The texts are shuffled once,
+to cut out the segments left over and to remove what repeats.
 
 The remaining segments are searched in blocks through their Burrows-Wheeler transform.
 Starting from the intervals of single characters, intervals are extended backwards breadth
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm.hashing import rolling_hashes, text_slices
+from emporia.llm.hashing import range_hashes, rolling_hashes, text_slices
 from emporia.session import fresh_dir
 
 ANCHOR = 32
@@ -152,35 +154,34 @@ def _find_segments(length: int):
                     same = pa.array(np.full(len(start), row))
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).take(same), batch.column(1).take(same), pa.array(start.astype(np.int32)),
-                        pa.array(end.astype(np.int32)), pa.array(anchor)], ["doc_id", "text_key", "start", "end", "anchor"])
+                        pa.array(end.astype(np.int32)), pa.array(anchor), pa.array(range_hashes(data, start, end).view(np.int64))],
+                        ["doc_id", "text_key", "start", "end", "anchor", "segment"])
     return run
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, data in _texts(batch.column(2)):
-            listed = batch.column(3)[row].values
-            start, anchor = listed.field(0), listed.field(2)
-            cut = [data[a:b].tobytes() for a, b in zip(start.to_pylist(), listed.field(1).to_pylist())]
-            same = pa.array(np.full(len(cut), row))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(same), batch.column(1).take(same), start, anchor,
-                pa.array([hashlib.blake2b(c, digest_size=16).digest() for c in cut], pa.binary()), pa.array(cut, pa.binary())],
-                ["doc_id", "text_key", "start", "anchor", "segment", "bytes"])
+        for row, data in _texts(batch.column(0)):
+            listed = batch.column(1)[row].values
+            cut = [data[a:b].tobytes() for a, b in zip(listed.field(0).to_pylist(), listed.field(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([listed.field(2), listed.field(3), pa.array(cut, pa.binary())],
+                                             ["anchor", "segment", "bytes"])
 
 
 def _search(length: int):
     """Repeated ranges of each segment; a task's rows come ordered by anchor."""
-    def found(rows: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
-        flags, at, names, ranges = repeated_starts([r[1] for r in rows], length), 0, [], []
-        for name, text in rows:
+    def found(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        flags, at, anchors, names, ranges = repeated_starts([r[2] for r in rows], length), 0, [], [], []
+        for anchor, name, text in rows:
             runs = _runs(flags[at:at + len(text)], length)
             at += len(text) + 1
             if len(runs):
+                anchors.append(anchor)
                 names.append(name)
                 ranges.append([{"start": int(a), "end": int(b)} for a, b in runs])
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        return pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(ranges, kind)], ["segment", "ranges"])
+        return pa.RecordBatch.from_arrays([pa.array(anchors, pa.int64()), pa.array(names, pa.int64()), pa.array(ranges, kind)],
+                                          ["anchor", "segment", "ranges"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, last = [], 0, None
@@ -189,7 +190,7 @@ def _search(length: int):
                 if size >= BLOCK_BYTES and anchor != last:
                     yield found(rows)
                     rows, size = [], 0
-                rows.append((name, text))
+                rows.append((anchor, name, text))
                 size, last = size + len(text), anchor
         if rows:
             yield found(rows)
@@ -199,12 +200,12 @@ def _search(length: int):
 def _digests(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for anchor, name, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 count = len(text) - length + 1
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([name] * count, pa.binary()), pa.array(range(count), pa.int32()),
+                    pa.array([anchor] * count, pa.int64()), pa.array([name] * count, pa.int64()), pa.array(range(count), pa.int32()),
                     pa.array([hashlib.blake2b(text[i:i + length], digest_size=16).digest() for i in range(count)], pa.binary())],
-                    ["segment", "start", "digest"])
+                    ["anchor", "segment", "start", "digest"])
     return run
 
 
@@ -234,33 +235,38 @@ def remove_repeated(docs: DataFrame, length: int = 200, most_segments: int = MOS
     spark = docs.sparkSession
     work = fresh_dir(spark, "repeated-passages")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text"))
-    docs.mapInArrow(_find_segments(length), "doc_id long, text_key long, start int, end int, anchor long").write.option("compression", "zstd").parquet(f"{work}/anchors")
+    names = "doc_id long, text_key long, start int, end int, anchor long, segment long"
+    docs.mapInArrow(_find_segments(length), names).write.option("compression", "zstd").parquet(f"{work}/anchors")
     anchors = spark.read.parquet(f"{work}/anchors")
     again = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    listed = (anchors.join(again, "anchor").groupBy("doc_id", "text_key")
-                     .agg(F.collect_set(F.struct("start", "end", "anchor")).alias("listed")))
-    (_with(docs, listed, "inner").select("doc_id", "text_key", "text", "listed")
-         .mapInArrow(_cut_segments, "doc_id long, text_key long, start int, anchor long, segment binary, bytes binary")
-         .write.option("compression", "zstd").parquet(f"{work}/segments"))
+    anchors.join(again, "anchor").write.option("compression", "zstd").parquet(f"{work}/segments")
     found = spark.read.parquet(f"{work}/segments")
 
-    distinct = found.groupBy("anchor", "segment").agg(F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("copies"))
-    distinct.write.option("compression", "zstd").parquet(f"{work}/distinct")
+    # Each distinct segment with one of its places; the text is fetched only where a search is needed.
+    place = [F.first(c).alias(c) for c in ("doc_id", "text_key", "start", "end")]
+    (found.groupBy("anchor", "segment").agg(*place, F.count(F.lit(1)).alias("copies"))
+          .write.option("compression", "zstd").parquet(f"{work}/distinct"))
     distinct = spark.read.parquet(f"{work}/distinct")
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.length("bytes").cast("int").alias("end")))
-    ranges = distinct.where("copies > 1").select("segment", whole.cast(_LISTED).alias("ranges"))
+    whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("end") - F.col("start")).alias("end")))
+    ranges = distinct.where("copies > 1").select("anchor", "segment", whole.cast(_LISTED).alias("ranges"))
     sizes = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("copies").alias("fewest")).where("n > 1 and fewest = 1")
-    open_ = distinct.join(sizes, "anchor").select("anchor", "segment", "bytes", "n")
+    unsettled = distinct.join(sizes, "anchor")
+
+    def cut(chosen: DataFrame) -> DataFrame:
+        listed = chosen.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end", "anchor", "segment")).alias("listed"))
+        return _with(docs, listed, "inner").select("text", "listed").mapInArrow(_cut_segments, "anchor long, segment long, bytes binary")
+
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    searched = (open_.where(F.col("n") <= most_segments).drop("n").repartition(count, "anchor").sortWithinPartitions("anchor")
-                     .mapInArrow(_search(length), f"segment binary, ranges {_LISTED}"))
-    strings = open_.where(F.col("n") > most_segments).drop("n").mapInArrow(_digests(length), "segment binary, start int, digest binary")
+    searched = (cut(unsettled.where(F.col("n") <= most_segments)).repartition(count, "anchor").sortWithinPartitions("anchor")
+                .mapInArrow(_search(length), f"anchor long, segment long, ranges {_LISTED}"))
+    strings = cut(unsettled.where(F.col("n") > most_segments)).mapInArrow(
+        _digests(length), "anchor long, segment long, start int, digest binary")
     twice = strings.groupBy("digest").count().where("count > 1").select("digest")
-    compared = strings.join(twice, "digest").groupBy("segment").agg(
+    compared = strings.join(twice, "digest").groupBy("anchor", "segment").agg(
         F.collect_list(F.struct("start", (F.col("start") + length).alias("end"))).cast(_LISTED).alias("ranges"))
     ranges = ranges.unionByName(searched).unionByName(compared)
 
-    covered = (found.select("doc_id", "text_key", "segment", F.col("start").alias("from")).join(ranges, "segment")
+    covered = (found.select("doc_id", "text_key", "anchor", "segment", F.col("start").alias("from")).join(ranges, ["anchor", "segment"])
                     .select("doc_id", "text_key", F.explode(F.transform("ranges", lambda r: F.struct(
                         (r["start"] + F.col("from")).alias("start"), (r["end"] + F.col("from")).alias("end")))).alias("range"))
                     .groupBy("doc_id", "text_key").agg(F.collect_set("range").alias("ranges")))
