@@ -5,12 +5,13 @@ as sparse vectors inside Spark and factored with MLlib's distributed ``RowMatrix
 many tasks as the data has partitions. Only the k leading right singular vectors V
 (SKUs x k) come back, as MLlib returns them. Everything per user stays in
 Spark: profiles are a join and a sum, the global ranking is one dot product with the
-mean unit profile, and per-user top lists are scored in Arrow batches against V,
-broadcast only up to a checked size and in blocks beyond it.
+mean unit profile, and per-user top lists are searched in Arrow batches among the rows of V,
+cut into cells of near neighbours and broadcast in blocks of a bounded size.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,9 +34,11 @@ RANK = 5
 TOP = 5
 # Item factors are broadcast in blocks of at most this many SKUs (k doubles each).
 MAX_BROADCAST_ITEMS = 1_000_000
-# Cells of the score matrix a task holds at once, and scores one task computes in all.
-SCORE_CELLS = 4_000_000
-CELLS_PER_TASK = 2_000_000_000
+# Scores a task holds at once, and scores one task computes in all.
+SCORE_CELLS = 1_000_000
+CELLS_PER_TASK = 500_000_000
+# A row's search computes about this many times the square root of the number of SKUs.
+SEARCHED = 60
 # Factor rows shorter than this share of the longest are the solver's noise around zero.
 ZERO_LENGTH = 1e-9
 
@@ -161,57 +164,111 @@ def svd_recommend(fz: Factorization, n: int = TOP) -> DataFrame:
 _TOP_SCHEMA = "row_id long, rank int, sku_index long, score double"
 
 
-def _top_scorer(w_block, offset: int, n: int, cells: int):
-    """Score rows (direction s, divisor c, excluded SKU indexes) against one item block.
+def _cells(w: np.ndarray, offset: int) -> dict[str, np.ndarray]:
+    """Unit item vectors cut into cells of near neighbours, ordered by their smallest item.
+
+    The widest coordinate is halved until no cell has more than about half the square root of
+    the items, so the number of cells grows like the square root as well. Zero vectors are in none.
+    """
+    size = max(32, int(len(w) ** 0.5) // 2)
+    cells, todo = [], [np.flatnonzero(np.linalg.norm(w, axis=1) > 0)]
+    while todo:
+        at = todo.pop()
+        if len(at) > size:
+            at = at[np.argsort(w[at, np.ptp(w[at], axis=0).argmax()], kind="stable")]
+            todo += [at[:len(at) // 2], at[len(at) // 2:]]
+        elif len(at):
+            cells.append(np.sort(at))
+    cells.sort(key=lambda at: at[0])
+    vectors = np.full((len(cells), w.shape[1], size), np.nan)
+    items = np.full((len(cells), size), -1, dtype=np.int64)
+    centre, radius = np.zeros((len(cells), w.shape[1])), np.zeros(len(cells))
+    for i, at in enumerate(cells):
+        vectors[i, :, :len(at)], items[i, :len(at)] = w[at].T, at + offset
+        centre[i] = w[at].mean(axis=0)
+        radius[i] = np.linalg.norm(w[at] - centre[i], axis=1).max() + 1e-15
+    cell, place = np.full(len(w), -1), np.zeros(len(w), dtype=np.int64)
+    for i, at in enumerate(cells):
+        cell[at], place[at] = i, np.arange(len(at))
+    return {"vectors": vectors, "items": items, "centre": centre, "radius": radius, "cell": cell, "place": place}
+
+
+def _top_searcher(block, offset: int, n: int, most: int):
+    """Find the best items of rows (direction s, divisor c, excluded SKU indexes) in one item block.
+
+    For unit vectors a product is 1 less half their squared distance, so a cell's centre and
+    radius bound the scores of all its items. Each row looks into its most promising cells first
+    and stops when no other cell can hold a better item; the result is that of scoring them all.
 
     The returned function refers only to NumPy, pandas and its own closure, so Spark
     ships it by value and executors need nothing from this package.
     """
 
-    def top_of_rows(keyed, m):
-        """Per row, the column indexes of the m greatest finite values, ties by lower index."""
-        kth = -np.partition(-keyed, m - 1, axis=1)[:, m - 1]
-        mask = keyed >= kth[:, None]
-        simple = mask.sum(axis=1) == m
-        out = [None] * keyed.shape[0]
-        if simple.any():
-            cand = np.nonzero(mask[simple])[1].reshape(-1, m)
-            vals = np.take_along_axis(keyed[simple], cand, axis=1)
-            cand = np.take_along_axis(cand, np.argsort(-vals, axis=1, kind="stable"), axis=1)
-            for row, picked in zip(np.flatnonzero(simple), cand):
-                out[row] = picked
-        for row in np.flatnonzero(~simple):
-            cand = np.flatnonzero(mask[row])
-            out[row] = cand[np.argsort(-keyed[row, cand], kind="stable")][:m]
-        return [c[np.isfinite(keyed[r, c])] for r, c in enumerate(out)]
+    def search(s, excluded, cells):
+        """Row, item and score of the n best items of every row, in the order of their ranks."""
+        vectors, items, centre = cells["vectors"], cells["items"], cells["centre"]
+        size = items.shape[1]
+        length = np.linalg.norm(s, axis=1)
+        far = 1 + (centre ** 2).sum(axis=1) - 2 * (s / np.maximum(length, 1e-300)[:, None]) @ centre.T
+        gap = np.maximum(np.sqrt(np.maximum(far - 1e-15, 0)) - cells["radius"], 0)
+        # The greatest score that a cell may hold, NaN once the row has looked into it.
+        bound = np.round(length[:, None] * (1 - gap * gap / 2) + 1e-14, 9)
+        owner = np.repeat(np.arange(len(s)), [len(e) for e in excluded])
+        gone = np.concatenate([np.asarray(e, dtype=np.int64) for e in excluded]) - offset
+        here = (gone >= 0) & (gone < len(cells["cell"]))
+        owner, gone = owner[here], gone[here]
+        key, item = np.full((len(s), n), -np.inf), np.full((len(s), n), np.iinfo(np.int64).max)
+        score = np.zeros((len(s), n))
+        todo = [(np.arange(len(s)), min(4, len(items)))]
+        while todo:
+            rows, take = todo.pop()
+            if len(rows) > 1 and len(rows) * take * size > most:
+                todo += [(rows[:len(rows) // 2], take), (rows[len(rows) // 2:], take)]
+                continue
+            near = np.argpartition(-bound[rows], take - 1, axis=1)[:, :take]
+            # Negative scores: NaN (no item, or one that does not count) sorts behind all others.
+            found = (-s[rows][:, None, None, :] @ vectors[near])[:, :, 0, :]
+            found[np.isnan(np.take_along_axis(bound[rows], near, axis=1))] = np.nan
+            at = np.full(len(s), -1)
+            at[rows] = np.arange(len(rows))
+            slot = np.full((len(rows), len(items)), -1)
+            np.put_along_axis(slot, near, np.arange(take)[None, :], axis=1)
+            r, g = at[owner], gone
+            r, g = r[r >= 0], g[r >= 0]
+            t = np.where(cells["cell"][g] >= 0, slot[r, cells["cell"][g]], -1)
+            found[r[t >= 0], t[t >= 0], cells["place"][g[t >= 0]]] = np.nan
+            found = found.reshape(len(rows), -1)
+            last = np.partition(found, min(n, found.shape[1]) - 1, axis=1)[:, min(n, found.shape[1]) - 1]
+            r, c = np.nonzero(found <= np.where(np.isnan(last), np.inf, last + 2e-9)[:, None])
+            # Merge them with the row's best so far: higher rounded scores first, then smaller items.
+            old_r, old_c = np.nonzero(np.isfinite(key[rows]))
+            all_r = np.concatenate([r, old_r])
+            all_score = np.concatenate([-found[r, c], score[rows][old_r, old_c]])
+            all_item = np.concatenate([items[near[r, c // size], c % size], item[rows][old_r, old_c]])
+            all_key = np.round(all_score, 9)
+            order = np.lexsort((all_item, -all_key, all_r))
+            r = all_r[order]
+            rank = np.arange(len(r)) - np.searchsorted(r, r)
+            order, r, rank = order[rank < n], rows[r[rank < n]], rank[rank < n]
+            key[r, rank], item[r, rank], score[r, rank] = all_key[order], all_item[order], all_score[order]
+            bound[rows[:, None], near] = np.nan
+            left, worst = bound[rows], key[rows, -1:]
+            more = ((left > worst) | ((left == worst) & (items[:, 0] < item[rows, -1:]))).any(axis=1)
+            if more.any():
+                todo.append((rows[more], min(2 * take, len(items))))
+        r, rank = np.nonzero(np.isfinite(key))
+        return r, rank, item[r, rank], score[r, rank]
 
     def run(batches):
-        w = w_block.value
-        valid = np.linalg.norm(w, axis=1) > 0
-        m = min(n, w.shape[0])
-        chunk = max(1, cells // max(1, w.shape[0]))
+        cells = block.value
+        chunk = max(1, most // max(1, len(cells["items"])))
         for pdf in batches:
-            for start in range(0, len(pdf), chunk):
+            for start in range(0, len(pdf) if len(cells["items"]) else 0, chunk):
                 part = pdf.iloc[start:start + chunk]
                 s = np.vstack(part["s"].to_numpy()) / part["c"].to_numpy()[:, None]
-                scores = s @ w.T
-                scores[:, ~valid] = np.nan
-                for i, excluded in enumerate(part["excluded"].to_numpy()):
-                    local = np.asarray(excluded, dtype=np.int64) - offset
-                    scores[i, local[(local >= 0) & (local < w.shape[0])]] = np.nan
-                keyed = np.where(np.isnan(scores), -np.inf, np.round(scores, 9))
-                picks = top_of_rows(keyed, m) if m > 0 else [np.empty(0, np.int64)] * len(part)
-                ids = part["row_id"].to_numpy()
-                lengths = np.array([len(p) for p in picks], dtype=np.int64)
-                cols = np.concatenate(picks).astype(np.int64) if len(picks) else np.empty(0, np.int64)
-                rows = np.repeat(np.arange(len(part)), lengths)
-                yield pd.DataFrame({
-                    "row_id": ids[rows].astype("int64"),
-                    "rank": np.concatenate([np.arange(1, k + 1) for k in lengths]).astype("int32")
-                    if len(lengths) else np.empty(0, "int32"),
-                    "sku_index": cols + offset,
-                    "score": scores[rows, cols].astype("float64"),
-                })
+                r, rank, item, score = search(s, part["excluded"].to_numpy(), cells)
+                yield pd.DataFrame({"row_id": part["row_id"].to_numpy()[r].astype("int64"), "rank": (rank + 1).astype("int32"),
+                                    "sku_index": item, "score": score})
 
     return run
 
@@ -222,19 +279,19 @@ def top_items(rows: DataFrame, v: np.ndarray, n: int = TOP, n_rows: int | None =
     ``rows`` has row_id, s (array<double>), c (double) and excluded (array<long>). The
     unit item vectors are broadcast in blocks of at most MAX_BROADCAST_ITEMS; with more
     than one block, each block's top n per row are merged by one more ranking. Given
-    the row count, rows are spread so that no task scores more than CELLS_PER_TASK.
+    the row count, rows are spread over all cores, and so that no task computes much more
+    than CELLS_PER_TASK scores.
     """
     spark = rows.sparkSession
     if n_rows:
-        wanted = -(-n_rows * max(1, v.shape[0]) // CELLS_PER_TASK)
-        if wanted > int(spark.conf.get("spark.sql.shuffle.partitions")):
-            rows = rows.repartition(wanted)
+        cells = n_rows * SEARCHED * max(1, v.shape[0]) ** 0.5
+        rows = rows.repartition(max(spark.sparkContext.defaultParallelism, math.ceil(cells / CELLS_PER_TASK)))
     lengths = np.linalg.norm(v, axis=1)
     w = np.divide(v, lengths[:, None], out=np.zeros_like(v), where=lengths[:, None] > 0)
     parts = []
     for offset in range(0, max(1, w.shape[0]), MAX_BROADCAST_ITEMS):
-        block = spark.sparkContext.broadcast(w[offset:offset + MAX_BROADCAST_ITEMS])
-        parts.append(rows.mapInPandas(_top_scorer(block, offset, n, SCORE_CELLS), _TOP_SCHEMA))
+        block = spark.sparkContext.broadcast(_cells(w[offset:offset + MAX_BROADCAST_ITEMS], offset))
+        parts.append(rows.mapInPandas(_top_searcher(block, offset, n, SCORE_CELLS), _TOP_SCHEMA))
     if len(parts) == 1:
         return parts[0]
     merged = parts[0]

@@ -1,8 +1,10 @@
 """SVD jobs against NumPy on the smallest export: singular values, factors and rankings."""
 
 import os
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from emporia.plans import recommend as r
@@ -132,3 +134,28 @@ def test_skus_of_otherwise_inactive_buyers_have_zero_factors_and_no_rows(spark):
         assert not {row.similar_sku_id for row in similar} & {900, 901}
         users = spark.createDataFrame([(0,), (100,)], "user_id long")
         assert not {row.user_id for row in r.svd_recommend_per_user(fz, users=users).collect()} - {0}
+
+
+@pytest.mark.parametrize("directions", [4000, 40])
+def test_search_finds_the_best_of_all_items_and_scores_few(directions):
+    """With 40 directions, a hundred items tie for every place."""
+    rng = np.random.default_rng(3)
+    w = rng.normal(size=(directions, 3))[rng.permutation(4000) % directions]
+    w /= np.linalg.norm(w, axis=1)[:, None]
+    w[::50] = 0
+    bought = [rng.choice(4000, rng.integers(1, 30), replace=False) for _ in range(200)]
+    rows = pd.DataFrame({"row_id": range(200), "s": [w[b].sum(0) for b in bought], "c": [float(len(b)) for b in bought], "excluded": bought})
+    cells, scored = r._cells(w, 0), []
+
+    class Counted:
+        def __getitem__(self, at, vectors=cells["vectors"]):
+            scored.append(at.size * vectors.shape[-1])
+            return vectors[at]
+
+    found = pd.concat(r._top_searcher(SimpleNamespace(value=cells | {"vectors": Counted()}), 0, 5, 100_000)(iter([rows])))
+    for u, b in enumerate(bought):
+        score = w @ w[b].sum(0) / len(b)
+        best = [j for j in np.lexsort((np.arange(4000), -np.round(score, 9))) if w[j].any() and j not in b][:5]
+        own = found[found.row_id == u].sort_values("rank")
+        assert own.sku_index.tolist() == best and np.allclose(own.score, score[best])
+    assert sum(scored) < 200 * 4000 / 4
