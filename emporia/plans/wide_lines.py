@@ -16,6 +16,8 @@ from emporia.sources.tables import read_export
 
 WIDE_COLUMNS = ["id", "order_id", "user_id", "order_status", "sku_id", "sku_name", "sku_num", "final_total_amount", "province_id",
                 "province_name", "region_id", "region_name", "order_date"]
+# Lines that one task holds while it removes copies and finds buyers.
+LINES_PER_TASK = 500_000
 TABLE, QUARANTINE = "state=usable", "state=quarantined"
 
 
@@ -23,10 +25,12 @@ def classified_lines(lines: DataFrame, orders: DataFrame, sku: DataFrame, provin
     """Each line once with its buyer and current names, and in ``missing`` what it refers to in vain.
 
     Rows with the same id are copies of one line. They share their order, so they are dealt out by
-    order once, for both removing copies and finding the buyer. NULL refers to nothing.
+    order once, for both removing copies and finding the buyer. The lines are counted first: more
+    of them go to more tasks, not to larger ones. NULL refers to nothing.
     """
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-lines.count() // LINES_PER_TASK))
     lines = lines.select("id", "order_id", "sku_id", "sku_num", "final_total_amount", "province_id", "region_id", "order_date")
-    out = lines.repartition("order_id").dropDuplicates(["order_id", "id"]).join(
+    out = lines.repartition(tasks, "order_id").dropDuplicates(["order_id", "id"]).join(
         orders.select("order_id", "user_id", "order_status", F.lit(True).alias("_order")), "order_id", "left")
     for dimension, key, name in ((sku, "sku_id", "sku_name"), (province, "province_id", "province_name"), (region, "region_id", "region_name")):
         out = out.join(current_dimension(dimension, key, [name]).withColumn(f"_{key}", F.lit(True)), key, "left")

@@ -41,6 +41,13 @@ def test_every_line_is_kept_or_quarantined_once_also_after_a_rerun(spark, data_d
         assert aside.where("size(missing) = 0").isEmpty() and not aside.isEmpty()
 
 
+def test_more_lines_go_to_more_tasks(spark, data_dir, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    tables = [read_export(spark, folder, t) for t in ("fact_order_detail", "fact_order_info", "dim_sku_info", "dim_province", "dim_region")]
+    monkeypatch.setattr(wide_lines, "LINES_PER_TASK", 100)
+    assert wide_lines.classified_lines(*tables).rdd.getNumPartitions() >= tables[0].count() / 100 > 20
+
+
 def _cost(points, own):
     return sum(((points[own == s] - points[own == s].mean(0)) ** 2).sum() for s in np.unique(own))
 
