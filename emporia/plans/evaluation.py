@@ -29,9 +29,8 @@ def hit_rates(past: DataFrame, future: DataFrame, n: int = 5) -> DataFrame:
     """``method, buyers, hit_rate``: how many buyers later buy a SKU that was recommended to them.
 
     Tested are buyers of ``past`` with a pair in ``future`` that they did not have before. The
-    rate is NULL if there are none.
+    rate is NULL if there are none. Both are read several times.
     """
-    past, future = materialize(past), materialize(future)
     bought_later = materialize(future.join(past, ["user_id", "sku_id"], "left_anti")
                                      .join(past.select("user_id").distinct(), "user_id", "left_semi"))
     tested = bought_later.select("user_id").distinct()
@@ -45,9 +44,10 @@ def hit_rates(past: DataFrame, future: DataFrame, n: int = 5) -> DataFrame:
 
 
 def pairs_around(detail: DataFrame, orders: DataFrame, dim_sku: DataFrame, cut: str = CUT) -> tuple[DataFrame, DataFrame]:
-    """Purchase pairs of the orders before ``cut`` and of those from then on."""
-    is_past = F.col("create_time") < ts_literal(cut)
-    return purchase_pairs(detail, orders.where(is_past), dim_sku), purchase_pairs(detail, orders.where(~is_past), dim_sku)
+    """Purchase pairs of the orders before ``cut`` and of those from then on, found in one pass and stored."""
+    dated = orders.withColumn("is_past", F.col("create_time") < ts_literal(cut))
+    pairs = materialize(purchase_pairs(detail, dated, dim_sku, "is_past"))
+    return pairs.where("is_past").drop("is_past"), pairs.where("not is_past").drop("is_past")
 
 
 def recommendation_hit_rate_job(spark: SparkSession, export_dir: str) -> DataFrame:

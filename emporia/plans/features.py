@@ -23,14 +23,17 @@ from emporia.sources.tables import read_csv, read_export
 INDEXED_PAIRS_DDL = "user_id BIGINT, sku_id BIGINT, user_index BIGINT, sku_index BIGINT"
 
 
-def purchase_pairs(detail: DataFrame, orders: DataFrame, dim_sku: DataFrame) -> DataFrame:
-    """Distinct (user_id, sku_id) purchases of known buyers and current SKUs, all years."""
+def purchase_pairs(detail: DataFrame, orders: DataFrame, dim_sku: DataFrame, *apart: str) -> DataFrame:
+    """Distinct (user_id, sku_id) purchases of known buyers and current SKUs, all years.
+
+    Purchases that differ in the order columns ``apart`` are told apart by them.
+    """
     skus = latest_partition(dim_sku).select(F.col("id").alias("sku_id"))
-    buyers = orders.select("order_id", "user_id").where(F.col("user_id").isNotNull())
+    buyers = orders.select("order_id", "user_id", *apart).where(F.col("user_id").isNotNull())
     return (detail.select("order_id", "sku_id")
                   .join(skus, "sku_id", "left_semi")
                   .join(buyers, "order_id")
-                  .select("user_id", "sku_id")
+                  .select("user_id", "sku_id", *apart)
                   .distinct())
 
 

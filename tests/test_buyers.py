@@ -99,6 +99,14 @@ def test_hit_rates_equal_brute_force_and_ignore_the_future(spark, data_dir):
     assert sorted((r.method, r.buyers, r.hit_rate) for r in none) == [("popular", 0, None), ("svd", 0, None)]
 
 
+def test_past_and_future_purchases_are_read_from_stored_pairs(spark, data_dir, capsys):
+    folder = os.path.join(data_dir, "sf0.001")
+    for pairs in evaluation.pairs_around(*(read_export(spark, folder, t) for t in ("fact_order_detail", "fact_order_info", "dim_sku_info"))):
+        pairs.explain()
+        plan = capsys.readouterr().out
+        assert "ExistingRDD" in plan and "parquet" not in plan and not pairs.isEmpty()
+
+
 def test_chosen_users_get_the_rows_that_all_users_get(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     some = {tuple(r)[:3] for r in recommend.svd_recommend_for_users_job(spark, folder).collect()}
