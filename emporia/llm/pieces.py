@@ -25,6 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from emporia.llm.hashing import ranges, text_slices
 from emporia.llm.lattices import PrefixTree, Segmentations, segment
+from emporia.llm.workers import giving_back
 
 SPACE = "▁"
 # What an unknown character costs beyond the worst piece, as in SentencePiece's unigram models.
@@ -204,7 +205,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, n_best: int = 5) -> DataFr
                     pa.array([score for score, _ in rows], pa.float64()),
                     pa.array([more for _, more in rows], arrow.field("others").type)], schema=arrow)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, " + _ENCODED)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(giving_back(run), "doc_id long, " + _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
@@ -223,7 +224,7 @@ def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
                 texts = [pieces.decode(ids[a:b]) for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
-    return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("text", StringType())]))
+    return encoded.mapInArrow(giving_back(run), StructType([*encoded.schema.fields, StructField("text", StringType())]))
 
 
 def encode_and_decode(docs: DataFrame, pieces: Pieces) -> DataFrame:

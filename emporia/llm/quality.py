@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from emporia.llm.hashing import mix, text_slices, word_hashes
+from emporia.llm.workers import giving_back
 
 FEATURES = 2048
 REPEATS = FEATURES - 1
@@ -97,7 +98,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_size: int = 2000, d
     document the smallest counts. Without any labels every score is 0.5.
     """
     spark = docs.sparkSession
-    found = docs.select("text").mapInArrow(_document_counts, "feature long, documents long") \
+    found = docs.select("text").mapInArrow(giving_back(_document_counts), "feature long, documents long") \
                 .groupBy("feature").agg(F.sum("documents")).collect()
     found = np.array([n for _, n in sorted(tuple(r) for r in found)] or [0] * (FEATURES + 1))
     weights = np.log((1 + found[-1]) / (0.5 + found[:-1])).clip(0).astype(np.float32)
@@ -111,7 +112,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_size: int = 2000, d
     # The sample holds at most sample_size ids, so it is small enough to broadcast.
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
                 .orderBy(F.xxhash64("doc_id"), "doc_id").select("label", "text")
-                .mapInArrow(_sample_counts, "label long, counts binary").collect())
+                .mapInArrow(giving_back(_sample_counts), "label long, counts binary").collect())
     if not rows:
         empty = np.zeros((0, dimensions), np.float32)
         return QualityModel(weights, np.zeros((FEATURES, dimensions), np.float32), empty, np.zeros(0), 0.5, neighbours)
@@ -158,7 +159,7 @@ def with_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> D
             scores = pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, name])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
+    return docs.mapInArrow(giving_back(run), StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -1,12 +1,14 @@
-"""Objects that a Python worker keeps from one task to the next."""
+"""What a Python worker keeps from one task to the next, and what it gives back."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
 from types import ModuleType
 from typing import TypeVar
 
+import pyarrow as pa
+
 T = TypeVar("T")
 
 
@@ -20,3 +22,22 @@ def kept(name: Hashable, make: Callable[[], T]) -> T:
     if name not in objects:
         objects[name] = make()
     return objects[name]
+
+
+def giving_back(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, a function for ``mapInArrow``, returning Arrow's unused memory to the system after every batch and task.
+
+    Workers outlive their tasks, and Arrow keeps what it once had. Workers that wait for their
+    next task would otherwise take memory from those at work.
+    """
+
+    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            pa.default_memory_pool().release_unused()
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(one_by_one(batches))
+        pa.default_memory_pool().release_unused()
+
+    return task

@@ -1,10 +1,14 @@
 """URL rules, benchmark matches and quality scores on small made-up rows."""
 
 import random
+from types import SimpleNamespace
+
+import pyarrow as pa
 
 from emporia.llm.decontamination import benchmark_matches, clean_documents, widest_step
 from emporia.llm.quality import keep_good, score_quality
 from emporia.llm.url_rules import DEFAULT_RULES, judge_urls
+from emporia.llm.workers import giving_back
 
 
 def test_the_longest_url_rule_decides(spark):
@@ -104,3 +108,11 @@ def test_quality_learns_from_labels_outside_the_held_out_fifth(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= set(range(150))
     assert {r.score for r in score_quality(docs, labels.limit(0)).collect()} == {0.5}
     assert score_quality(docs.limit(0), labels).count() == 0
+
+
+def test_memory_goes_back_after_every_batch_and_task(monkeypatch):
+    given = []
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: given.append(1)))
+    batches = [pa.record_batch({"x": [i]}) for i in range(3)]
+    assert list(giving_back(lambda rows: (b.slice(0) for b in rows))(iter(batches))) == batches
+    assert len(given) == 4
