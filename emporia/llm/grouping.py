@@ -1,8 +1,8 @@
 """Connected components of a link table, without gathering links or groups anywhere.
 
 Each task first runs union-find over its own links, which leaves one link per node and
-task. Alternating star steps then hook every node to the smallest node near it until the
-links no longer change; both steps are joins that Spark can split for a hot node.
+task. Alternating star steps then hook every node to the smallest node near it until all
+groups are stars; both steps are joins that Spark can split for a hot node.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporia.llm.workers import giving_back
 from emporia.session import materialize
 
 
@@ -50,16 +51,19 @@ def _small_star(links: DataFrame) -> DataFrame:
     return near.unionByName(least.withColumnRenamed("m", "b")).distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has either one link to a smaller node or only links from larger ones."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").count() == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``links (a, b)`` but the roots themselves.
 
     ``a`` and ``b`` are non-NULL longs; the root is the smallest node that can be reached.
     """
-    links = materialize(links.where("a != b").select("a", "b").mapInArrow(union_find, "a long, b long"))
-    state = None
-    while True:
+    links = materialize(links.where("a != b").select("a", "b").mapInArrow(giving_back(union_find), "a long, b long"))
+    while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return links.toDF("node", "root")
-        state = now
+    return links.toDF("node", "root")

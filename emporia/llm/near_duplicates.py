@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from emporia.llm.decisions import keep_rows, text_key
 from emporia.llm.grouping import components
 from emporia.llm.hashing import mix, shingle_sets
+from emporia.llm.workers import giving_back
 from emporia.session import fresh_dir
 
 # 40 bands of 6 values: two sets with a similarity of 0.8 share no band with a probability
@@ -33,6 +34,9 @@ BANDS, BAND_ROWS, SIGNATURE = 40, 6, 241
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # Words of 64 bits in a set's parity sketch; it tells sets of up to about 1,300 shingles apart well.
 PARITY_WORDS = 16
+# How many times more pivots a bucket names in each further round. Members that the first pivots
+# leave over are mostly linked with nothing, so more rounds would save few comparisons.
+MORE_PIVOTS = 64
 
 
 def superminhash(sets: list[np.ndarray], length: int = SIGNATURE) -> np.ndarray:
@@ -138,7 +142,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        text_key().alias("text_key"))
     work = fresh_dir(spark, "near-duplicates")
-    docs.mapInArrow(_sign(shingle_words), "doc_id long, text_key long, set_key binary, n_shingles long, bands array<long>") \
+    docs.mapInArrow(giving_back(_sign(shingle_words)), "doc_id long, text_key long, set_key binary, n_shingles long, bands array<long>") \
         .write.parquet(f"{work}/signatures")
     signed = spark.read.parquet(f"{work}/signatures")
     # The ids are stored with the nodes, so every later step sees the same ones.
@@ -175,7 +179,7 @@ def _singles(sets: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(halves).view(np.int32)),
                                                       pa.array(np.repeat(nodes[rows], sizes[rows]))], ["half", "node"])
 
-    seen = sets.select("node", "shingles").mapInArrow(run, "half int, node long")
+    seen = sets.select("node", "shingles").mapInArrow(giving_back(run), "half int, node long")
     return (seen.groupBy("half").agg(F.count(F.lit(1)).alias("times"), F.min("node").alias("node"))
                 .where("times = 1").groupBy("node").agg(F.count(F.lit(1)).alias("singles")))
 
@@ -197,7 +201,7 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, work: str, si
     buckets = spark.read.parquet(f"{work}/buckets-0")
     wanted = buckets.select("node").distinct().join(nodes.select("node", "set_key", "doc_id"), "node")
     (wanted.join(docs, "doc_id").select("node", "set_key", "text")
-           .mapInArrow(_full_sets(size), "node long, shingles binary, parity array<long>").dropDuplicates(["node"])
+           .mapInArrow(giving_back(_full_sets(size)), "node long, shingles binary, parity array<long>").dropDuplicates(["node"])
            .write.parquet(f"{work}/sets"))
     sets = spark.read.parquet(f"{work}/sets")
     _singles(sets).write.parquet(f"{work}/singles")
@@ -205,11 +209,11 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, work: str, si
                       .withColumn("common", F.col("n_shingles") - F.coalesce("singles", F.lit(0))).drop("singles"))
 
     groups = spark.createDataFrame([], "node long, root long")
+    placed = buckets.withColumn("root", F.col("node"))
     pivots, turn = 1, 0
     while True:
         turn += 1
         # Only buckets that still hold several groups go on.
-        placed = buckets.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
         typical = F.struct((-F.col("common") / F.col("n_shingles")).alias("rank"), "node")
         open_ = (placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                               F.count(F.lit(1)).alias("members"), F.min("n_shingles").alias("shortest"),
@@ -238,12 +242,16 @@ def _links(spark: SparkSession, docs: DataFrame, nodes: DataFrame, work: str, si
                   .distinct())
         full = sets.select("node", "shingles")
         (pairs.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
-              .select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long").write.parquet(f"{work}/links-{turn}"))
+              .select("a", "b", "left", "right").mapInArrow(giving_back(_confirm(percent)), "a long, b long").write.parquet(f"{work}/links-{turn}"))
         # Stored links keep a task from running two Python processes, one to confirm and one to group.
         found = spark.read.parquet(f"{work}/links-{turn}")
-        groups = components(found.unionByName(groups.toDF("a", "b")))
-        buckets = buckets.where("not pivot").select("node", "n_shingles", "common", "bucket")
-        pivots *= 8
+        placed = buckets.where("not pivot").drop("pivot")
+        if not found.isEmpty():
+            groups = components(found.unionByName(groups.toDF("a", "b")))
+            placed = placed.drop("root").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        if buckets.where("not pivot").isEmpty():
+            return groups
+        pivots *= MORE_PIVOTS
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

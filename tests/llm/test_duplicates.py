@@ -68,6 +68,20 @@ def test_one_document_of_each_near_group_stays(spark):
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in left.collect()) == sorted(want)
 
 
+def test_a_crowd_that_meets_without_links_takes_few_jobs(spark):
+    """Texts that share 100 words and differ in 20 meet in most buckets, and none are linked."""
+    rng = random.Random(6)
+    rows = [(i, " ".join([f"w{k}" for k in range(100)] + rng.sample([f"x{k}" for k in range(1000)], 20))) for i in range(300)]
+    spark.sparkContext.setJobGroup("crowd", "near duplicates of a crowd")
+    try:
+        groups = near_duplicate_groups(_frame(spark, rows), 1).collect()
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("crowd"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert all(r.kept for r in groups) and len(groups) == 300
+    assert jobs < 90, jobs
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     random.Random(1).shuffle(links)
