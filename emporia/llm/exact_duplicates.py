@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from emporia.llm.decisions import keep_rows, text_key
 from emporia.llm.hashing import WHITE_SPACE, rolling_hashes, text_slices
+from emporia.llm.workers import giving_back
 from emporia.session import fresh_dir
 
 WINDOW, MEAN_CHUNK, LONGEST_CHUNK = 32, 2048, 1 << 16
@@ -99,21 +100,21 @@ def exact_duplicates(docs: DataFrame, id_bytes: int = ID_BYTES) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), text_key().alias("text_key"))
     work = fresh_dir(spark, "exact-duplicates")
-    docs.mapInArrow(_recipes(id_bytes), "doc_id long, text_key long, n_code_points long, text_sha256 string, recipe binary") \
+    docs.mapInArrow(giving_back(_recipes(id_bytes)), "doc_id long, text_key long, n_code_points long, text_sha256 string, recipe binary") \
         .write.parquet(f"{work}/recipes")
     recipes = spark.read.parquet(f"{work}/recipes")
 
     repeated = recipes.groupBy("recipe").count().where("count > 1").select("recipe")
     suspects = recipes.join(repeated, "recipe", "left_semi").select(F.col("doc_id").alias("suspect")).distinct()
     compared = docs.join(suspects, docs.doc_id.eqNullSafe(F.col("suspect")), "left_semi")
-    (compared.mapInArrow(_contents(id_bytes, False), _CONTENT).groupBy("id")
+    (compared.mapInArrow(giving_back(_contents(id_bytes, False)), _CONTENT).groupBy("id")
              .agg(F.min("content").alias("low"), F.max("content").alias("high"))
              .where("low != high").select("id").write.parquet(f"{work}/ambiguous"))
     ambiguous = spark.read.parquet(f"{work}/ambiguous")
     if ambiguous.isEmpty():
         recipes = recipes.withColumn("contents", F.lit(None).cast("array<struct<place:long,content:binary>>"))
     else:
-        spelled = (compared.mapInArrow(_contents(id_bytes, True), _CONTENT).join(ambiguous, "id")
+        spelled = (compared.mapInArrow(giving_back(_contents(id_bytes, True)), _CONTENT).join(ambiguous, "id")
                            .groupBy("doc_id", "text_sha256")
                            .agg(F.sort_array(F.collect_set(F.struct("place", "content"))).alias("contents")))
         spelled = spelled.toDF("_doc_id", "_sha", "contents")

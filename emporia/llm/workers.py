@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Callable, Hashable, Iterator
 from types import ModuleType
@@ -24,20 +25,29 @@ def kept(name: Hashable, make: Callable[[], T]) -> T:
     return objects[name]
 
 
+def _give_back() -> None:
+    """Return the memory that neither Arrow nor NumPy and Python use any more to the system."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library keeps freed memory between blocks in use, and has this function.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def giving_back(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``run``, a function for ``mapInArrow``, returning Arrow's unused memory to the system after every batch and task.
+    """``run``, a function for ``mapInArrow``, returning unused memory to the system after every batch and task.
 
-    Workers outlive their tasks, and Arrow keeps what it once had. Workers that wait for their
+    Workers outlive their tasks, and keep what they once had. Workers that wait for their
     next task would otherwise take memory from those at work.
     """
 
     def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch
-            pa.default_memory_pool().release_unused()
+            _give_back()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from run(one_by_one(batches))
-        pa.default_memory_pool().release_unused()
+        _give_back()
 
     return task

@@ -3,6 +3,7 @@
 import random
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 
 from emporia.llm.decontamination import benchmark_matches, clean_documents, widest_step
@@ -116,3 +117,21 @@ def test_memory_goes_back_after_every_batch_and_task(monkeypatch):
     batches = [pa.record_batch({"x": [i]}) for i in range(3)]
     assert list(giving_back(lambda rows: (b.slice(0) for b in rows))(iter(batches))) == batches
     assert len(given) == 4
+
+
+def test_memory_that_numpy_has_freed_goes_back_after_a_task():
+    def used():
+        with open("/proc/self/smaps_rollup") as lines:
+            return sum(int(x.split()[1]) for x in lines if x.startswith("Private_Dirty")) >> 10
+
+    held = []
+
+    def task(rows):
+        arrays = [np.ones(10_000) for _ in range(3000)]
+        held.append(arrays[-1])  # what lies last in memory keeps the rest from going back by itself
+        del arrays
+        yield from rows
+
+    before = used()
+    assert list(giving_back(task)(iter([]))) == []
+    assert used() - before < 100
