@@ -1,9 +1,10 @@
 """The best few ways to cut many short texts into scored pieces, found for all texts at once.
 
-A forward Viterbi pass gives the best score up to every position of a text. These scores are
-an exact heuristic for an A* search that walks back from the text's end: a path's own score
-and the best score up to its start bound all that it can become. Each step extends the open
-paths among a text's ``n`` best, so no other path is ever followed.
+A forward Viterbi pass gives the two best scores up to every position of a text, and with them
+its best segmentation. For more of them, the best scores are an exact heuristic for an A* search
+that walks back from the text's end: a path's own score and the best score up to its start bound
+all that it can become. Each step extends the open paths among a text's ``n`` best, so no other
+path is ever followed.
 """
 
 from __future__ import annotations
@@ -78,40 +79,77 @@ class Segmentations:
     scores: np.ndarray
 
 
-def segment(texts: list[str], tree: PrefixTree, scores: np.ndarray, unknown: float, n: int) -> Segmentations:
-    """The ``n`` best segmentations of every text; no text may be empty.
+@dataclass(frozen=True)
+class Lattice:
+    """All pieces in some texts, and the two best ways to every position.
 
-    ``scores`` has the tree's values as its index. A character that is no piece itself may
-    stand alone for the score ``unknown``; it is returned as its negative code point less one.
+    Texts lie one after the other; each has one position more than characters.
     """
-    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    text_of = np.repeat(np.arange(len(texts)), sizes)
-    start, length, piece = tree.matches(codes, np.cumsum(sizes)[text_of])
-    alone = np.ones(len(codes), bool)
-    alone[start[length == 1]] = False
-    alone = np.flatnonzero(alone)
-    score = np.concatenate((scores[piece], np.full(len(alone), unknown)))
-    start, piece = np.concatenate((start, alone)), np.concatenate((piece, -codes[alone] - 1))
-    # A text has one position more than characters.
-    last = np.cumsum(sizes + 1) - 1
-    first = last - sizes
-    start += text_of[start]
-    end = start + np.concatenate((length, np.ones(len(alone), np.int64)))
-
-    best = np.full(last[-1] + 1, -np.inf)
-    best[first] = 0.0
-    depth = start - np.repeat(first, sizes + 1)[start]
-    order = np.argsort(depth.astype(np.uint16) if sizes.max() < 1 << 16 else depth, kind="stable")
-    cuts = np.cumsum(np.bincount(depth)).tolist()
-    for a, b in zip([0, *cuts], cuts):
-        some = order[a:b]
-        np.maximum.at(best, end[some], best[start[some]] + score[some])
-
-    order = np.argsort(end, kind="stable")
-    start, piece, score = start[order], piece[order], score[order]
-    into = np.bincount(end, minlength=len(best))
-    return _search_back(first, last, best, start, piece, score, np.cumsum(into) - into, into, n)
+
+    first: np.ndarray  # every text's first and last position
+    last: np.ndarray
+    start: np.ndarray  # between which positions a piece lies
+    end: np.ndarray
+    piece: np.ndarray
+    score: np.ndarray
+    best: np.ndarray  # by position: the score of the best way there, and of the next best
+    second: np.ndarray
+    via: np.ndarray  # by position: the last piece on the best way there, -1 at a text's first
+
+    @classmethod
+    def of(cls, texts: list[str], tree: PrefixTree, scores: np.ndarray, unknown: float) -> "Lattice":
+        """No text may be empty.
+
+        ``scores`` has the tree's values as its index. A character that is no piece itself may
+        stand alone for the score ``unknown``; its piece is its negative code point less one.
+        """
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        text_of = np.repeat(np.arange(len(texts)), sizes)
+        start, length, piece = tree.matches(codes, np.cumsum(sizes)[text_of])
+        alone = np.ones(len(codes), bool)
+        alone[start[length == 1]] = False
+        alone = np.flatnonzero(alone)
+        score = np.concatenate((scores[piece], np.full(len(alone), unknown)))
+        start, piece = np.concatenate((start, alone)), np.concatenate((piece, -codes[alone] - 1))
+        last = np.cumsum(sizes + 1) - 1
+        first = last - sizes
+        start += text_of[start]
+        end = start + np.concatenate((length, np.ones(len(alone), np.int64)))
+
+        best, second, via = np.full(last[-1] + 1, -np.inf), np.full(last[-1] + 1, -np.inf), np.full(last[-1] + 1, -1)
+        best[first] = 0.0
+        depth = start - np.repeat(first, sizes + 1)[start]
+        order = np.argsort(depth.astype(np.uint16) if sizes.max() < 1 << 16 else depth, kind="stable")
+        begins, ends, gains = start[order], end[order], score[order]
+        cuts = np.cumsum(np.bincount(depth)).tolist()
+        # Pieces that start equally deep in their texts all have different ends.
+        for a, b in zip([0, *cuts], cuts):
+            begin, to, gain = begins[a:b], ends[a:b], gains[a:b]
+            old, new = best[to], best[begin] + gain
+            second[to] = np.maximum(np.minimum(old, new), np.maximum(second[to], second[begin] + gain))
+            best[to] = np.maximum(old, new)
+            better = new > old
+            via[to[better]] = order[a:b][better]
+        return cls(first, last, start, end, piece, score, best, second, via)
+
+    def best_ways(self) -> Segmentations:
+        """The best segmentation of every text; of equally good ones, any."""
+        on_way, at = np.zeros(len(self.best), bool), self.last
+        while len(at):
+            on_way[at] = True
+            at = self.start[self.via[at]]
+            at = at[self.via[at] >= 0]
+        ends = np.cumsum(on_way)[self.last]
+        lengths = np.diff(ends, prepend=0)
+        return Segmentations(self.piece[self.via[on_way]], (ends - lengths)[:, None], lengths[:, None], self.best[self.last][:, None])
+
+    def best_few(self, n: int) -> Segmentations:
+        """The ``n`` best segmentations of every text."""
+        order = np.argsort(self.end, kind="stable")
+        into = np.bincount(self.end, minlength=len(self.best))
+        return _search_back(self.first, self.last, self.best, self.start[order], self.piece[order], self.score[order],
+                            np.cumsum(into) - into, into, n)
 
 
 def _search_back(first: np.ndarray, last: np.ndarray, best: np.ndarray, start: np.ndarray, piece: np.ndarray,

@@ -2,9 +2,10 @@
 
 No piece has a space after another character, so a text's lattice falls apart into one small
 lattice per word, together with all spaces before it.
-All new words of a slice of texts are searched at once: a forward Viterbi pass gives exact
-heuristics for an A* search that walks back from each word's end. The document's own ranking
-then combines the words' rankings. A segmentation's score is the sum of its pieces' scores.
+All new words of a slice of texts are segmented at once. A forward Viterbi pass gives each word's
+best segmentation and what its next best one loses. A document's ``n`` best segmentations change
+no other words than the ``n - 1`` that lose least, so only those words' further segmentations are
+searched and combined. A segmentation's score is the sum of its pieces' scores.
 """
 
 from __future__ import annotations
@@ -15,23 +16,23 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from emporia.llm.hashing import ranges, text_slices
-from emporia.llm.lattices import PrefixTree, Segmentations, segment
+from emporia.llm.lattices import Lattice, PrefixTree, Segmentations
 from emporia.llm.workers import giving_back
 
 SPACE = "▁"
 # What an unknown character costs beyond the worst piece, as in SentencePiece's unigram models.
 UNKNOWN_PENALTY = 10.0
 # A task forgets its words when their segmentations have more ids than this (with the words about 150 MB).
-REMEMBERED_IDS = 6_000_000
+REMEMBERED_IDS = 3_000_000
 # Words searched together; more of them need more memory.
 WORDS_AT_ONCE = 1 << 13
 
@@ -65,18 +66,24 @@ class Pieces:
     def unknown(self) -> float:
         return min((self.scores[i] for i in self.text_ids if self.scores[i] > -1e8), default=0.0) - UNKNOWN_PENALTY
 
+    def lattice(self, texts: list[str]) -> Lattice:
+        return Lattice.of(texts, self.tree, np.array(self.scores), self.unknown)
+
     def segmentations(self, texts: list[str], n: int) -> Segmentations:
         """The ``n`` best segmentations of every text as piece ids; no text may be empty.
 
         A character that is no piece is spelled in the ids of its bytes.
         """
-        found = segment(texts, self.tree, np.array(self.scores), self.unknown, n)
-        spelled = found.pieces < 0
-        if not spelled.any():
+        return self.spelled(self.lattice(texts).best_few(n))
+
+    def spelled(self, found: Segmentations) -> Segmentations:
+        """``found`` with the ids of their bytes for characters that are no pieces."""
+        unknown = found.pieces < 0
+        if not unknown.any():
             return found
-        characters = [chr(-p - 1).encode() for p in found.pieces[spelled].tolist()]
-        widths = np.ones(len(spelled), np.int64)
-        widths[spelled] = [len(c) for c in characters]
+        characters = [chr(-p - 1).encode() for p in found.pieces[unknown].tolist()]
+        widths = np.ones(len(unknown), np.int64)
+        widths[unknown] = [len(c) for c in characters]
         ids = np.repeat(found.pieces, widths)
         ids[ids < 0] = np.array(self.byte_ids)[np.frombuffer(b"".join(characters), np.uint8)]
         place = np.append(0, np.cumsum(widths))
@@ -96,19 +103,27 @@ class Pieces:
         return out
 
 
-def words(text: str) -> list[str]:
-    """The words of ``text``, each with the spaces before it but for one, which every word has.
+def marked(text: str) -> str:
+    """``text`` with a single space before each word but the first; all others are part of a word, as U+2581.
 
-    The first word gets that space too. A literal U+2581 is a space, as it is in the pieces.
+    Every word has one more space before it, also the first. A literal U+2581 is a space, as it
+    is in the pieces.
     """
     text = text.replace(SPACE, " ")
     if "  " not in text and text[:1] != " ":
-        return text.split(" ")
-    return re.findall(" ( *[^ ]*)", " " + text)
+        return text
+    return re.sub("(?<= ) ", SPACE, " " + text)[1:]
+
+
+def words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """The words of all texts as places in a list of different words, that list, and each text's number of words."""
+    split = pc.split_pattern(pa.array([marked(t) if t else None for t in texts.to_pylist()], pa.large_string()), " ")
+    found = split.flatten().dictionary_encode()
+    return found.indices.to_numpy(), found.dictionary.to_numpy(zero_copy_only=False).tolist(), split.value_lengths().fill_null(0).to_numpy()
 
 
 class KnownWords:
-    """The ``n`` best segmentations of all words met so far, under the words' numbers."""
+    """The best segmentation of all words met so far, under the words' numbers, and further ones of some."""
 
     def __init__(self, pieces: Pieces, n: int):
         self.pieces, self.n = pieces, n
@@ -117,45 +132,70 @@ class KnownWords:
     def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.ids = np.zeros(0, np.int32)
-        self.begins, self.lengths = np.zeros((2, 0, self.n), np.int32)
-        self.scores = np.zeros((0, self.n))
+        self.begins, self.lengths = np.zeros((2, 0), np.int32)
+        # The best segmentation's score, and what the next best one loses.
+        self.scores, self.losses = np.zeros((2, 0))
+        # The n best segmentations of a word are in a row of those found together.
+        self.few: dict[int, tuple[Segmentations, int]] = {}
+        self.few_ids = 0
 
     def look_up(self, words: list[str]) -> np.ndarray:
-        """The words' numbers, which hold until the next call."""
-        if len(self.ids) > REMEMBERED_IDS:
+        """The numbers of different words, which hold until the next call."""
+        if len(self.ids) + self.few_ids > REMEMBERED_IDS:
             self._forget()
-        new = list(set(words).difference(self.numbers))
-        if new:
-            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-            found = [self.pieces.segmentations([SPACE + w.replace(" ", SPACE) for w in new[i:i + WORDS_AT_ONCE]], self.n)
-                     for i in range(0, len(new), WORDS_AT_ONCE)]
-            before = np.cumsum([len(self.ids), *(len(f.pieces) for f in found)])
-            self.begins = np.concatenate((self.begins, *(f.begins + n for f, n in zip(found, before))), dtype=np.int32, casting="same_kind")
-            self.lengths = np.concatenate((self.lengths, *(f.lengths for f in found)), dtype=np.int32, casting="same_kind")
-            self.scores = np.concatenate((self.scores, *(f.scores for f in found)))
-            self.ids = np.concatenate((self.ids, *(f.pieces for f in found)), dtype=np.int32, casting="same_kind")
+        new = [w for w in words if w not in self.numbers]
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[i:i + WORDS_AT_ONCE])
         return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
+    def _learn(self, words: list[str]) -> None:
+        first, used = len(self.numbers), len(self.ids)
+        self.numbers.update(zip(words, range(first, first + len(words))))
+        lattice = self.pieces.lattice([SPACE + w for w in words])
+        found = self.pieces.spelled(lattice.best_ways())
+        ids, begins, lengths, scores = found.pieces, found.begins[:, 0], found.lengths[:, 0], found.scores[:, 0]
+        losses = scores - lattice.second[lattice.last]
+        # Among equally good segmentations, the search for the n best decides which is first.
+        even = np.flatnonzero(losses <= 1e-12 * np.abs(scores))
+        self.search(first + even, [words[i] for i in even.tolist()])
+        firsts = [self.ids_of(word, 0) for word in (first + even).tolist()]
+        lengths[even] = [len(f) for f in firsts]
+        begins[even] = len(ids) + np.cumsum(lengths[even]) - lengths[even]
+        self.ids = np.concatenate((self.ids, ids, *firsts), dtype=np.int32, casting="same_kind")
+        self.begins = np.concatenate((self.begins, begins + used), dtype=np.int32, casting="same_kind")
+        self.lengths = np.concatenate((self.lengths, lengths), dtype=np.int32, casting="same_kind")
+        self.scores, self.losses = np.concatenate((self.scores, scores)), np.concatenate((self.losses, losses))
+
+    def search(self, numbers: np.ndarray, words: list[str]) -> None:
+        """Find the ``n`` best segmentations of ``words``, which have these numbers."""
+        new = [(number, SPACE + word) for number, word in zip(numbers.tolist(), words) if number not in self.few]
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            some, texts = zip(*new[i:i + WORDS_AT_ONCE])
+            found = self.pieces.segmentations(list(texts), self.n)
+            self.few.update((number, (found, row)) for row, number in enumerate(some))
+            self.few_ids += len(found.pieces)
+
+    def scores_of(self, word: int) -> np.ndarray:
+        found, row = self.few[word]
+        return found.scores[row]
+
     def ids_of(self, word: int, choice: int) -> np.ndarray:
-        begin = self.begins[word, choice]
-        return self.ids[begin:begin + self.lengths[word, choice]]
+        found, row = self.few[word]
+        begin = found.begins[row, choice]
+        return found.pieces[begin:begin + found.lengths[row, choice]]
 
 
-def combine(scores: np.ndarray, n: int) -> list[tuple[float, list[tuple[int, int]]]]:
+def combine(scores: list[list[float]], n: int) -> list[tuple[float, list[tuple[int, int]]]]:
     """The ``n`` best choices of one segmentation per word, as (loss, [(word, choice), ...]).
 
     ``scores`` has a row for each word, with its segmentations' scores from the best down and
-    -inf for missing ones. Only choices other than a word's best are listed. A word that is not
-    among the ``n - 1`` cheapest to change is in none of them.
+    -inf for missing ones. Only choices other than a word's best are listed.
     """
-    if n == 1:
-        return [(0.0, [])]
-    words = np.argsort(scores[:, 0] - scores[:, 1], kind="stable")[:n - 1]
-    losses = (scores[words, :1] - scores[words]).tolist()
-    out, heap, seen = [], [(0.0, (0,) * len(words))], set()
+    losses = [[row[0] - s for s in row] for row in scores]
+    out, heap, seen = [], [(0.0, (0,) * len(losses))], set()
     while heap and len(out) < n:
         lost, choice = heapq.heappop(heap)
-        out.append((lost, [(w, c) for w, c in zip(words.tolist(), choice) if c]))
+        out.append((lost, [(w, c) for w, c in enumerate(choice) if c]))
         for k, loss in enumerate(losses):
             step = (*choice[:k], choice[k] + 1, *choice[k + 1:])
             if step[k] < n and loss[step[k]] < float("inf") and step not in seen:
@@ -182,28 +222,31 @@ def encode_documents(docs: DataFrame, pieces: Pieces, n_best: int = 5) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = KnownWords(pieces, n_best)
 
-        def others(found: np.ndarray) -> tuple[float, list[dict]]:
-            """A text's best score and its next segmentations."""
-            scores = known.scores[found]
-            best, place = float(scores[:, 0].sum()), np.cumsum(known.lengths[found, 0])
-            return best, [{"score": best - lost, "changes": [
-                {"at": place[w] - known.lengths[found[w], 0], "length": known.lengths[found[w], 0], "ids": known.ids_of(found[w], c)}
-                for w, c in changes]} for lost, changes in combine(scores, n_best)[1:]]
+        def others(best: float, found: np.ndarray, at: np.ndarray) -> list[dict]:
+            """A text's next segmentations; ``found`` are the words to change, whose ids begin ``at``."""
+            found, at = found.tolist(), at.tolist()
+            return [{"score": best - lost, "changes": [
+                {"at": at[w], "length": known.lengths[found[w]], "ids": known.ids_of(found[w], c)} for w, c in changes]}
+                for lost, changes in combine([known.scores_of(w).tolist() for w in found], n_best)[1:]]
 
         for batch in batches:
             for row, end, _, _ in text_slices(batch.column(1)):
                 part = batch.slice(row, end - row)
-                texts = [words(t) if t else [] for t in part.column(1).to_pylist()]
-                bounds = np.cumsum([0, *map(len, texts)])
-                found = known.look_up(list(chain.from_iterable(texts)))
-                lengths = known.lengths[found, 0]
-                ids = known.ids[ranges(known.begins[found, 0], lengths)]
-                offsets = np.append(0, np.cumsum(lengths))[bounds]
-                rows = [others(found[a:b]) if b > a else (0.0, []) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+                places, different, counts = words(part.column(1))
+                numbers = known.look_up(different)
+                found, bounds = numbers[places], np.append(0, np.cumsum(counts))
+                scores, losses, lengths = known.scores[found], known.losses[found], known.lengths[found]
+                ids, begins = known.ids[ranges(known.begins[found], lengths)], np.append(0, np.cumsum(lengths))
+                offsets, rows = begins[bounds], list(zip(bounds.tolist(), bounds[1:].tolist()))
+                # Each text's words that lose least with another segmentation.
+                cheap = [a + np.argsort(losses[a:b], kind="stable")[:n_best - 1] for a, b in rows]
+                changed = np.unique(places[np.concatenate(cheap)])
+                known.search(numbers[changed], [different[i] for i in changed.tolist()])
+                best = [float(scores[a:b].sum()) for a, b in rows]
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)),
-                    pa.array([score for score, _ in rows], pa.float64()),
-                    pa.array([more for _, more in rows], arrow.field("others").type)], schema=arrow)
+                    part.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)), pa.array(best, pa.float64()),
+                    pa.array([others(score, found[w], begins[w] - offset) if len(w) else [] for score, w, offset in zip(best, cheap, offsets)],
+                             arrow.field("others").type)], schema=arrow)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(giving_back(run), "doc_id long, " + _ENCODED)
 

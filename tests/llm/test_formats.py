@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporia.llm.hashing import text_slices
-from emporia.llm.pieces import SPACE, Pieces, decode_documents, default_model, encode_documents, encode_documents_job
+from emporia.llm.pieces import SPACE, KnownWords, Pieces, decode_documents, default_model, encode_documents, encode_documents_job
 from emporia.llm.preferences import format_preferences
 from emporia.llm.token_files import TokenFile, WordwiseEncoder, read_token_files, write_token_files
 from emporia.llm.warc import LoserTree, merge_runs, read_captures, read_index, write_archives
@@ -115,6 +115,21 @@ def test_segmentations_are_the_best_of_all_and_decode_to_the_text(spark):
         assert pieces.decode(ids) == decoded[row.doc_id]
 
 
+def test_only_words_with_equally_good_segmentations_are_searched_at_once(monkeypatch):
+    pieces, rng, searched, search = Pieces.load(default_model()), random.Random(5), [], Pieces.segmentations
+    words = sorted({"".join(rng.choices(["th", "e", "ing", "a", "on", "é", "😀", SPACE, ".\n"], k=rng.randint(0, 7))) for _ in range(3000)})
+    monkeypatch.setattr(Pieces, "segmentations", lambda self, texts, n: searched.extend(texts) or search(self, texts, n))
+    known = KnownWords(pieces, 5)
+    numbers = known.look_up(words)
+    every = search(pieces, [SPACE + w for w in words], 5)
+    assert set(searched) == {SPACE + w for w, s in zip(words, every.scores) if s[0] == s[1]}
+    assert len(searched) < len(words) / 5
+    for i, number in enumerate(numbers.tolist()):
+        begin, first = known.begins[number], every.begins[i, 0]
+        assert known.ids[begin:begin + known.lengths[number]].tolist() == every.pieces[first:first + every.lengths[i, 0]].tolist()
+        assert known.scores[number] == every.scores[i, 0] and known.losses[number] == every.scores[i, 0] - every.scores[i, 1]
+
+
 def test_long_texts_without_spaces_are_encoded_whole(spark):
     long = "字😀ab" * 5_000
     table = spark.createDataFrame([(1, long), (2, long[:-1] + " " + long), (3, "ab")], "doc_id long, text string")
